@@ -14,7 +14,9 @@ from batchlens.operators.ingest import (
     with_request_hour,
     with_requests,
 )
+from batchlens.functions.records import ACCESS_LINE_PATTERN, BRACKET_TIME_PATTERN
 from batchlens.operators.ordering import top_k_counts, top_k_distinct
+from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text, write_with_quarantine
@@ -123,3 +125,56 @@ def run_access_log_ingest(lines: DataFrame, output_path: str) -> None:
     unique = one_row_per_id(lines.select("line_id", "log_file", "line"), "line_id")
     parsed = ingest_access_log(unique).drop("hour")
     write_with_quarantine(parsed, output_path, typed=PARSED_COLUMNS, raw=["line_id", "log_file", "line"])
+
+
+# Reference statements (DuckDB) for the queries above.
+def _requests_sql(marker: str = "HTTP/1.0") -> str:
+    return (
+        f"SELECT line_id, line, {sql.request('s', marker)} AS request "
+        f"FROM (SELECT line_id, line, {sql.strip('line')} AS s FROM access_lines WHERE line IS NOT NULL)"
+    )
+
+
+def _counts_sql(marker: str = "HTTP/1.0") -> str:
+    return (
+        f"SELECT request, CAST(count(*) AS BIGINT) AS count FROM ({_requests_sql(marker)}) "
+        f"WHERE request IS NOT NULL GROUP BY request"
+    )
+
+
+_PATTERN = ACCESS_LINE_PATTERN
+_PARSED = (
+    f"SELECT line_id, regexp_extract(s, '{_PATTERN}', 1) AS client, "
+    f"try_strptime(regexp_extract(s, '{_PATTERN}', 2), '%d/%b/%Y:%H:%M:%S %z') AS event_time, "
+    f"CAST(regexp_extract(s, '{_PATTERN}', 3) AS INTEGER) AS hour, "
+    f"regexp_extract(s, '{_PATTERN}', 4) AS method, regexp_extract(s, '{_PATTERN}', 5) AS url, "
+    f"nullif(regexp_extract(s, '{_PATTERN}', 6), '') AS protocol, "
+    f"CAST(regexp_extract(s, '{_PATTERN}', 7) AS INTEGER) AS status, "
+    f"TRY_CAST(nullif(regexp_extract(s, '{_PATTERN}', 8), '-') AS BIGINT) AS bytes, "
+    f"regexp_extract(s, '{_PATTERN}', 8) AS bytes_text, "
+    f"CAST(regexp_extract(s, '{_PATTERN}', 9) AS DOUBLE) AS seconds "
+    f"FROM (SELECT line_id, {sql.strip('line')} AS s FROM access_lines) "
+    f"WHERE regexp_matches(s, '{_PATTERN}')"
+)
+_VALID = (
+    f"SELECT DISTINCT line_id, client, event_time, hour, method, url, protocol, status, bytes, seconds "
+    f"FROM ({_PARSED}) WHERE event_time IS NOT NULL AND (bytes_text = '-' OR bytes IS NOT NULL)"
+)
+REQUEST_COUNTS_SQL = _counts_sql()
+REQUEST_COUNTS_ANY_PROTOCOL_SQL = _counts_sql("HTTP/")
+REQUEST_EXTRACT_SQL = f"SELECT line_id, request FROM ({_requests_sql()}) WHERE request IS NOT NULL"
+TOP_REQUESTS_SQL = sql.top_k_counts(REQUEST_COUNTS_SQL, "request")
+HOURLY_REQUEST_VOLUME_SQL = (
+    f"SELECT hour, CAST(count(*) AS BIGINT) AS requests FROM ("
+    f"SELECT CAST(nullif(regexp_extract(line, '{BRACKET_TIME_PATTERN}', 1), '') AS INTEGER) AS hour "
+    f"FROM ({_requests_sql()}) WHERE request IS NOT NULL) WHERE hour <= 23 GROUP BY hour"
+)
+ACCESS_LOG_PARSE_SQL = (
+    f"SELECT line_id, client, event_time, method, url, protocol, status, bytes, seconds FROM ({_VALID})"
+)
+RESPONSE_BYTES_MEDIAN_STDDEV_BY_HOUR_SQL = (
+    f"SELECT hour, median(bytes) AS median, stddev_pop(bytes) AS stddev FROM ({_VALID}) "
+    f"WHERE bytes IS NOT NULL GROUP BY hour"
+)
+DISTINCT_CLIENTS_SQL = f"SELECT DISTINCT client FROM ({_VALID})"
+TOP_RESPONSE_SIZES_SQL = sql.top_k(_VALID, "bytes")

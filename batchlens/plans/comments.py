@@ -14,6 +14,7 @@ from batchlens.operators.aggregates import (
 )
 from batchlens.operators.ingest import ingest_timed_values
 from batchlens.operators.ordering import top_k_distinct
+from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text, write_quarantine, write_table
@@ -95,3 +96,34 @@ def run_hourly_histogram_stats(spark: SparkSession, input_path: str, output_path
     stats = histogram_median_stddev(spark.read.parquet(histogram_path), "hour")
     write_kv_text(_median_line(stats), output_path, ["hour", "stats"], order_by=["hour"], mode="overwrite")
 
+
+
+# Reference statements (DuckDB) for the queries above.
+_PARTS = (
+    f"SELECT line_id, source_file, f, string_split_regex(f[1], '[-T:.]') AS p "
+    f"FROM (SELECT line_id, source_file, {sql.fields('line', chr(9))} AS f FROM comment_lines) "
+    f"WHERE len(f) >= 2 AND regexp_full_match(f[1], "
+    f"'[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}\\.[0-9]{{3}}')"
+)
+_NUMBERS = (
+    f"SELECT line_id, source_file, CAST(p[1] AS INTEGER) AS y, CAST(p[2] AS INTEGER) AS mo, "
+    f"CAST(p[3] AS INTEGER) AS d, CAST(p[4] AS INTEGER) AS h, CAST(p[5] AS INTEGER) AS mi, "
+    f"CAST(p[6] AS INTEGER) AS s, CAST(p[7] AS INTEGER) AS ms, {sql.int32('f[2]')} AS value FROM ({_PARTS})"
+)
+_TIMED = (
+    f"SELECT line_id, source_file, make_timestamp(y, mo, d, h, mi, s + ms / 1000.0) AS event_time, "
+    f"h AS hour, value FROM ({_NUMBERS}) WHERE value IS NOT NULL AND mo BETWEEN 1 AND 12 AND d >= 1 "
+    f"AND d <= day(last_day(make_date(y, greatest(1, least(mo, 12)), 1))) AND h <= 23 AND mi <= 59 AND s <= 59"
+)
+TIMED_VALUES_PARSE_SQL = f"SELECT line_id, event_time, hour, value FROM ({_TIMED})"
+HOURLY_MEDIAN_STDDEV_SQL = (
+    f"SELECT hour, median(value) AS median, stddev_pop(value) AS stddev FROM ({_TIMED}) GROUP BY hour"
+)
+VALUE_HISTOGRAM_BY_HOUR_SQL = (
+    f"SELECT hour, value, CAST(count(*) AS BIGINT) AS count FROM ({_TIMED}) GROUP BY hour, value"
+)
+HOURLY_HISTOGRAM_STATS_SQL = (
+    f"SELECT hour, median(value) AS median, stddev_samp(value) AS stddev FROM ({_TIMED}) GROUP BY hour"
+)
+COMMENT_LENGTH_EXTREMES_SQL = sql.extremes(_TIMED, "value")
+COMMENT_LENGTH_TOP5_SQL = sql.top_k(_TIMED, "value")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from batchlens.operators.aggregates import extremes
 from batchlens.operators.ingest import ingest_integers
 from batchlens.operators.ordering import sort_with_rank
+from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text, write_quarantine
@@ -59,3 +60,13 @@ def run_sort_numbers(spark: SparkSession, input_path: str, output_path: str,
     ranked = sort_with_rank(parsed.where(F.col("problem").isNull()).select("value"), "value")
     # The ranked rows come out already range-partitioned in rank order.
     write_kv_text(ranked, output_path, ["rank", "value"], mode="errorifexists")
+
+
+# Reference statements (DuckDB) for the queries above.
+_VALUES = (
+    f"SELECT line_id, {sql.int32('s')} AS value FROM (SELECT line_id, {sql.strip('line')} AS s "
+    f"FROM number_lines WHERE line IS NOT NULL) WHERE s <> '' AND {sql.int32('s')} IS NOT NULL"
+)
+INTEGER_LINES_PARSE_SQL = _VALUES
+VALUE_EXTREMES_SQL = sql.extremes(_VALUES, "value")
+SORT_NUMBERS_SQL = f"SELECT CAST(row_number() OVER (ORDER BY value) AS BIGINT) AS rank, value FROM ({_VALUES})"

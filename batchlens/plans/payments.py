@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from batchlens.operators.aggregates import extremes
 from batchlens.operators.ingest import ingest_payments
 from batchlens.operators.ordering import sort_with_rank, top_k_distinct
+from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text, write_quarantine
@@ -62,3 +63,15 @@ def run_top_payments(spark: SparkSession, input_path: str, output_path: str,
     )
     top = top_k_distinct(parsed.where(F.col("problem").isNull()), "payment", k)
     write_kv_text(top, output_path, ["rank", "payment"], order_by=["rank"], mode="overwrite", single_file=True)
+
+
+# Reference statements (DuckDB) for the queries above.
+_PAYMENTS = (
+    f"SELECT line_id, source_file, {sql.int32('f[3]')} AS payment FROM (SELECT line_id, source_file, "
+    f"{sql.fields(sql.strip('line'), ',')} AS f FROM payment_lines WHERE line IS NOT NULL) "
+    f"WHERE len(f) = 4 AND {sql.int32('f[3]')} IS NOT NULL"
+)
+PAYMENT_LINES_PARSE_SQL = f"SELECT line_id, payment FROM ({_PAYMENTS})"
+TOP_PAYMENTS_SQL = sql.top_k(_PAYMENTS, "payment")
+PAYMENT_EXTREMES_SQL = sql.extremes(_PAYMENTS, "payment")
+PAYMENT_RANKS_SQL = f"SELECT CAST(row_number() OVER (ORDER BY payment) AS BIGINT) AS rank, payment FROM ({_PAYMENTS})"

@@ -19,6 +19,7 @@ from batchlens.operators.bloom import (
     union_bloom,
 )
 from batchlens.operators.keywords import keyword_lines
+from batchlens.plans import sql
 from batchlens.session import read_table, run_folder
 
 TEXT_TABLE = "text_lines"
@@ -113,3 +114,10 @@ def bloom_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     return false_positive_summary(
         lines, keyword_lines_exact(spark, tables_dir), bloom_probe_lines(spark, tables_dir)
     )
+
+
+# Reference statement (DuckDB) for the exact keyword match.
+KEYWORD_LINES_EXACT_SQL = (
+    f"SELECT line_id, line FROM text_lines WHERE line IS NOT NULL AND list_has_any({sql.tokens('line')}, "
+    f"(SELECT list(key) FROM watch_keys WHERE key IS NOT NULL AND key <> ''))"
+)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from batchlens.operators.aggregates import count_by_category, observe_categories
 from batchlens.operators.distinct import distinct_keys
 from batchlens.operators.ingest import project_user_fields
+from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text
@@ -61,3 +62,18 @@ def run_distinct_users(spark: SparkSession, input_path: str, output_path: str) -
     users, obs = user_ids_with_state_tallies(read_lines(spark, input_path))
     write_kv_text(users, output_path, ["user_id"], order_by=["user_id"], mode="overwrite")
     return {k: int(v) for k, v in obs.get.items()}
+
+
+# Reference statements (DuckDB) for the queries above.
+_FIELDS = (
+    f"SELECT line_id, source_file, split_part(line, chr(9), 1) AS user_id, "
+    f"{sql.fields('line', chr(9))}[2] AS state FROM user_lines"
+)
+FIELD_PROJECTION_SQL = f"SELECT line_id, user_id, state FROM ({_FIELDS})"
+DISTINCT_USERS_SQL = f"SELECT DISTINCT user_id FROM ({_FIELDS})"
+DISTINCT_USERS_WITH_STATE_TALLIES_SQL = DISTINCT_USERS_SQL
+USERS_BY_STATE_SQL = (
+    f"SELECT category, CAST(count(*) AS BIGINT) AS count FROM (SELECT CASE "
+    f"WHEN state IS NULL OR state = '' THEN 'Null or Empty' WHEN state IN ('AL', 'AK') THEN state "
+    f"ELSE 'Unknown' END AS category FROM ({_FIELDS})) GROUP BY category"
+)

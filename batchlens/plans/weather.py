@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.aggregates import max_by_key, median_stddev
 from batchlens.operators.ingest import ingest_weather
+
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text, write_quarantine
@@ -64,3 +65,22 @@ def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
         parsed.where(F.col("problem").isNull() & F.col("valid")), "year", "temperature", "max_temperature"
     )
     write_kv_text(result, output_path, ["year", "max_temperature"], order_by=["year"], mode="errorifexists")
+
+
+# Reference statements (DuckDB) for the queries above.
+_READINGS = (
+    "SELECT record_id, substring(line, 5, 6) AS station, substring(line, 16, 4) AS year, "
+    "CAST(substring(line, 46, 5) AS INTEGER) AS temperature, substring(line, 51, 1) AS quality "
+    "FROM weather_lines WHERE length(line) >= 51 AND regexp_full_match(substring(line, 46, 5), '[+-]?[0-9]+')"
+)
+_VALID = "(temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9'))"
+WEATHER_READINGS_PARSE_SQL = (
+    f"SELECT record_id, station, year, temperature, quality, {_VALID} AS valid FROM ({_READINGS})"
+)
+MAX_TEMPERATURE_BY_YEAR_SQL = (
+    f"SELECT year, max(temperature) AS max_temperature FROM ({_READINGS}) WHERE {_VALID} GROUP BY year"
+)
+TEMPERATURE_MEDIAN_STDDEV_BY_YEAR_SQL = (
+    f"SELECT year, median(temperature) AS median, stddev_pop(temperature) AS stddev "
+    f"FROM ({_READINGS}) WHERE {_VALID} GROUP BY year"
+)

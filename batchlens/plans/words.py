@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import aggregates
+from batchlens.plans import sql
 from batchlens.operators.distinct import distinct_keys
 from batchlens.operators.ingest import explode_tokens
 from batchlens.operators.ordering import top_k_counts
@@ -73,3 +74,20 @@ def run_dedup_lines(spark: SparkSession, input_path: str, output_path: str, shar
     folder is replaced."""
     distinct = distinct_lines_of(read_lines(spark, input_path))
     write_sharded(distinct, output_path, "line", shards, mode="overwrite", trailing_tab=True)
+
+
+# Reference statements (DuckDB) for the queries above.
+_TOKENS = f"SELECT unnest({sql.tokens('line')}) AS word FROM text_lines WHERE line IS NOT NULL"
+_COUNTS = f"SELECT word, CAST(count(*) AS BIGINT) AS count FROM ({_TOKENS}) GROUP BY word"
+WORD_COUNT_SQL = _COUNTS
+TOKEN_EXPLODE_SQL = (
+    f"SELECT line_id, CAST(generate_subscripts(t, 1) AS INTEGER) AS position, unnest(t) AS word "
+    f"FROM (SELECT line_id, {sql.tokens('line')} AS t FROM text_lines WHERE line IS NOT NULL)"
+)
+DISTINCT_WORDS_SQL = f"SELECT DISTINCT word FROM ({_TOKENS})"
+TOP_FREQUENT_WORDS_SQL = sql.top_k_counts(_COUNTS, "word")
+DEDUP_LINES_SQL = "SELECT DISTINCT line FROM text_lines WHERE line IS NOT NULL"
+WORD_COUNT_DISTINCT_LINES_SQL = (
+    f"SELECT word, CAST(count(*) AS BIGINT) AS count FROM (SELECT unnest({sql.tokens('line')}) AS word "
+    f"FROM ({DEDUP_LINES_SQL})) GROUP BY word"
+)
