@@ -119,7 +119,7 @@ def run_access_log_ingest(lines: DataFrame, output_path: str) -> None:
     """Parse landed lines into a typed table, one row per distinct line_id,
     and quarantine the rest with line_id, log_file and line, in one pass.
 
-    Writes ``status=ok`` (the typed table) and ``status=quarantine``
+    Writes ``outcome=ok`` (the typed table) and ``outcome=quarantine``
     partitions below ``output_path``.
     """
     unique = one_row_per_id(lines.select("line_id", "log_file", "line"), "line_id")

@@ -53,19 +53,31 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def with_status(parsed: DataFrame, typed: Sequence[str], raw: Sequence[str],
+                problem: str = "problem") -> DataFrame:
+    """One row layout for usable and quarantined rows of a parse.
+
+    Usable rows carry the typed columns and ``outcome = 'ok'``; quarantined
+    rows carry the raw columns, the ``reason`` and ``outcome = 'quarantine'``.
+    Columns listed in both are kept on every row.
+    """
+    ok = F.col(problem).isNull()
+    cols = [F.when(ok, F.col(c)).alias(c) for c in typed if c not in raw]
+    cols += [F.col(c) if c in typed else F.when(~ok, F.col(c)).alias(c) for c in raw]
+    cols += [F.col(problem).alias("reason"),
+             F.when(ok, F.lit("ok")).otherwise(F.lit("quarantine")).alias("outcome")]
+    return parsed.select(*cols)
+
+
 def write_with_quarantine(parsed: DataFrame, path: str, typed: Sequence[str], raw: Sequence[str],
                           problem: str = "problem", mode: str = "overwrite") -> None:
     """Write usable and quarantined rows of one parse in a single pass.
 
-    The output is partitioned by ``status``: ``status=ok`` holds the typed
-    columns, ``status=quarantine`` the raw columns and the reason. Both come
+    The output is partitioned by ``outcome``: ``outcome=ok`` holds the typed
+    columns, ``outcome=quarantine`` the raw columns and the reason. Both come
     from one scan of the input, so the raw text is read once.
     """
-    ok = F.col(problem).isNull()
-    cols = [F.when(ok, F.col(c)).alias(c) for c in typed if c not in raw]
-    cols += [F.col(c) if c in typed else F.when(~ok, F.col(c)).alias(c) for c in raw]
-    cols += [F.col(problem).alias("reason"), F.when(ok, F.lit("ok")).otherwise(F.lit("quarantine")).alias("status")]
-    parsed.select(*cols).write.mode(mode).partitionBy("status").parquet(path)
+    with_status(parsed, typed, raw, problem).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
 def write_quarantine(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -86,3 +86,25 @@ class StoredTable:
         ).parquet(f"{target}/files")
         rows.write.mode("overwrite").parquet(f"{target}/data")
         return v
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the ``batch_id=N`` folders below ``path`` whose write finished
+    (Spark's ``_SUCCESS`` marker is present), ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and name[9:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
+                out.append(int(name[9:]))
+    return sorted(out)
+
+
+def read_batches(spark: SparkSession, path: str, batches: list[int]) -> DataFrame:
+    """The given ``batch_id=N`` folders of ``path``, with column ``batch_id``."""
+    return spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={b}" for b in batches])
