@@ -1,16 +1,19 @@
-"""Column expressions that read structured records out of text lines:
-access-log lines, fixed-width weather records and timed values.
+"""Readers of structured records in text lines: access-log lines,
+fixed-width weather records and timed values.
 
 All of them are built-in expressions (regular expressions, substrings,
 ``try_`` casts), so parsing stays in the JVM and inside whole-stage codegen.
+The multi-step readers are staged projections over a DataFrame, so that an
+intermediate used several times (the stripped line, its split parts) is
+computed once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.text import INTEGER_PATTERN, parse_int32, strip_control
+from batchlens.functions.text import INTEGER_PATTERN, parse_int32, split_fields, strip_control
 
 # English month abbreviations as they appear in access-log time stamps.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -23,9 +26,10 @@ ACCESS_LINE_PATTERN = (
     r" ([0-9]+(?:\.[0-9]+)?)\z"
 )
 
-# The first '[' of a line followed by a time stamp and a zone; group 1 is HH.
+# The first '[' of a line followed by a time stamp and a zone; group 1 is
+# HH, which must be an hour of day (00-23).
 BRACKET_TIME_PATTERN = (
-    r"^[^\[]*\[[0-9]{2}/(?:" + MONTHS + r")/[0-9]{4}:([0-9]{2}):[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
+    r"^[^\[]*\[[0-9]{2}/(?:" + MONTHS + r")/[0-9]{4}:([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
 )
 
 # yyyy-M-dTH:m:s.SSS with one- or two-digit month, day, hour, minute, second.
@@ -40,8 +44,8 @@ ACCEPTED_QUALITY = ("0", "1", "4", "5", "9")
 MISSING_TEMPERATURE = 9999
 
 
-def extract_request(line: Column, protocol: str = "HTTP/1.0") -> Column:
-    """``'METHOD url'`` of an access-log line, or null when none is found.
+def add_request(df: DataFrame, line: str, protocol: str = "HTTP/1.0", out: str = "request") -> DataFrame:
+    """Add ``'METHOD url'`` of each access-log line, or null when none is found.
 
     The line is stripped of control characters and spaces and must keep more
     than 20 characters. The request starts at the first ``GET`` when that
@@ -51,61 +55,90 @@ def extract_request(line: Column, protocol: str = "HTTP/1.0") -> Column:
     on raw positions, so ``POST /WIDGET/7`` yields ``GET/7`` and a trailing
     agent token holding ``GET`` after the marker drops a POST line; both are
     the long-standing behaviour that the request counts are defined by.
+
+    The steps are separate projections so that the stripped line and the
+    positions are computed once per row, not once per use.
     """
-    s = strip_control(line)
-    get_at = F.instr(s, "GET") - 1
-    post_at = F.instr(s, "POST") - 1
-    start = F.when(get_at > 0, get_at).when(post_at > 0, post_at)
-    end = F.instr(s, protocol) - 1
-    keep = (F.length(s) > 20) & start.isNotNull() & (end >= start)
-    return F.when(keep, strip_control(F.substring(s, start + 1, end - start)))
+    cols = [F.col(c) for c in df.columns]
+    s = df.select(*cols, strip_control(F.col(line)).alias("_s"))
+    pos = s.select(
+        *cols, "_s",
+        (F.instr("_s", "GET") - 1).alias("_g"),
+        (F.instr("_s", "POST") - 1).alias("_p"),
+        (F.instr("_s", protocol) - 1).alias("_e"),
+    )
+    start = pos.select(
+        *cols, "_s", "_e",
+        F.when(F.col("_g") > 0, F.col("_g")).when(F.col("_p") > 0, F.col("_p")).alias("_b"),
+    )
+    keep = (F.length("_s") > 20) & F.col("_b").isNotNull() & (F.col("_e") >= F.col("_b"))
+    piece = F.substring(F.col("_s"), F.col("_b") + 1, F.col("_e") - F.col("_b"))
+    return start.select(*cols, F.when(keep, strip_control(piece)).alias(out))
+
 
+def add_bracket_hour(df: DataFrame, line: str, out: str = "hour") -> DataFrame:
+    """Add the hour of day (0-23) written in the first bracketed time stamp."""
+    # No match extracts '', which try_cast turns into null.
+    return df.withColumn(out, F.regexp_extract(F.col(line), BRACKET_TIME_PATTERN, 1).try_cast("int"))
 
-def bracket_hour(line: Column) -> Column:
-    """Hour of day (0-23) written in the first bracketed time of a line."""
-    hh = F.regexp_extract(line, BRACKET_TIME_PATTERN, 1)
-    hour = F.when(hh != "", hh.try_cast("int"))
-    return F.when(hour <= 23, hour)
 
+ACCESS_FIELDS = ["client", "event_time", "hour", "method", "url", "protocol", "status", "bytes", "seconds"]
 
-def access_log_fields(line: Column) -> Column:
-    """Struct of the typed fields of a well-formed access-log line.
 
-    The struct is null when the stripped line does not match the format or its
-    time stamp is not a real calendar time. ``event_time`` is the instant with
-    the written zone applied; ``hour`` is the hour as written, before any zone
-    conversion; ``bytes`` is null for ``-``.
+def add_access_log_fields(df: DataFrame, line: str) -> DataFrame:
+    """Add the typed fields of well-formed access-log lines and ``_ok``.
+
+    ``_ok`` is false when the stripped line does not match the format or its
+    time stamp is not a real calendar time; the fields are then null.
+    ``event_time`` is the instant with the written zone applied; ``hour`` is
+    the hour as written, before any zone conversion; ``bytes`` is null for
+    ``-``.
 
     One regular-expression test validates the whole line; the fields are then
     cut by position from a split on single spaces, which is far cheaper than
-    one regular-expression extraction per field.
+    one regular-expression extraction per field. Each intermediate is its
+    own projection, so it is computed once per row.
     """
-    s = strip_control(line)
-    parts = F.split(s, " ", -1)
-    n = F.size(parts)
-    with_protocol = n == 11
-    stamp = F.concat(F.substring(F.get(parts, 3), 2, 20), F.lit(" "), F.substring(F.get(parts, 4), 1, 5))
-    event_time = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    bytes_text = F.get(parts, n - 2)
-    size = F.when(bytes_text != "-", bytes_text.try_cast("bigint"))
-    ok = s.rlike(ACCESS_LINE_PATTERN) & event_time.isNotNull() & ((bytes_text == "-") | size.isNotNull())
-    return F.when(
-        ok,
-        F.struct(
-            F.get(parts, 0).alias("client"),
-            event_time.alias("event_time"),
-            F.substring(F.get(parts, 3), 14, 2).try_cast("int").alias("hour"),
-            F.substring(F.get(parts, 5), 2, 1 << 20).alias("method"),
-            F.when(with_protocol, F.get(parts, 6))
-            .otherwise(F.regexp_replace(F.get(parts, 6), F.lit('"\\z'), F.lit("")))
-            .alias("url"),
-            F.when(with_protocol, F.regexp_replace(F.get(parts, 7), F.lit('"\\z'), F.lit(""))).alias(
-                "protocol"
-            ),
-            F.get(parts, n - 3).try_cast("int").alias("status"),
-            size.alias("bytes"),
-            F.get(parts, n - 1).try_cast("double").alias("seconds"),
-        ),
+    cols = [F.col(c) for c in df.columns]
+    s = df.select(*cols, strip_control(F.col(line)).alias("_s"))
+    parts = s.select(*cols, F.col("_s").rlike(ACCESS_LINE_PATTERN).alias("_m"),
+                     F.split("_s", " ", -1).alias("_a"))
+    sized = parts.select(*cols, "_m", "_a", F.size("_a").alias("_n"))
+    p = F.col("_a")
+    stamp = F.concat(F.substring(F.get(p, 3), 2, 20), F.lit(" "), F.substring(F.get(p, 4), 1, 5))
+    pieces = sized.select(
+        *cols, "_m", "_a", "_n",
+        F.when(F.col("_m"), F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))).alias("_t"),
+        F.get(p, F.col("_n") - 2).alias("_bt"),
+    )
+    typed = pieces.select(
+        *cols, "_m", "_a", "_n", "_t", "_bt",
+        F.when(F.col("_bt") != "-", F.col("_bt").try_cast("bigint")).alias("_bytes"),
+    )
+    ok = F.coalesce(
+        F.col("_m") & F.col("_t").isNotNull() & ((F.col("_bt") == "-") | F.col("_bytes").isNotNull()),
+        F.lit(False),
+    )
+    flagged = typed.select(*cols, "_a", "_n", "_t", "_bytes", ok.alias("_ok"))
+    with_protocol = F.col("_n") == 11
+    unquote = F.lit('"\\z')
+
+    def keep(c):
+        return F.when(F.col("_ok"), c)
+
+    return flagged.select(
+        *cols,
+        keep(F.get(p, 0)).alias("client"),
+        keep(F.col("_t")).alias("event_time"),
+        keep(F.substring(F.get(p, 3), 14, 2).try_cast("int")).alias("hour"),
+        keep(F.substring(F.get(p, 5), 2, 1 << 20)).alias("method"),
+        keep(F.when(with_protocol, F.get(p, 6)).otherwise(F.regexp_replace(F.get(p, 6), unquote, F.lit(""))))
+        .alias("url"),
+        keep(F.when(with_protocol, F.regexp_replace(F.get(p, 7), unquote, F.lit("")))).alias("protocol"),
+        keep(F.get(p, F.col("_n") - 3).try_cast("int")).alias("status"),
+        keep(F.col("_bytes")).alias("bytes"),
+        keep(F.get(p, F.col("_n") - 1).try_cast("double")).alias("seconds"),
+        "_ok",
     )
 
 
@@ -145,43 +178,47 @@ def weather_problem(line: Column) -> Column:
     )
 
 
-def timed_value_fields(fields: Column) -> Column:
-    """Struct (event_time, hour, value) of a split ``time<TAB>integer`` line.
+def add_timed_value_fields(df: DataFrame, line: str) -> DataFrame:
+    """Add event_time, hour and value of ``time<TAB>integer`` lines and ``_ok``.
 
-    Field one must be ``yyyy-M-dTH:m:s.SSS`` naming a real calendar time with
-    hour 0-23 and minute and second 0-59; it is read with no time zone. Field
-    two must be an unpadded 32-bit integer. Further fields are ignored. The
-    struct is null for any other line.
+    The line is split on tabs with trailing empty fields dropped; at least
+    two fields are needed and further fields are ignored. Field one must be
+    ``yyyy-M-dTH:m:s.SSS`` naming a real calendar time with hour 0-23 and
+    minute and second 0-59; it is read with no time zone. Field two must be
+    an unpadded 32-bit integer. Other lines get ``_ok`` false and null
+    fields.
     """
-    when_text = F.get(fields, 0)
-
-    pieces = F.split(when_text, "[-T:.]", -1)
+    cols = [F.col(c) for c in df.columns]
+    f = df.select(*cols, split_fields(F.col(line), "\t").alias("_f"))
+    w = f.select(*cols, F.get("_f", 0).alias("_w"), F.get("_f", 1).alias("_v"), F.size("_f").alias("_n"))
+    m = w.select(*cols, "_v", "_n", F.when(F.col("_w").rlike(TIMED_VALUE_TIME_PATTERN),
+                                             F.split("_w", "[-T:.]", -1)).alias("_p"))
 
     def part(i: int) -> Column:
-        return F.get(pieces, i - 1)
-
-    hour = part(4).try_cast("int")
-    minute = part(5).try_cast("int")
-    second = part(6).try_cast("int")
-    event_time = F.try_make_timestamp_ntz(
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(3).try_cast("int"),
-        hour,
-        minute,
-        F.concat(part(6), F.lit("."), part(7)).try_cast("decimal(8,6)"),
+        return F.get("_p", i - 1)
+
+    nums = m.select(
+        *cols, "_n",
+        parse_int32(F.col("_v")).alias("value"),
+        part(1).try_cast("int").alias("_y"), part(2).try_cast("int").alias("_mo"),
+        part(3).try_cast("int").alias("_d"), part(4).try_cast("int").alias("_hh"),
+        part(5).try_cast("int").alias("_mi"), part(6).try_cast("int").alias("_ss"),
+        F.concat(part(6), F.lit("."), part(7)).try_cast("decimal(8,6)").alias("_sec"),
     )
-    value = parse_int32(F.get(fields, 1))
-    ok = (
-        (F.size(fields) >= 2)
-        & when_text.rlike(TIMED_VALUE_TIME_PATTERN)
-        & (hour <= 23)
-        & (minute <= 59)
-        & (second <= 59)
-        & event_time.isNotNull()
-        & value.isNotNull()
+    stamped = nums.select(
+        *cols, "_n", "value", "_hh", "_mi", "_ss",
+        F.try_make_timestamp_ntz("_y", "_mo", "_d", "_hh", "_mi", "_sec").alias("_t"),
     )
-    return F.when(
-        ok,
-        F.struct(event_time.alias("event_time"), hour.alias("hour"), value.alias("value")),
+    ok = F.coalesce(
+        (F.col("_n") >= 2) & F.col("_t").isNotNull() & F.col("value").isNotNull()
+        & (F.col("_hh") <= 23) & (F.col("_mi") <= 59) & (F.col("_ss") <= 59),
+        F.lit(False),
+    )
+    flagged = stamped.select(*cols, "_t", "_hh", "value", ok.alias("_ok"))
+    return flagged.select(
+        *cols,
+        F.when(F.col("_ok"), F.col("_t")).alias("event_time"),
+        F.when(F.col("_ok"), F.col("_hh")).alias("hour"),
+        F.when(F.col("_ok"), F.col("value")).alias("value"),
+        "_ok",
     )

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.records import (
-    access_log_fields,
-    bracket_hour,
-    extract_request,
-    timed_value_fields,
+    ACCESS_FIELDS,
+    add_access_log_fields,
+    add_bracket_hour,
+    add_request,
+    add_timed_value_fields,
     weather_fields,
     weather_problem,
 )
@@ -28,7 +29,24 @@ from batchlens.functions.text import (
     tokens,
 )
 
-ACCESS_FIELDS = ["client", "event_time", "hour", "method", "url", "protocol", "status", "bytes", "seconds"]
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, for conditions on computed
+    columns such as a parse result.
+
+    A plain ``where`` on a computed column is pushed below the projection
+    that computes it, and the optimizer then copies the whole computation
+    into the filter, so every row pays for the parse twice or more. Emitting
+    each kept row through a generator stops that: the filter and everything
+    after it read the values computed once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.array_compact(F.array(F.when(condition, row)))))
+
+
+def usable(parsed: DataFrame, problem: str = "problem") -> DataFrame:
+    """The rows of an ingestion result that have no problem."""
+    return keep_where(parsed, F.col(problem).isNull())
 
 
 def explode_tokens(df: DataFrame, text: str = "line", word: str = "word",
@@ -49,13 +67,13 @@ def with_requests(df: DataFrame, line: str = "line", protocol: str = "HTTP/1.0",
                   request: str = "request") -> DataFrame:
     """Add the ``'METHOD url'`` request of each access-log line and keep only
     the rows that yield one."""
-    out = df.withColumn(request, extract_request(F.col(line), protocol))
-    return out.where(F.col(request).isNotNull())
+    out = add_request(df, line, protocol, request)
+    return keep_where(out, F.col(request).isNotNull())
 
 
 def with_request_hour(df: DataFrame, line: str = "line", hour: str = "hour") -> DataFrame:
     """Add the hour written in the line's first bracketed time stamp."""
-    return df.withColumn(hour, bracket_hour(F.col(line)))
+    return add_bracket_hour(df, line, hour)
 
 
 def ingest_access_log(df: DataFrame, line: str = "line") -> DataFrame:
@@ -65,13 +83,11 @@ def ingest_access_log(df: DataFrame, line: str = "line") -> DataFrame:
     method, url, protocol (null if absent), status, bytes (null for '-')
     and seconds.
     """
-    parsed = df.withColumn("_f", access_log_fields(F.col(line)))
+    parsed = add_access_log_fields(df, line)
     problem = F.when(F.col(line).isNull(), F.lit("null line")).when(
-        F.col("_f").isNull(), F.lit("not a well-formed access-log line")
-    )
-    return parsed.select(
-        *df.columns, *[F.col("_f")[c].alias(c) for c in ACCESS_FIELDS], problem.alias("problem")
+        ~F.col("_ok"), F.lit("not a well-formed access-log line")
     )
+    return parsed.select(*df.columns, *ACCESS_FIELDS, problem.alias("problem"))
 
 
 def one_row_per_id(df: DataFrame, key: str) -> DataFrame:
@@ -98,17 +114,11 @@ def ingest_weather(df: DataFrame, line: str = "line") -> DataFrame:
 def ingest_timed_values(df: DataFrame, line: str = "line") -> DataFrame:
     """``time<TAB>integer`` lines into event_time (no zone), hour and value,
     plus ``problem`` (null for valid lines)."""
-    parsed = df.withColumn("_f", timed_value_fields(split_fields(F.col(line), "\t")))
+    parsed = add_timed_value_fields(df, line)
     problem = F.when(F.col(line).isNull(), F.lit("null line")).when(
-        F.col("_f").isNull(), F.lit("not a time<TAB>integer line")
-    )
-    return parsed.select(
-        *df.columns,
-        F.col("_f.event_time").alias("event_time"),
-        F.col("_f.hour").alias("hour"),
-        F.col("_f.value").alias("value"),
-        problem.alias("problem"),
+        ~F.col("_ok"), F.lit("not a time<TAB>integer line")
     )
+    return parsed.select(*df.columns, "event_time", "hour", "value", problem.alias("problem"))
 
 
 def is_blank(c: Column) -> Column:

@@ -10,7 +10,9 @@ from batchlens.operators.aggregates import count_by, median_stddev
 from batchlens.operators.distinct import distinct_keys
 from batchlens.operators.ingest import (
     ingest_access_log,
+    keep_where,
     one_row_per_id,
+    usable,
     with_request_hour,
     with_requests,
 )
@@ -61,14 +63,14 @@ def hourly_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per hour of day as written in the line, all dates merged."""
     lines = read_table(spark, tables_dir, TABLE).select("line")
     with_hour = with_request_hour(requests_of(lines), "line", "hour")
-    return count_by(with_hour, "hour", "requests")
+    return count_by(keep_where(with_hour, F.col("hour").isNotNull()), "hour", "requests")
 
 
 def parsed_lines_of(lines: DataFrame) -> DataFrame:
     """Typed fields of the well-formed lines, possibly repeated per line_id
     (the hour as written is kept for per-hour statistics)."""
     parsed = ingest_access_log(lines.select("line_id", "line"))
-    return parsed.where(F.col("problem").isNull()).drop("line", "problem")
+    return usable(parsed).drop("line", "problem")
 
 
 def access_log_parse_of(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from batchlens.operators.aggregates import (
     median_stddev,
     value_histogram,
 )
-from batchlens.operators.ingest import ingest_timed_values
+from batchlens.operators.ingest import ingest_timed_values, usable
 from batchlens.operators.ordering import top_k_distinct
 from batchlens.plans import sql
 from batchlens.session import read_table
@@ -24,7 +24,7 @@ TABLE = "comment_lines"
 
 def timed_values_of(lines: DataFrame) -> DataFrame:
     """Valid lines with event_time (no zone), hour and value."""
-    return ingest_timed_values(lines).where(F.col("problem").isNull())
+    return usable(ingest_timed_values(lines))
 
 
 def _values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def run_hourly_median_stddev(spark: SparkSession, input_path: str, output_path:
     parsed = ingest_timed_values(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(parsed.where(F.col("problem").isNotNull()).select("source_file", "line", "problem"),
                      quarantine_path)
-    stats = median_stddev(parsed.where(F.col("problem").isNull()), "hour", "value")
+    stats = median_stddev(usable(parsed), "hour", "value")
     write_kv_text(_median_line(stats), output_path, ["hour", "stats"], order_by=["hour"], mode="overwrite")
 
 

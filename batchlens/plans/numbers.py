@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.aggregates import extremes
-from batchlens.operators.ingest import ingest_integers
+from batchlens.operators.ingest import ingest_integers, usable
 from batchlens.operators.ordering import sort_with_rank
 from batchlens.plans import sql
 from batchlens.session import read_table
@@ -19,7 +19,7 @@ TABLE = "number_lines"
 
 def integers_of(lines: DataFrame) -> DataFrame:
     """Valid non-blank lines with their 32-bit ``value``."""
-    return ingest_integers(lines).where(F.col("problem").isNull())
+    return usable(ingest_integers(lines))
 
 
 def integer_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def run_value_extremes(spark: SparkSession, input_path: str, output_path: str,
     quarantine invalid lines."""
     parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path)
-    result = extremes(parsed.where(F.col("problem").isNull()), "value")
+    result = extremes(usable(parsed), "value")
     write_kv_text(result, output_path, ["stat", "value"], order_by=[F.col("stat").desc()],
                   mode="overwrite", single_file=True)
 
@@ -57,7 +57,7 @@ def run_sort_numbers(spark: SparkSession, input_path: str, output_path: str,
     error) and quarantine invalid lines."""
     parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path)
-    ranked = sort_with_rank(parsed.where(F.col("problem").isNull()).select("value"), "value")
+    ranked = sort_with_rank(usable(parsed).select("value"), "value")
     # The ranked rows come out already range-partitioned in rank order.
     write_kv_text(ranked, output_path, ["rank", "value"], mode="errorifexists")
 

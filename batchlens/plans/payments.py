@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.aggregates import extremes
-from batchlens.operators.ingest import ingest_payments
+from batchlens.operators.ingest import ingest_payments, usable
 from batchlens.operators.ordering import sort_with_rank, top_k_distinct
 from batchlens.plans import sql
 from batchlens.session import read_table
@@ -19,7 +19,7 @@ TABLE = "payment_lines"
 
 def payments_of(lines: DataFrame) -> DataFrame:
     """Usable lines with their ``payment``."""
-    return ingest_payments(lines).where(F.col("problem").isNull())
+    return usable(ingest_payments(lines))
 
 
 def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def run_top_payments(spark: SparkSession, input_path: str, output_path: str,
         parsed.where(F.col("problem") == "bad payment").select("source_file", "line", F.col("problem").alias("reason")),
         quarantine_path,
     )
-    top = top_k_distinct(parsed.where(F.col("problem").isNull()), "payment", k)
+    top = top_k_distinct(usable(parsed), "payment", k)
     write_kv_text(top, output_path, ["rank", "payment"], order_by=["rank"], mode="overwrite", single_file=True)
 
 

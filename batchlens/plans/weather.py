@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.aggregates import max_by_key, median_stddev
-from batchlens.operators.ingest import ingest_weather
+from batchlens.operators.ingest import ingest_weather, keep_where, usable
 
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
@@ -19,8 +19,7 @@ READING_COLUMNS = ["record_id", "station", "year", "temperature", "quality", "va
 
 def readings_of(lines: DataFrame) -> DataFrame:
     """Parsable records with their fields and validity flag."""
-    parsed = ingest_weather(lines)
-    return parsed.where(F.col("problem").isNull())
+    return usable(ingest_weather(lines))
 
 
 def valid_readings_of(lines: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
         quarantine_path,
     )
     result = max_by_key(
-        parsed.where(F.col("problem").isNull() & F.col("valid")), "year", "temperature", "max_temperature"
+        keep_where(parsed, F.col("problem").isNull() & F.col("valid")), "year", "temperature", "max_temperature"
     )
     write_kv_text(result, output_path, ["year", "max_temperature"], order_by=["year"], mode="errorifexists")
 

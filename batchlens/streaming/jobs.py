@@ -38,7 +38,9 @@ from batchlens.operators.ingest import (
     ingest_payments,
     ingest_timed_values,
     ingest_weather,
+    keep_where,
     project_user_fields,
+    usable,
     with_requests,
 )
 from batchlens.functions.text import tokens
@@ -97,7 +99,7 @@ def max_temperature_stream(lines: DataFrame, folder: str, available_now: bool =
     the quarantine table."""
     parsed = ingest_weather(lines.select("record_id", "source_file", "line"))
     quarantine = _quarantine(parsed, folder, ["record_id", "source_file", "line"], available_now)
-    maxima = max_by_key(parsed.where(F.col("problem").isNull() & F.col("valid")), "year", "temperature",
+    maxima = max_by_key(keep_where(parsed, F.col("problem").isNull() & F.col("valid")), "year", "temperature",
                         "max_temperature")
     q, result = _running(maxima, folder, ["year"], ["max_temperature"], "year string, max_temperature int",
                          available_now)
@@ -109,7 +111,7 @@ def hourly_histogram_stream(lines: DataFrame, folder: str, available_now: bool =
     per-hour median and sample deviation. Invalid lines are quarantined."""
     parsed = ingest_timed_values(lines.select("line_id", "source_file", "line"))
     quarantine = _quarantine(parsed, folder, ["line_id", "source_file", "line"], available_now)
-    hist = value_histogram(parsed.where(F.col("problem").isNull()), "hour", "value")
+    hist = value_histogram(usable(parsed), "hour", "value")
     q, current = _running(hist, folder, ["hour", "value"], ["count"], "hour int, value int, count bigint",
                           available_now)
     return StreamJob([q, quarantine], lambda: histogram_median_stddev(current(), "hour"),
@@ -137,7 +139,7 @@ def top_payments_stream(lines: DataFrame, folder: str, k: int = 5, available_now
     quarantine = _quarantine(parsed, folder, ["line_id", "source_file", "line"], available_now)
     path = f"{folder}/table"
     writer = (
-        parsed.where(F.col("problem").isNull()).select("payment").writeStream
+        usable(parsed).select("payment").writeStream
         .foreachBatch(_top_k_writer(path, k))
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
