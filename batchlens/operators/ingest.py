@@ -41,7 +41,8 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     after it read the values computed once.
     """
     row = F.struct(*[F.col(c) for c in df.columns])
-    return df.select(F.inline(F.array_compact(F.array(F.when(condition, row)))))
+    # A null array generates no row.
+    return df.select(F.inline(F.when(condition, F.array(row))))
 
 
 def usable(parsed: DataFrame, problem: str = "problem") -> DataFrame:
@@ -91,13 +92,15 @@ def ingest_access_log(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def one_row_per_id(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row of each group of rows that share ``key``.
+    """Keep one row of each group of rows that share ``key``, for tables whose
+    rows sharing a key are copies, equal in every column.
 
-    For landed lines shipped twice, the copies are equal in every column, so
-    which copy survives does not matter. The shuffle is by ``key`` only, with
-    a map-side partial step that removes repeats inside each input split.
+    Under that promise a whole-row ``distinct`` gives the same rows. It plans
+    as a hash aggregate with a map-side partial step, where keeping the first
+    row per key would sort both sides of the shuffle. ``key`` documents the
+    identity the copies share.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def ingest_weather(df: DataFrame, line: str = "line") -> DataFrame:
