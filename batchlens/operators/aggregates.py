@@ -1,10 +1,11 @@
 """Grouped and global aggregations.
 
-Every operator here is a single ``groupBy().agg()`` over built-in aggregate
-functions, so Spark plans a partial aggregate before the shuffle: each map
-task sends one row per group it saw, never the raw rows. A hot group (one
-word, one hour, one client holding a third of all rows) therefore costs one
-row per task on the wire, not a third of the table in one reducer.
+The operators are ``groupBy().agg()`` over built-in aggregate functions, so
+Spark plans a partial aggregate before the shuffle: each map task sends one
+row per group it saw, never the raw rows. A hot group (one word, one hour,
+one client holding a third of all rows) therefore costs one row per task on
+the wire, not a third of the table in one reducer. Exact medians go through
+a value histogram first, so their final step works on distinct values.
 """
 
 from __future__ import annotations
@@ -71,16 +72,12 @@ def median_stddev(df: DataFrame, keys: str | Sequence[str], value: str) -> DataF
     """Exact median and population standard deviation per group.
 
     The median is the middle value, or the mean of the two middle values for
-    an even count; one value gives deviation 0.0. ``percentile`` keeps one
-    count per distinct value in its buffer and merges partial buffers, so the
-    memory per group grows with the number of distinct values, not rows.
+    an even count; one value gives deviation 0.0. The rows are first reduced
+    to a ``(keys..., value, count)`` histogram, shuffled by key and value, so
+    that a group holding a third of the input is spread over many reducers
+    and its final step only sees one row per distinct value.
     """
-    v = F.col(value).cast("double")
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*_cols(keys))
-        .agg(F.median(v).alias("median"), F.stddev_pop(v).alias("stddev"))
-    )
+    return _histogram_stats(value_histogram(df, keys, value), _cols(keys), value, "count", ddof=0)
 
 
 def value_histogram(df: DataFrame, keys: str | Sequence[str], value: str,
@@ -105,11 +102,16 @@ def histogram_median_stddev(hist: DataFrame, keys: str | Sequence[str], value: s
 
     The median is frequency-weighted with the usual interpolation (the mean of
     the two middle values for an even total). The deviation divides by the
-    total count minus one and is null for a single member. It is computed in
-    two passes (mean first, then squared deviations) over the histogram rows,
-    which are few: one per distinct value of a group.
+    total count minus one and is null for a single member.
     """
-    ks = _cols(keys)
+    return _histogram_stats(hist, _cols(keys), value, count, ddof=1)
+
+
+def _histogram_stats(hist: DataFrame, ks: list[str], value: str, count: str, ddof: int) -> DataFrame:
+    """Median and standard deviation (divisor n - ddof) per group of a
+    histogram, in two passes over its rows: the mean first, then the squared
+    deviations, which is exact to double precision. ``percentile`` with the
+    counts as frequencies keeps one entry per distinct value."""
     w = Window.partitionBy(*ks)
     v = F.col(value).cast("double")
     c = F.col(count)
@@ -117,11 +119,10 @@ def histogram_median_stddev(hist: DataFrame, keys: str | Sequence[str], value: s
         *ks, value, count,
         (F.sum(c * v).over(w) / F.sum(c).over(w)).alias("_mean"),
     )
+    dev = v - F.col("_mean")
     return with_mean.groupBy(*ks).agg(
         F.percentile(F.col(value), F.lit(0.5), c).cast("double").alias("median"),
-        F.sqrt(
-            F.try_divide(F.sum(c * (v - F.col("_mean")) * (v - F.col("_mean"))), F.sum(c) - 1)
-        ).alias("stddev"),
+        F.sqrt(F.try_divide(F.sum(c * dev * dev), F.sum(c) - ddof)).alias("stddev"),
     )
 
 

@@ -78,8 +78,10 @@ def sort_with_rank(df: DataFrame, value: str, rank: str = "rank", chunk_rows: in
         F.least(F.col("_start") + F.col("_c"), F.col("_start") + (F.col("_k") + 1) * chunk_rows)
         .alias("_last"),
     )
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4,
-                       -(-total // rows_per_partition)))
+    # Enough partitions for `rows_per_partition` output rows each, and at
+    # least the shuffle parallelism so that small inputs still expand in
+    # parallel.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // rows_per_partition))
     ordered = chunks.repartitionByRange(parts, "_first").sortWithinPartitions("_first")
     return ordered.select(
         F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias(rank), value
