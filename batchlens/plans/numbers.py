@@ -47,7 +47,8 @@ def run_value_extremes(spark: SparkSession, input_path: str, output_path: str,
     parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path)
     result = extremes(usable(parsed), "value")
-    write_kv_text(result, output_path, ["stat", "value"], order_by=[F.col("stat").desc()],
+    # 'max' sorts before 'min', so the ascending order writes max first.
+    write_kv_text(result, output_path, ["stat", "value"], order_by=["stat"],
                   mode="overwrite", single_file=True)
 
 
