@@ -24,6 +24,10 @@ from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text, write_with_quarantine
 
 TABLE = "access_lines"
+# The written date of a line's bracketed time stamp, and the day in a landed
+# file's name (e.g. node004/access-20261007.log).
+LINE_DAY_PATTERN = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):"
+FILE_DAY_PATTERN = r"([0-9]{8})"
 PARSED_COLUMNS = ["line_id", "client", "event_time", "method", "url", "protocol", "status", "bytes", "seconds"]
 
 
@@ -109,6 +113,32 @@ def top_response_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k_distinct(parsed, "bytes", 5)
 
 
+def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients whose hit count over valid distinct lines is among the five
+    largest distinct counts; equal counts share a rank."""
+    parsed = access_log_parse(spark, tables_dir)
+    return top_k_counts(count_by(parsed, "client", "count"), "client", "count", 5)
+
+
+def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per HTTP status over valid distinct lines."""
+    return count_by(access_log_parse(spark, tables_dir), "status", "count")
+
+
+def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed log file: its valid distinct lines and how many of them
+    carry an event date (as written) before the file's own day."""
+    lines = read_table(spark, tables_dir, TABLE).select("line_id", "log_file", "line")
+    parsed = usable(ingest_access_log(lines))
+    written_day = F.try_to_date(F.regexp_extract("line", LINE_DAY_PATTERN, 1), "dd/MMM/yyyy")
+    file_day = F.try_to_date(F.regexp_extract("log_file", FILE_DAY_PATTERN, 1), "yyyyMMdd")
+    days = parsed.select("line_id", "log_file", written_day.alias("day"), file_day.alias("file_day")).distinct()
+    return days.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("day") < F.col("file_day")).alias("late_lines"),
+    )
+
+
 def run_request_counts(spark: SparkSession, input_path: str, output_path: str,
                        protocol: str = "HTTP/1.0") -> None:
     """Count requests in the log folder and replace ``output_path`` with
@@ -180,3 +210,15 @@ RESPONSE_BYTES_MEDIAN_STDDEV_BY_HOUR_SQL = (
 )
 DISTINCT_CLIENTS_SQL = f"SELECT DISTINCT client FROM ({_VALID})"
 TOP_RESPONSE_SIZES_SQL = sql.top_k(_VALID, "bytes")
+TOP_CLIENTS_SQL = sql.top_k_counts(
+    f"SELECT client, CAST(count(*) AS BIGINT) AS count FROM ({_VALID}) GROUP BY client", "client"
+)
+STATUS_COUNTS_SQL = f"SELECT status, CAST(count(*) AS BIGINT) AS count FROM ({_VALID}) GROUP BY status"
+LATE_LINES_BY_FILE_SQL = (
+    f"SELECT log_file, CAST(count(*) AS BIGINT) AS lines, "
+    f"CAST(count(*) FILTER (WHERE day < file_day) AS BIGINT) AS late_lines FROM ("
+    f"SELECT DISTINCT a.line_id, a.log_file, "
+    f"CAST(try_strptime(regexp_extract(a.line, '{LINE_DAY_PATTERN}', 1), '%d/%b/%Y') AS DATE) AS day, "
+    f"CAST(try_strptime(regexp_extract(a.log_file, '{FILE_DAY_PATTERN}', 1), '%Y%m%d') AS DATE) AS file_day "
+    f"FROM access_lines a JOIN ({_VALID}) v USING (line_id)) GROUP BY log_file"
+)
