@@ -122,7 +122,7 @@ def load_bloom(spark: SparkSession, path: str) -> tuple[BloomSpec, DataFrame]:
     return spec, spark.read.parquet(f"{path}/words")
 
 
-def _dense_words(spec: BloomSpec, words: DataFrame) -> Column:
+def dense_filter(spec: BloomSpec, words: DataFrame) -> Column:
     """The filter as one constant ``array<bigint>`` of ``spec.words`` words.
 
     Collecting is safe: the filter has exactly ``spec.words`` rows at most,
@@ -142,6 +142,16 @@ def may_contain(token: Column, spec: BloomSpec, dense: Column) -> Column:
     )
 
 
+def bloom_match(text: Column, spec: BloomSpec, words: DataFrame) -> Column | None:
+    """Row predicate: some token of ``text`` may be a member. Only for
+    filters small enough to embed (``INLINE_PROBE_MAX_BITS``); returns None
+    for larger ones."""
+    if spec.m > INLINE_PROBE_MAX_BITS:
+        return None
+    dense = dense_filter(spec, words)
+    return F.coalesce(F.exists(tokens(text), lambda t: may_contain(t, spec, dense)), F.lit(False))
+
+
 def bloom_probe(df: DataFrame, text: str, spec: BloomSpec, words: DataFrame,
                 id_col: str | None = None) -> DataFrame:
     """Rows of ``df`` where at least one token of ``text`` may be a member.
@@ -155,9 +165,9 @@ def bloom_probe(df: DataFrame, text: str, spec: BloomSpec, words: DataFrame,
     Larger ones need ``id_col``, a unique row id, and are probed by joining
     each distinct token's positions to the word table.
     """
-    if spec.m <= INLINE_PROBE_MAX_BITS:
-        dense = _dense_words(spec, words)
-        return df.where(F.exists(tokens(F.col(text)), lambda t: may_contain(t, spec, dense)))
+    match = bloom_match(F.col(text), spec, words)
+    if match is not None:
+        return df.where(match)
     if id_col is None:
         raise ValueError("a filter this large is probed by join and needs a unique id column")
     toks = df.select(id_col, F.explode(F.array_distinct(tokens(F.col(text)))).alias("_t"))

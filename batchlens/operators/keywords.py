@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import tokens
@@ -12,6 +12,21 @@ from batchlens.functions.text import tokens
 INLINE_KEYS_MAX = 100_000
 
 
+def _members(keys: DataFrame, key: str) -> DataFrame:
+    return keys.where(F.col(key).isNotNull() & (F.col(key) != "")).select(key).distinct()
+
+
+def keyword_match(text: Column, keys: DataFrame, key: str) -> Column | None:
+    """Row predicate: some token of ``text`` equals a key. Only for key lists
+    of bounded size (checked with one count), which become a constant hash
+    set; returns None for longer lists."""
+    members = _members(keys, key)
+    if members.count() > INLINE_KEYS_MAX:
+        return None
+    listed = [r[0] for r in members.collect()]
+    return F.coalesce(F.exists(tokens(text), lambda t: t.isin(listed)), F.lit(False))
+
+
 def keyword_lines(df: DataFrame, text: str, keys: DataFrame, key: str, id_col: str) -> DataFrame:
     """Rows of ``df`` with at least one token of ``text`` exactly equal to a
     non-null, non-empty key; each row appears once.
@@ -21,13 +36,10 @@ def keyword_lines(df: DataFrame, text: str, keys: DataFrame, key: str, id_col: s
     joined. Longer key lists are matched by joining the distinct
     ``(id, token)`` pairs with the keys and keeping the ids that hit.
     """
-    members = keys.where(F.col(key).isNotNull() & (F.col(key) != "")).select(key).distinct()
-    n = members.count()
-    if n == 0:
-        return df.where(F.lit(False))
-    if n <= INLINE_KEYS_MAX:
-        listed = [r[0] for r in members.collect()]
-        return df.where(F.exists(tokens(F.col(text)), lambda t: t.isin(listed)))
+    match = keyword_match(F.col(text), keys, key)
+    if match is not None:
+        return df.where(match)
+    members = _members(keys, key)
     toks = df.select(id_col, F.explode(F.array_distinct(tokens(F.col(text)))).alias("_t"))
     hits = toks.join(members, toks["_t"] == members[key], "left_semi").select(id_col).distinct()
     return df.join(hits, id_col, "left_semi")

@@ -4,12 +4,13 @@ measure the filter's false-positive rate."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.bloom import (
     BloomSpec,
     bits_set,
+    bloom_match,
     bloom_probe,
     bloom_size,
     build_bloom,
@@ -18,7 +19,7 @@ from batchlens.operators.bloom import (
     save_bloom,
     union_bloom,
 )
-from batchlens.operators.keywords import keyword_lines
+from batchlens.operators.keywords import keyword_lines, keyword_match
 from batchlens.plans import sql
 from batchlens.session import read_table, run_folder
 
@@ -101,19 +102,35 @@ def false_positive_summary(lines: DataFrame, exact: DataFrame, passed: DataFrame
         F.sum("m").cast("bigint").alias("matched"),
         F.sum("b").cast("bigint").alias("passed"),
     )
-    fp = F.col("passed") - F.col("matched")
-    return totals.select(
-        "probed", "matched", "passed", fp.alias("false_positives"),
-        F.try_divide(fp.cast("double"), (F.col("probed") - F.col("matched")).cast("double")).alias("rate"),
-    )
+    return totals.select(*_summary_columns(F.col("probed"), F.col("matched"), F.col("passed")))
+
+
+def _summary_columns(probed: Column, matched: Column, passed: Column) -> list[Column]:
+    fp = passed - matched
+    return [probed.alias("probed"), matched.alias("matched"), passed.alias("passed"),
+            fp.alias("false_positives"),
+            F.try_divide(fp.cast("double"), (probed - matched).cast("double")).alias("rate")]
 
 
 def bloom_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many lines the filter passes wrongly, against the exact match."""
+    """How many lines the filter passes wrongly, against the exact match.
+
+    When both screens fit in the plan (a bounded key list and a filter of
+    bounded size), one scan of the corpus evaluates both on every line;
+    otherwise the exact and screened line sets are computed and counted.
+    """
     lines = read_table(spark, tables_dir, TEXT_TABLE).select("line_id", "line")
-    return false_positive_summary(
-        lines, keyword_lines_exact(spark, tables_dir), bloom_probe_lines(spark, tables_dir)
+    keys = read_table(spark, tables_dir, KEY_TABLE)
+    path = run_folder(spark, "bloom-filter")
+    train_filter(spark, keys, path)
+    spec, words = load_bloom(spark, path)
+    exact, screened = keyword_match(F.col("line"), keys, "key"), bloom_match(F.col("line"), spec, words)
+    if exact is None or screened is None:
+        return false_positive_summary(lines, keyword_lines_exact(spark, tables_dir), screen_lines(spark, lines, path))
+    counts = lines.where(F.col("line").isNotNull()).agg(
+        F.count(F.lit(1)).alias("p"), F.count_if(exact).alias("m"), F.count_if(screened).alias("b")
     )
+    return counts.select(*_summary_columns(F.col("p"), F.col("m"), F.col("b")))
 
 
 # Reference statement (DuckDB) for the exact keyword match.

@@ -5,9 +5,12 @@ shared file system, starts its Structured Streaming queries there
 (``<folder>/table``, ``<folder>/quarantine`` and one checkpoint per query)
 and returns a ``StreamJob`` whose ``result()`` reads the published table.
 A job restarted on the same folder resumes from its checkpoints: the file
-source remembers which files it has read, the state store keeps the running
-aggregates or the values already seen, and each sink is idempotent per
-micro-batch.
+source remembers which files it has read, and each sink is idempotent per
+micro-batch. Large running results (word and request counts, state tallies)
+and the sets of values already seen live in Spark's state store; small
+results (yearly maxima, the hour histogram, a top-k list) are folded into a
+table per micro-batch, which lets one scan of each batch feed both the
+result and the quarantine.
 
 The transformations are the batch operators themselves, so a stream's final
 result equals the batch job over the same rows. For very large state (every
@@ -23,27 +26,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.functions.text import first_field
+from batchlens.functions.text import first_field, tokens
 from batchlens.operators.aggregates import (
     count_by,
     count_by_category,
     histogram_median_stddev,
     max_by_key,
+    merge_histograms,
     value_histogram,
     word_count,
 )
-from batchlens.operators.bloom import BloomSpec, _dense_words, may_contain
+from batchlens.operators.bloom import BloomSpec, dense_filter, may_contain
 from batchlens.operators.ingest import (
     ingest_access_log,
     ingest_payments,
     ingest_timed_values,
     ingest_weather,
-    keep_where,
     project_user_fields,
     usable,
     with_requests,
 )
-from batchlens.functions.text import tokens
 from batchlens.operators.ordering import top_k_distinct
 from batchlens.sources.sinks import with_status
 from batchlens.sources.stored import committed_batches
@@ -59,12 +61,6 @@ class StreamJob:
     folders: dict[str, str] = field(default_factory=dict)
 
 
-def _quarantine(rows: DataFrame, folder: str, cols: list[str], available_now: bool) -> StreamingQuery:
-    bad = rows.where(F.col("problem").isNotNull()).select(*cols, F.col("problem").alias("reason"))
-    return start_append_query(bad, f"{folder}/quarantine", f"{folder}/checkpoint-quarantine",
-                              available_now=available_now)
-
-
 def _running(agg: DataFrame, folder: str, keys: list[str], values: list[str], schema: str,
              available_now: bool) -> tuple[StreamingQuery, Callable[[], DataFrame]]:
     spark = agg.sparkSession
@@ -94,66 +90,104 @@ def users_by_state_stream(lines: DataFrame, folder: str, available_now: bool = T
     return StreamJob([q], result)
 
 
-def max_temperature_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamJob:
-    """Running per-year maximum of valid readings; unparsable lines go to
-    the quarantine table."""
-    parsed = ingest_weather(lines.select("record_id", "source_file", "line"))
-    quarantine = _quarantine(parsed, folder, ["record_id", "source_file", "line"], available_now)
-    maxima = max_by_key(keep_where(parsed, F.col("problem").isNull() & F.col("valid")), "year", "temperature",
-                        "max_temperature")
-    q, result = _running(maxima, folder, ["year"], ["max_temperature"], "year string, max_temperature int",
-                         available_now)
-    return StreamJob([q, quarantine], result)
+def _folding_writer(folder: str, partial: Callable[[DataFrame], DataFrame],
+                    combine: Callable[[DataFrame, DataFrame], DataFrame],
+                    raw_cols: list[str]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function for streams whose result is a small table.
 
+    Each micro-batch is parsed once and kept for its two uses: its unusable
+    rows go to ``quarantine/batch_id=N``, and its partial result is folded
+    into the result of the newest batch before it, written as
+    ``table/batch_id=N``. A replayed batch reads the same earlier result and
+    overwrites its own folders, so nothing is lost or counted twice.
+    """
+    table, quarantine = f"{folder}/table", f"{folder}/quarantine"
 
-def hourly_histogram_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamJob:
-    """Running (hour, value, count) histogram as state; ``result()`` is its
-    per-hour median and sample deviation. Invalid lines are quarantined."""
-    parsed = ingest_timed_values(lines.select("line_id", "source_file", "line"))
-    quarantine = _quarantine(parsed, folder, ["line_id", "source_file", "line"], available_now)
-    hist = value_histogram(usable(parsed), "hour", "value")
-    q, current = _running(hist, folder, ["hour", "value"], ["count"], "hour int, value int, count bigint",
-                          available_now)
-    return StreamJob([q, quarantine], lambda: histogram_median_stddev(current(), "hour"),
-                     {"histogram": f"{folder}/table"})
-
-
-def _top_k_writer(path: str, k: int) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = [b for b in committed_batches(spark, path) if b < batch_id]
-        candidates = batch.select("payment")
-        if prior:
-            kept = spark.read.parquet(f"{path}/batch_id={prior[-1]}").select("payment")
-            candidates = candidates.unionByName(kept)
-        top_k_distinct(candidates, "payment", k).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            bad = batch.where(F.col("problem").isNotNull()).select(*raw_cols, F.col("problem").alias("reason"))
+            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            part = partial(usable(batch))
+            prior = [b for b in committed_batches(spark, table) if b < batch_id]
+            if prior:
+                part = combine(spark.read.parquet(f"{table}/batch_id={prior[-1]}"), part)
+            part.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
-def top_payments_stream(lines: DataFrame, folder: str, k: int = 5, available_now: bool = True) -> StreamJob:
-    """Current top-k distinct payments. The state is the k-row top list
-    itself, carried from micro-batch to micro-batch; replaying a batch
-    rebuilds it from the list before that batch."""
-    spark = lines.sparkSession
-    parsed = ingest_payments(lines.select("line_id", "source_file", "line"))
-    quarantine = _quarantine(parsed, folder, ["line_id", "source_file", "line"], available_now)
-    path = f"{folder}/table"
-    writer = (
-        usable(parsed).select("payment").writeStream
-        .foreachBatch(_top_k_writer(path, k))
-        .option("checkpointLocation", f"{folder}/checkpoint")
+def _folding_stream(parsed: DataFrame, folder: str, partial, combine, raw_cols: list[str],
+                    schema: str, available_now: bool) -> tuple[StreamingQuery, Callable[[], DataFrame]]:
+    spark = parsed.sparkSession
+    writer = parsed.writeStream.foreachBatch(_folding_writer(folder, partial, combine, raw_cols)).option(
+        "checkpointLocation", f"{folder}/checkpoint"
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
 
     def result() -> DataFrame:
-        done = committed_batches(spark, path)
+        done = committed_batches(spark, f"{folder}/table")
         if not done:
-            return spark.createDataFrame([], "rank bigint, payment int")
-        return spark.read.parquet(f"{path}/batch_id={done[-1]}")
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(f"{folder}/table/batch_id={done[-1]}")
+
+    return q, result
+
+
+def max_temperature_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamJob:
+    """Per-year maximum of valid readings, kept current as files land; a
+    year's maximum only rises. Unparsable lines go to the quarantine."""
+    raw = ["record_id", "source_file", "line"]
+    parsed = ingest_weather(lines.select(*raw))
+
+    def partial(good: DataFrame) -> DataFrame:
+        return max_by_key(good.where(F.col("valid")), "year", "temperature", "max_temperature")
+
+    def combine(kept: DataFrame, part: DataFrame) -> DataFrame:
+        return kept.unionByName(part).groupBy("year").agg(F.max("max_temperature").alias("max_temperature"))
+
+    q, result = _folding_stream(parsed, folder, partial, combine, raw, "year string, max_temperature int",
+                                available_now)
+    return StreamJob([q], result)
+
+
+def hourly_histogram_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamJob:
+    """Per-hour comment-length histogram (hour, value, count) kept as the
+    stream's state; ``result()`` is its per-hour median and sample
+    deviation. Invalid lines go to the quarantine."""
+    raw = ["line_id", "source_file", "line"]
+    parsed = ingest_timed_values(lines.select(*raw))
+
+    def partial(good: DataFrame) -> DataFrame:
+        return value_histogram(good, "hour", "value")
+
+    def combine(kept: DataFrame, part: DataFrame) -> DataFrame:
+        return merge_histograms(kept, part, keys="hour")
+
+    q, current = _folding_stream(parsed, folder, partial, combine, raw, "hour int, value int, count bigint",
+                                 available_now)
+    return StreamJob([q], lambda: histogram_median_stddev(current(), "hour"), {"histogram": f"{folder}/table"})
 
-    return StreamJob([q, quarantine], result)
+
+def top_payments_stream(lines: DataFrame, folder: str, k: int = 5, available_now: bool = True) -> StreamJob:
+    """Current top-k distinct payments. The state is the k-row top list
+    itself, folded with each micro-batch's own top k. Unusable lines go to
+    the quarantine."""
+    raw = ["line_id", "source_file", "line"]
+    parsed = ingest_payments(lines.select(*raw))
+
+    def partial(good: DataFrame) -> DataFrame:
+        return top_k_distinct(good, "payment", k)
+
+    def combine(kept: DataFrame, part: DataFrame) -> DataFrame:
+        return top_k_distinct(kept.unionByName(part).select("payment"), "payment", k)
+
+    q, result = _folding_stream(parsed, folder, partial, combine, raw, "rank bigint, payment int", available_now)
+    return StreamJob([q], result)
 
 
 def _first_seen(values: DataFrame, key: str, folder: str, available_now: bool) -> StreamJob:
@@ -199,7 +233,7 @@ def bloom_probe_stream(lines: DataFrame, folder: str, spec: BloomSpec, words: Da
     once each. The filter is read once, when the query starts, and travels
     with the plan to every task."""
     spark = lines.sparkSession
-    dense = _dense_words(spec, words)
+    dense = dense_filter(spec, words)
     passing = lines.where(
         F.col("line").isNotNull() & F.exists(tokens(F.col("line")), lambda t: may_contain(t, spec, dense))
     ).select("line_id", "line")
