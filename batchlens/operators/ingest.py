@@ -129,6 +129,51 @@ def is_blank(c: Column) -> Column:
     return strip_control(c) == ""
 
 
+def ingest_delimited(df: DataFrame, line: str, sep: str, n_fields: int, names: dict[int, str],
+                     integers: tuple[int, ...] = (), strip: bool = False) -> DataFrame:
+    """Delimited lines into named fields, plus ``problem``.
+
+    The line (stripped of control characters and spaces when ``strip``) is
+    split on ``sep`` with trailing empty fields dropped, and must keep exactly
+    ``n_fields`` fields. ``names`` maps zero-based positions to output column
+    names; positions listed in ``integers`` must be unpadded 32-bit integers
+    and come out as INT. There is no quoting. ``problem`` is ``field count``
+    or ``bad integer in field i`` for unusable lines, null otherwise.
+    """
+    text = strip_control(F.col(line)) if strip else F.col(line)
+    split = df.select(*df.columns, split_fields(text, sep).alias("_fields"))
+    typed = {i: parse_int32(field(F.col("_fields"), i)) if i in integers else field(F.col("_fields"), i)
+             for i in names}
+    problem = F.when(F.col(line).isNull(), F.lit("null line")).when(
+        F.size("_fields") != n_fields, F.lit("field count"))
+    for i in integers:
+        problem = problem.when(typed[i].isNull(), F.lit(f"bad integer in field {i}"))
+    checked = split.select(*df.columns, "_fields", problem.alias("problem"))
+    return checked.select(
+        *df.columns,
+        *[F.when(F.col("problem").isNull(), typed[i]).alias(name) for i, name in names.items()],
+        "problem",
+    )
+
+
+def project_field(df: DataFrame, line: str, index: int, out: str, sep: str = "\t") -> DataFrame:
+    """Add the zero-based ``index`` field of ragged delimited lines, as
+    written; null when the line has fewer fields once trailing empty fields
+    are dropped. No line is dropped."""
+    return df.withColumn(out, field(split_fields(F.col(line), sep), index))
+
+
+def fail_on_problems(parsed: DataFrame, problem: str = "problem") -> DataFrame:
+    """Stop the job at the first unusable row instead of quarantining it,
+    which is how the original line jobs treated bad input.
+
+    The check sits in a filter, so it runs even when later steps prune the
+    ``problem`` column away.
+    """
+    check = F.assert_true(F.col(problem).isNull(), F.lit("input line rejected by the parser"))
+    return parsed.where(check.isNull())
+
+
 def ingest_grades(df: DataFrame, line: str = "line", subject_file: str = "subject_file") -> DataFrame:
     """``student<TAB>score`` lines into subject, student and score.
 

@@ -214,3 +214,30 @@ def test_top_counts_share_ranks(spark):
         [("a", 9), ("b", 9), ("c", 7), ("d", 5), ("e", 4), ("f", 3), ("g", 2)], "word string, count bigint")
     got = sorted(tuple(r) for r in top_k_counts(counts, "word").collect())
     assert got == [(1, "a", 9), (1, "b", 9), (2, "c", 7), (3, "d", 5), (4, "e", 4), (5, "f", 3)]
+
+
+def test_generic_delimited_reader_matches_the_payment_rules(spark):
+    from batchlens.operators.ingest import ingest_delimited
+
+    rows = ["1,a,50,x", "3,a,40,x,,", " 4,a,30,x ", "5,a,99,", "10,a, 60,x"]
+    got = ingest_delimited(lines(spark, *rows), "line", ",", 4, {2: "payment"}, integers=(2,), strip=True)
+    assert {r["line_id"]: (r["payment"], r["problem"]) for r in got.collect()} == {
+        1: (50, None), 2: (40, None), 3: (30, None), 4: (None, "field count"),
+        5: (None, "bad integer in field 2")}
+
+
+def test_project_field_keeps_every_line(spark):
+    from batchlens.operators.ingest import project_field
+
+    got = project_field(lines(spark, "a\tb\tc", "a\t", "", "a\t\tc"), "line", 1, "second").collect()
+    assert [r["second"] for r in sorted(got, key=lambda r: r["line_id"])] == ["b", None, None, ""]
+
+
+def test_fail_on_problems_stops_the_job(spark):
+    from batchlens.operators.ingest import fail_on_problems
+
+    clean = fail_on_problems(ingest_integers(lines(spark, "1", " 2")))
+    assert sorted(r["value"] for r in clean.collect()) == [1, 2]
+    with pytest.raises(Exception) as info:
+        fail_on_problems(ingest_integers(lines(spark, "1", "x"))).select("line_id").collect()
+    assert "rejected" in str(info.value)
