@@ -8,7 +8,7 @@ any cluster.
 
 Training explodes every key into its k positions and ORs the bits of each
 64-bit word with a partial aggregate, so no key list ever passes through
-the driver. Probing attaches the filter to the scan as one constant array
+the Spark driver. Probing attaches the filter to the scan as one constant array
 when it is small (its size, m / 8 bytes, follows from the spec alone, not
 from the data); larger filters are probed with a join on the word index.
 """

@@ -164,8 +164,8 @@ def project_field(df: DataFrame, line: str, index: int, out: str, sep: str = "\t
 
 
 def fail_on_problems(parsed: DataFrame, problem: str = "problem") -> DataFrame:
-    """Stop the job at the first unusable row instead of quarantining it,
-    which is how the original line jobs treated bad input.
+    """Stop the job at the first unusable row instead of quarantining it:
+    the fail-fast behaviour of classic line jobs.
 
     The check sits in a filter, so it runs even when later steps prune the
     ``problem`` column away.

@@ -159,7 +159,8 @@ def run_access_log_ingest(lines: DataFrame, output_path: str) -> None:
     write_with_quarantine(parsed, output_path, typed=PARSED_COLUMNS, raw=["line_id", "log_file", "line"])
 
 
-# Reference statements (DuckDB) for the queries above.
+# Expected results restated as DuckDB SQL over the raw tables; the tests
+# compare each query above with its statement.
 def _requests_sql(marker: str = "HTTP/1.0") -> str:
     return (
         f"SELECT line_id, line, {sql.request('s', marker)} AS request "

@@ -98,7 +98,8 @@ def run_hourly_histogram_stats(spark: SparkSession, input_path: str, output_path
 
 
 
-# Reference statements (DuckDB) for the queries above.
+# Expected results restated as DuckDB SQL over the raw tables; the tests
+# compare each query above with its statement.
 _PARTS = (
     f"SELECT line_id, source_file, f, string_split_regex(f[1], '[-T:.]') AS p "
     f"FROM (SELECT line_id, source_file, {sql.fields('line', chr(9))} AS f FROM comment_lines) "

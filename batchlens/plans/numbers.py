@@ -63,7 +63,8 @@ def run_sort_numbers(spark: SparkSession, input_path: str, output_path: str,
     write_kv_text(ranked, output_path, ["rank", "value"], mode="errorifexists")
 
 
-# Reference statements (DuckDB) for the queries above.
+# Expected results restated as DuckDB SQL over the raw tables; the tests
+# compare each query above with its statement.
 _VALUES = (
     f"SELECT line_id, {sql.int32('s')} AS value FROM (SELECT line_id, {sql.strip('line')} AS s "
     f"FROM number_lines WHERE line IS NOT NULL) WHERE s <> '' AND {sql.int32('s')} IS NOT NULL"

@@ -65,7 +65,8 @@ def run_top_payments(spark: SparkSession, input_path: str, output_path: str,
     write_kv_text(top, output_path, ["rank", "payment"], order_by=["rank"], mode="overwrite", single_file=True)
 
 
-# Reference statements (DuckDB) for the queries above.
+# Expected results restated as DuckDB SQL over the raw tables; the tests
+# compare each query above with its statement.
 _PAYMENTS = (
     f"SELECT line_id, source_file, {sql.int32('f[3]')} AS payment FROM (SELECT line_id, source_file, "
     f"{sql.fields(sql.strip('line'), ',')} AS f FROM payment_lines WHERE line IS NOT NULL) "

@@ -133,7 +133,7 @@ def bloom_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     return counts.select(*_summary_columns(F.col("p"), F.col("m"), F.col("b")))
 
 
-# Reference statement (DuckDB) for the exact keyword match.
+# Expected result of the exact keyword match, restated as DuckDB SQL.
 KEYWORD_LINES_EXACT_SQL = (
     f"SELECT line_id, line FROM text_lines WHERE line IS NOT NULL AND list_has_any({sql.tokens('line')}, "
     f"(SELECT list(key) FROM watch_keys WHERE key IS NOT NULL AND key <> ''))"

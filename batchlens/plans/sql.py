@@ -1,7 +1,8 @@
-"""DuckDB SQL fragments for the reference statements beside each query.
+"""DuckDB SQL fragments for the expected-result statements beside each query.
 
-The reference statements restate, in DuckDB's dialect and over the raw
-tables, what each query returns. The test suite runs both and compares them.
+Each statement restates, in DuckDB's dialect and over the raw tables, what
+its query returns, independently of the Spark code. The test suite runs both
+and compares them.
 """
 
 from __future__ import annotations

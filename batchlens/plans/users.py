@@ -64,7 +64,8 @@ def run_distinct_users(spark: SparkSession, input_path: str, output_path: str) -
     return {k: int(v) for k, v in obs.get.items()}
 
 
-# Reference statements (DuckDB) for the queries above.
+# Expected results restated as DuckDB SQL over the raw tables; the tests
+# compare each query above with its statement.
 _FIELDS = (
     f"SELECT line_id, source_file, split_part(line, chr(9), 1) AS user_id, "
     f"{sql.fields('line', chr(9))}[2] AS state FROM user_lines"

@@ -66,7 +66,8 @@ def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
     write_kv_text(result, output_path, ["year", "max_temperature"], order_by=["year"], mode="errorifexists")
 
 
-# Reference statements (DuckDB) for the queries above.
+# Expected results restated as DuckDB SQL over the raw tables; the tests
+# compare each query above with its statement.
 _READINGS = (
     "SELECT record_id, substring(line, 5, 6) AS station, substring(line, 16, 4) AS year, "
     "CAST(substring(line, 46, 5) AS INTEGER) AS temperature, substring(line, 51, 1) AS quality "

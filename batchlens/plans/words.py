@@ -76,7 +76,8 @@ def run_dedup_lines(spark: SparkSession, input_path: str, output_path: str, shar
     write_sharded(distinct, output_path, "line", shards, mode="overwrite", trailing_tab=True)
 
 
-# Reference statements (DuckDB) for the queries above.
+# Expected results restated as DuckDB SQL over the raw tables; the tests
+# compare each query above with its statement.
 _TOKENS = f"SELECT unnest({sql.tokens('line')}) AS word FROM text_lines WHERE line IS NOT NULL"
 _COUNTS = f"SELECT word, CAST(count(*) AS BIGINT) AS count FROM ({_TOKENS}) GROUP BY word"
 WORD_COUNT_SQL = _COUNTS

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference statement."""
+"""Helpers that compare a Spark result with a DuckDB statement of the expected rows."""
 
 from __future__ import annotations
 
