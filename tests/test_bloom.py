@@ -1,5 +1,8 @@
 """Bloom filter sizing, training, persistence, union and screening."""
 
+# Every line, address, name and key below is made up for the test; some lines
+# are deliberately malformed to exercise the quarantine rules.
+
 import os
 import random
 import string

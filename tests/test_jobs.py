@@ -1,5 +1,8 @@
 """End-to-end runs of the file-based jobs on small folders of text files."""
 
+# Every line, address, name and key below is made up for the test; some lines
+# are deliberately malformed to exercise the quarantine rules.
+
 import gzip
 import os
 

@@ -1,5 +1,8 @@
 """Operators on small hand-made lines covering the edge cases of each rule."""
 
+# Every line, address, name and key below is made up for the test; some lines
+# are deliberately malformed to exercise the quarantine rules.
+
 import math
 
 import pytest

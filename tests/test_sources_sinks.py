@@ -1,5 +1,8 @@
 """Line sources and text sinks: round trips, write modes and shards."""
 
+# Every line, address, name and key below is made up for the test; some lines
+# are deliberately malformed to exercise the quarantine rules.
+
 import gzip
 import os
 
