@@ -103,13 +103,14 @@ def union_bloom(a: tuple[BloomSpec, DataFrame], b: tuple[BloomSpec, DataFrame]
 
 def save_bloom(spark: SparkSession, spec: BloomSpec, words: DataFrame, path: str,
                extra: dict | None = None) -> None:
-    """Persist a filter: its words as Parquet and its spec as one JSON row."""
+    """Persist a filter: its words as Parquet and its spec as one JSON row.
+    An existing filter at ``path`` is never replaced."""
     words.select(F.col("word").cast("long"), F.col("bits").cast("long")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{path}/words")
     meta = {"m": spec.m, "k": spec.k, "hash_family": spec.hash_family, **(extra or {})}
     spark.createDataFrame([(json.dumps(meta),)], "spec string").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(f"{path}/spec")
 
 

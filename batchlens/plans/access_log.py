@@ -140,11 +140,11 @@ def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_request_counts(spark: SparkSession, input_path: str, output_path: str,
-                       protocol: str = "HTTP/1.0") -> None:
-    """Count requests in the log folder and replace ``output_path`` with
-    ``request<TAB>count`` text sorted by request."""
+                       protocol: str = "HTTP/1.0", mode: str = "errorifexists") -> None:
+    """Count requests in the log folder and write ``request<TAB>count``
+    text sorted by request. Pass ``mode="overwrite"`` to replace an existing output folder."""
     counts = request_counts_of(read_lines(spark, input_path), protocol)
-    write_kv_text(counts, output_path, ["request", "count"], order_by=["request"], mode="overwrite")
+    write_kv_text(counts, output_path, ["request", "count"], order_by=["request"], mode=mode)
 
 
 def run_access_log_ingest(lines: DataFrame, output_path: str) -> None:

@@ -77,24 +77,26 @@ def _median_line(df: DataFrame) -> DataFrame:
 
 
 def run_hourly_median_stddev(spark: SparkSession, input_path: str, output_path: str,
-                             quarantine_path: str) -> None:
-    """Quarantine invalid lines and replace ``output_path`` with one
-    ``hour<TAB>median X stdDev Y`` line per hour, sorted by hour."""
+                             quarantine_path: str, mode: str = "errorifexists") -> None:
+    """Quarantine invalid lines and write one ``hour<TAB>median X stdDev Y``
+    line per hour, sorted by hour.
+    Pass ``mode="overwrite"`` to replace an existing output folder."""
     parsed = ingest_timed_values(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(parsed.where(F.col("problem").isNotNull()).select("source_file", "line", "problem"),
                      quarantine_path)
     stats = median_stddev(usable(parsed), "hour", "value")
-    write_kv_text(_median_line(stats), output_path, ["hour", "stats"], order_by=["hour"], mode="overwrite")
+    write_kv_text(_median_line(stats), output_path, ["hour", "stats"], order_by=["hour"], mode=mode)
 
 
 def run_hourly_histogram_stats(spark: SparkSession, input_path: str, output_path: str,
-                               histogram_path: str) -> None:
-    """Keep the (hour, value, count) histogram as a side table, then replace
-    ``output_path`` with its per-hour median and sample deviation text."""
+                               histogram_path: str, mode: str = "errorifexists") -> None:
+    """Keep the (hour, value, count) histogram as a side table, then write
+    its per-hour median and sample deviation text.
+    Pass ``mode="overwrite"`` to replace an existing output folder."""
     hist = hour_histogram_of(read_lines(spark, input_path))
-    write_table(hist, histogram_path)
+    write_table(hist, histogram_path, mode=mode)
     stats = histogram_median_stddev(spark.read.parquet(histogram_path), "hour")
-    write_kv_text(_median_line(stats), output_path, ["hour", "stats"], order_by=["hour"], mode="overwrite")
+    write_kv_text(_median_line(stats), output_path, ["hour", "stats"], order_by=["hour"], mode=mode)
 
 
 

@@ -41,15 +41,15 @@ def sort_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_value_extremes(spark: SparkSession, input_path: str, output_path: str,
-                       quarantine_path: str) -> None:
-    """Write ``stat<TAB>value`` text, max first, replacing the output, and
-    quarantine invalid lines."""
+                       quarantine_path: str, mode: str = "errorifexists") -> None:
+    """Write ``stat<TAB>value`` text, max first, and quarantine invalid
+    lines. Pass ``mode="overwrite"`` to replace an existing output folder."""
     parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path)
     result = extremes(usable(parsed), "value")
     # 'max' sorts before 'min', so the ascending order writes max first.
     write_kv_text(result, output_path, ["stat", "value"], order_by=["stat"],
-                  mode="overwrite", single_file=True)
+                  mode=mode, single_file=True)
 
 
 def run_sort_numbers(spark: SparkSession, input_path: str, output_path: str,

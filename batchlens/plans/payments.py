@@ -53,16 +53,17 @@ def payment_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_top_payments(spark: SparkSession, input_path: str, output_path: str,
-                     quarantine_path: str, k: int = 5) -> None:
-    """Quarantine lines with a bad payment field and replace ``output_path``
-    with ``rank<TAB>payment`` text in rank order."""
+                     quarantine_path: str, k: int = 5, mode: str = "errorifexists") -> None:
+    """Quarantine lines with a bad payment field and write
+    ``rank<TAB>payment`` text in rank order.
+    Pass ``mode="overwrite"`` to replace an existing output folder."""
     parsed = ingest_payments(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(
         parsed.where(F.col("problem") == "bad payment").select("source_file", "line", F.col("problem").alias("reason")),
         quarantine_path,
     )
     top = top_k_distinct(usable(parsed), "payment", k)
-    write_kv_text(top, output_path, ["rank", "payment"], order_by=["rank"], mode="overwrite", single_file=True)
+    write_kv_text(top, output_path, ["rank", "payment"], order_by=["rank"], mode=mode, single_file=True)
 
 
 # Expected results restated as DuckDB SQL over the raw tables; the tests

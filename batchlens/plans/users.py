@@ -56,11 +56,12 @@ def run_users_by_state(spark: SparkSession, input_path: str) -> dict[str, int]:
         print(f"State\t{name}={value}")
     return tallies
 
-def run_distinct_users(spark: SparkSession, input_path: str, output_path: str) -> dict[str, int]:
-    """Write one user id per line, sorted, replacing ``output_path``; return
-    the state tallies observed by the same scan."""
+def run_distinct_users(spark: SparkSession, input_path: str, output_path: str,
+                       mode: str = "errorifexists") -> dict[str, int]:
+    """Write one user id per line, sorted, and return the state tallies
+    observed by the same scan. Pass ``mode="overwrite"`` to replace an existing output folder."""
     users, obs = user_ids_with_state_tallies(read_lines(spark, input_path))
-    write_kv_text(users, output_path, ["user_id"], order_by=["user_id"], mode="overwrite")
+    write_kv_text(users, output_path, ["user_id"], order_by=["user_id"], mode=mode)
     return {k: int(v) for k, v in obs.get.items()}
 
 

@@ -68,12 +68,13 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> No
     write_kv_text(counts, output_path, ["word", "count"], order_by=["word"], mode="errorifexists")
 
 
-def run_dedup_lines(spark: SparkSession, input_path: str, output_path: str, shards: int = 2) -> None:
+def run_dedup_lines(spark: SparkSession, input_path: str, output_path: str, shards: int = 2,
+                    mode: str = "errorifexists") -> None:
     """Write the distinct lines of all files below ``input_path`` as
-    hash-disjoint shards, each sorted, every line ending in a tab; the output
-    folder is replaced."""
+    hash-disjoint shards, each sorted, every line ending in a tab.
+    Pass ``mode="overwrite"`` to replace an existing output folder."""
     distinct = distinct_lines_of(read_lines(spark, input_path))
-    write_sharded(distinct, output_path, "line", shards, mode="overwrite", trailing_tab=True)
+    write_sharded(distinct, output_path, "line", shards, mode=mode, trailing_tab=True)
 
 
 # Expected results restated as DuckDB SQL over the raw tables; the tests

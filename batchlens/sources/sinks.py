@@ -25,7 +25,8 @@ def write_kv_text(df: DataFrame, path: str, columns: Sequence[str], order_by: Se
     numbers. ``orderBy`` range-partitions the rows, and the text writer keeps
     that order across its part files, so reading the parts in name order
     gives one sorted listing. ``mode`` is ``errorifexists`` (refuse an
-    existing folder) or ``overwrite`` (replace it). ``single_file`` gathers
+    existing folder, the default) or, when the caller asks for it,
+    ``overwrite`` (replace the folder). ``single_file`` gathers
     everything into one part and is meant for small results only.
     """
     out = df
@@ -36,7 +37,7 @@ def write_kv_text(df: DataFrame, path: str, columns: Sequence[str], order_by: Se
     out.select(render_tsv(columns, trailing_tab).alias("value")).write.mode(mode).text(path)
 
 
-def write_sharded(df: DataFrame, path: str, key: str, shards: int, mode: str = "overwrite",
+def write_sharded(df: DataFrame, path: str, key: str, shards: int, mode: str = "errorifexists",
                   trailing_tab: bool = False) -> None:
     """Write ``shards`` hash-disjoint text files, each sorted by ``key``."""
     (
@@ -48,7 +49,7 @@ def write_sharded(df: DataFrame, path: str, key: str, shards: int, mode: str = "
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a typed result table as Parquet."""
     df.write.mode(mode).parquet(path)
 
@@ -70,7 +71,7 @@ def with_status(parsed: DataFrame, typed: Sequence[str], raw: Sequence[str],
 
 
 def write_with_quarantine(parsed: DataFrame, path: str, typed: Sequence[str], raw: Sequence[str],
-                          problem: str = "problem", mode: str = "overwrite") -> None:
+                          problem: str = "problem", mode: str = "errorifexists") -> None:
     """Write usable and quarantined rows of one parse in a single pass.
 
     The output is partitioned by ``outcome``: ``outcome=ok`` holds the typed
@@ -80,6 +81,6 @@ def write_with_quarantine(parsed: DataFrame, path: str, typed: Sequence[str], ra
     with_status(parsed, typed, raw, problem).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
-def write_quarantine(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_quarantine(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rejected input rows (with their reason) as Parquet."""
     rows.write.mode(mode).parquet(path)

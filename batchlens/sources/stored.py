@@ -7,7 +7,8 @@ A stored table is a folder of numbered versions on the shared file system:
 
 A version counts once Spark's ``_SUCCESS`` marker of its ``data`` folder
 exists; the ledger is written before the data, so a job that dies half-way
-leaves an uncommitted version that readers ignore and the rerun replaces.
+leaves an uncommitted version that readers ignore. A new version always
+takes an unused number, so nothing already written is ever replaced.
 
 Two layouts are offered. A *snapshot* table keeps the full result in each
 version and readers take the newest one (upserts such as summed counts or
@@ -19,6 +20,8 @@ pruning them is left to the table's owner.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +39,7 @@ class StoredTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
+    def _numbers(self, committed_only: bool) -> list[int]:
         jvm, fs = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
@@ -47,10 +49,14 @@ class StoredTable:
             name = st.getPath().getName()
             if name.startswith("v") and name[1:].isdigit():
                 marker = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/data/_SUCCESS")
-                if fs.exists(marker):
+                if not committed_only or fs.exists(marker):
                     out.append(int(name[1:]))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        return self._numbers(committed_only=True)
+
     def _dir(self, v: int) -> str:
         return f"{self.path}/v{v:08d}"
 
@@ -77,34 +83,48 @@ class StoredTable:
     def commit(self, rows: DataFrame, files: DataFrame | None = None) -> int:
         """Write a new version; for a snapshot table ``rows`` is the whole
         table, for an append-only table only the new rows."""
-        vs = self.versions()
-        v = (vs[-1] + 1) if vs else 1
+        used = self._numbers(committed_only=False)
+        v = (used[-1] + 1) if used else 1
         target = self._dir(v)
         ledger = files if files is not None else self.spark.createDataFrame([], "file string")
         ledger.select(F.col(ledger.columns[0]).cast("string").alias("file")).distinct().write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(f"{target}/files")
-        rows.write.mode("overwrite").parquet(f"{target}/data")
+        rows.write.mode("errorifexists").parquet(f"{target}/data")
         return v
 
 
-def committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the ``batch_id=N`` folders below ``path`` whose write finished
-    (Spark's ``_SUCCESS`` marker is present), ascending."""
+def batch_attempt_path(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``.
+
+    A replayed micro-batch writes a fresh attempt instead of replacing the
+    earlier one; the attempts of one batch hold the same rows.
+    """
+    return f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """For each ``batch_id=N`` below ``path`` with a finished attempt (Spark's
+    ``_SUCCESS`` marker present), the folder of one such attempt, by id."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("batch_id=") and name[9:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
-                out.append(int(name[9:]))
-    return sorted(out)
-
-
-def read_batches(spark: SparkSession, path: str, batches: list[int]) -> DataFrame:
-    """The given ``batch_id=N`` folders of ``path``, with column ``batch_id``."""
-    return spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={b}" for b in batches])
+        if not (name.startswith("batch_id=") and name[9:].isdigit()):
+            continue
+        attempts = sorted(a.getPath().getName() for a in fs.listStatus(st.getPath()))
+        for attempt in attempts:
+            folder = f"{path}/{name}/{attempt}"
+            if attempt.startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
+                out[int(name[9:])] = folder
+                break
+    return dict(sorted(out.items()))
+
+
+def read_batches(spark: SparkSession, path: str, batches: dict[int, str]) -> DataFrame:
+    """The chosen attempt folders of ``path``, with column ``batch_id``."""
+    return spark.read.option("basePath", path).parquet(*batches.values()).drop("attempt")

@@ -48,7 +48,7 @@ from batchlens.operators.ingest import (
 )
 from batchlens.operators.ordering import top_k_distinct
 from batchlens.sources.sinks import with_status
-from batchlens.sources.stored import committed_batches
+from batchlens.sources.stored import batch_attempt_path, committed_batches
 from batchlens.streaming.publish import current_rows, start_append_query, start_update_query
 
 
@@ -97,9 +97,10 @@ def _folding_writer(folder: str, partial: Callable[[DataFrame], DataFrame],
 
     Each micro-batch is parsed once and kept for its two uses: its unusable
     rows go to ``quarantine/batch_id=N``, and its partial result is folded
-    into the result of the newest batch before it, written as
+    into the result of the newest batch before it, written below
     ``table/batch_id=N``. A replayed batch reads the same earlier result and
-    overwrites its own folders, so nothing is lost or counted twice.
+    writes a new attempt of its own folders, so nothing is lost, counted
+    twice or replaced.
     """
     table, quarantine = f"{folder}/table", f"{folder}/quarantine"
 
@@ -108,12 +109,12 @@ def _folding_writer(folder: str, partial: Callable[[DataFrame], DataFrame],
         batch.persist()
         try:
             bad = batch.where(F.col("problem").isNotNull()).select(*raw_cols, F.col("problem").alias("reason"))
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            bad.write.mode("errorifexists").parquet(batch_attempt_path(quarantine, batch_id))
             part = partial(usable(batch))
-            prior = [b for b in committed_batches(spark, table) if b < batch_id]
+            prior = [folder for b, folder in committed_batches(spark, table).items() if b < batch_id]
             if prior:
-                part = combine(spark.read.parquet(f"{table}/batch_id={prior[-1]}"), part)
-            part.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+                part = combine(spark.read.parquet(prior[-1]), part)
+            part.write.mode("errorifexists").parquet(batch_attempt_path(table, batch_id))
         finally:
             batch.unpersist()
     return write
@@ -130,10 +131,10 @@ def _folding_stream(parsed: DataFrame, folder: str, partial, combine, raw_cols:
     q = writer.start()
 
     def result() -> DataFrame:
-        done = committed_batches(spark, f"{folder}/table")
+        done = list(committed_batches(spark, f"{folder}/table").values())
         if not done:
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(f"{folder}/table/batch_id={done[-1]}")
+        return spark.read.parquet(done[-1])
 
     return q, result
 

@@ -1,10 +1,11 @@
 """Publishing stream results to tables on the shared file system.
 
-Running aggregates (counts, maxima, histograms) run in ``update`` mode and
-each micro-batch writes the rows it changed into ``<table>/batch_id=N``. A
-replayed micro-batch overwrites its own folder, so after a restart nothing is
-lost or counted twice. The current table is, per key, the row of the newest
-committed batch. Sets of first-seen values use Spark's exactly-once file
+Running aggregates (counts, tallies) run in ``update`` mode and each
+micro-batch writes the rows it changed into a new attempt folder below
+``<table>/batch_id=N``. A replayed micro-batch writes the same rows again in
+another attempt, and readers take one finished attempt per batch, so after a
+restart nothing is lost or counted twice and nothing written is replaced.
+The current table is, per key, the row of the newest committed batch. Sets of first-seen values use Spark's exactly-once file
 sink instead.
 """
 
@@ -16,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.sources.stored import committed_batches, read_batches
+from batchlens.sources.stored import batch_attempt_path, committed_batches, read_batches
 
 
 def changed_rows_writer(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing a micro-batch to ``batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(batch_attempt_path(path, batch_id))
     return write
 
 

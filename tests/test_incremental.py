@@ -101,3 +101,32 @@ def test_stream_resumes_without_loss_or_repeats(spark, scratch, table, job, full
     third = job(stream(), folder)
     run_to_end(*third.queries)
     assert approx_rows(third.result()) == approx_rows(full(spark, TABLES))
+
+
+def test_replayed_micro_batches_are_not_counted_twice(spark, scratch):
+    from batchlens.streaming.jobs import _folding_writer
+    from batchlens.streaming.publish import changed_rows_writer, current_rows
+    from batchlens.operators.aggregates import merge_histograms, value_histogram
+    from batchlens.operators.ingest import ingest_timed_values
+
+    # Made-up comment lines for the test; the last one is deliberately invalid.
+    batch = spark.createDataFrame([(1, "f", "2020-03-5T09:00:00.000\t1"), (2, "f", "2020-03-5T09:00:00.000\t1"),
+                                   (3, "f", "bad")], "line_id bigint, source_file string, line string")
+    parsed = ingest_timed_values(batch)
+    write = _folding_writer(scratch, lambda good: value_histogram(good, "hour", "value"),
+                            lambda kept, part: merge_histograms(kept, part, keys="hour"),
+                            ["line_id", "source_file", "line"])
+    for _ in range(2):  # the second call is a replay of the same micro-batch
+        write(parsed, 0)
+    write(parsed.where("line_id = 1"), 1)
+    from batchlens.sources.stored import committed_batches
+
+    latest = list(committed_batches(spark, os.path.join(scratch, "table")).values())[-1]
+    assert [tuple(r) for r in spark.read.parquet(latest).collect()] == [(9, 1, 3)]
+
+    counts = os.path.join(scratch, "counts")
+    updates = spark.createDataFrame([("a", 2)], "word string, count bigint")
+    changed_rows_writer(counts)(updates, 0)
+    changed_rows_writer(counts)(updates, 0)
+    assert [tuple(r) for r in current_rows(spark, counts, ["word"], ["count"], "word string, count bigint")
+            .collect()] == [("a", 2)]

@@ -46,7 +46,9 @@ def test_dedup_job_writes_two_sorted_shards_ending_in_tab(spark, scratch):
     assert len(parts) == 2
     got = output_lines(out)
     assert sorted(got) == sorted(["x\t", "x \t", "\t", "y\t", "X\t", "z\t"])
-    words.run_dedup_lines(spark, src, out)  # the output folder is replaced
+    words.run_dedup_lines(spark, src, out, mode="overwrite")  # replaces the folder on request
+    with pytest.raises(AnalysisException):
+        words.run_dedup_lines(spark, src, out)
 
 
 def test_request_count_job(spark, scratch):
