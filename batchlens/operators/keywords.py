@@ -18,12 +18,11 @@ def _members(keys: DataFrame, key: str) -> DataFrame:
 
 def keyword_match(text: Column, keys: DataFrame, key: str) -> Column | None:
     """Row predicate: some token of ``text`` equals a key. Only for key lists
-    of bounded size (checked with one count), which become a constant hash
-    set; returns None for longer lists."""
-    members = _members(keys, key)
-    if members.count() > INLINE_KEYS_MAX:
+    of bounded size, which become a constant hash set; returns None for
+    longer lists. At most one key more than the bound is ever collected."""
+    listed = [r[0] for r in _members(keys, key).limit(INLINE_KEYS_MAX + 1).collect()]
+    if len(listed) > INLINE_KEYS_MAX:
         return None
-    listed = [r[0] for r in members.collect()]
     return F.coalesce(F.exists(tokens(text), lambda t: t.isin(listed)), F.lit(False))
 
 
@@ -31,7 +30,7 @@ def keyword_lines(df: DataFrame, text: str, keys: DataFrame, key: str, id_col: s
     """Rows of ``df`` with at least one token of ``text`` exactly equal to a
     non-null, non-empty key; each row appears once.
 
-    A key list of bounded size (checked with one count) becomes a constant
+    A key list of bounded size (at most ``INLINE_KEYS_MAX`` keys) becomes a constant
     hash set inside the scan's filter, so the text is neither shuffled nor
     joined. Longer key lists are matched by joining the distinct
     ``(id, token)`` pairs with the keys and keeping the ids that hit.
