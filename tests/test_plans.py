@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from batchlens.plans import access_log, comments, grades, numbers, payments, screening, users, weather, words
+from batchlens.plans import access_log, comments, grades, numbers, payments, quality, screening, users, weather, words
 from conftest import data_root
 
 TABLES = os.path.join(data_root(), "sf0.001")
@@ -23,6 +23,7 @@ BATCH = [
     comments.hourly_histogram_stats, comments.comment_length_top5, users.field_projection,
     users.distinct_users, users.users_by_state, payments.payment_lines_parse, payments.top_payments,
     payments.payment_ranks, screening.keyword_lines_exact, screening.bloom_probe_lines,
+    quality.quarantine_summary, access_log.top_clients, access_log.status_counts, access_log.late_lines_by_file,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
