@@ -191,11 +191,65 @@ def top_payments_stream(lines: DataFrame, folder: str, k: int = 5, available_now
     return StreamJob([q], result)
 
 
+def _first_seen_writer(folder: str, key: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending the keys first seen in a batch.
+
+    Each row of the aggregated micro-batch is a key that occurs in it, with
+    the earliest and latest batch time at which the key has occurred. The
+    latest is this batch's time, so the key is new exactly when both agree.
+    Should two batches ever carry the same time, keys already appended by
+    the batch before are removed again, so no key is appended twice.
+    """
+    table, marks = f"{folder}/table", f"{folder}/marks"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            times = batch.agg(F.max("_last").alias("t")).first()
+            if times is None or times["t"] is None:
+                return
+            now = times["t"]
+            fresh = batch.where(F.col("_first") == F.col("_last")).select(key)
+            earlier = [(b, f) for b, f in committed_batches(spark, marks).items() if b < batch_id]
+            if earlier and spark.read.parquet(earlier[-1][1]).first()["t"] == now:
+                before = committed_batches(spark, table).get(earlier[-1][0])
+                if before:
+                    fresh = fresh.join(spark.read.parquet(before).select(key), key, "left_anti")
+            fresh.write.mode("errorifexists").parquet(batch_attempt_path(table, batch_id))
+            spark.createDataFrame([(now,)], "t timestamp").write.mode("errorifexists").parquet(
+                batch_attempt_path(marks, batch_id)
+            )
+        finally:
+            batch.unpersist()
+    return write
+
+
 def _first_seen(values: DataFrame, key: str, folder: str, available_now: bool) -> StreamJob:
+    """Append each value of ``key`` once, in the micro-batch where it first
+    occurs. The seen set is a streaming aggregate keyed by the value, so
+    repeats are collapsed map-side before the shuffle: a value carried by a
+    tenth of all rows sends one row per task, not a tenth of the batch."""
     spark = values.sparkSession
-    q = start_append_query(values.dropDuplicates([key]), f"{folder}/table", f"{folder}/checkpoint",
-                           available_now=available_now)
-    return StreamJob([q], lambda: spark.read.parquet(f"{folder}/table"))
+    # In a stream, current_timestamp() is the time of the micro-batch.
+    stamped = values.select(key, F.current_timestamp().alias("_t"))
+    seen = stamped.groupBy(key).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    writer = (
+        seen.writeStream.outputMode("update")
+        .foreachBatch(_first_seen_writer(folder, key))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    q = writer.start()
+
+    def result() -> DataFrame:
+        done = committed_batches(spark, f"{folder}/table")
+        if not done:
+            return spark.createDataFrame([], values.select(key).schema)
+        return spark.read.parquet(*done.values())
+
+    return StreamJob([q], result)
 
 
 def dedup_lines_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamJob:

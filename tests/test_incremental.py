@@ -130,3 +130,21 @@ def test_replayed_micro_batches_are_not_counted_twice(spark, scratch):
     changed_rows_writer(counts)(updates, 0)
     assert [tuple(r) for r in current_rows(spark, counts, ["word"], ["count"], "word string, count bigint")
             .collect()] == [("a", 2)]
+
+
+def test_first_seen_keys_append_once_even_if_batches_share_a_time(spark, scratch):
+    import datetime as dt
+
+    from batchlens.sources.stored import committed_batches
+    from batchlens.streaming.jobs import _first_seen_writer
+
+    t0, t1 = dt.datetime(2026, 1, 1, 0, 0, 0), dt.datetime(2026, 1, 1, 0, 0, 1)
+    schema = "user_id string, _first timestamp, _last timestamp"
+    write = _first_seen_writer(scratch, "user_id")
+    write(spark.createDataFrame([("a", t0, t0), ("b", t0, t0)], schema), 0)
+    write(spark.createDataFrame([("a", t0, t0), ("c", t0, t0)], schema), 1)  # same batch time as batch 0
+    write(spark.createDataFrame([("a", t0, t1), ("d", t1, t1)], schema), 2)
+    write(spark.createDataFrame([("d", t1, t1)], schema), 2)  # a replay of batch 2
+    done = committed_batches(spark, os.path.join(scratch, "table"))
+    got = sorted(r[0] for r in spark.read.parquet(*done.values()).collect())
+    assert got == ["a", "b", "c", "d"]
