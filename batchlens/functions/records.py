@@ -1,5 +1,5 @@
-"""Readers of structured records in text lines: access-log lines,
-fixed-width weather records and timed values.
+"""Readers of structured records in text lines: access-log lines and timed
+values, plus the constants of fixed-width weather records.
 
 All of them are built-in expressions (regular expressions, substrings,
 ``try_`` casts), so parsing stays in the JVM and inside whole-stage codegen.
@@ -142,42 +142,6 @@ def add_access_log_fields(df: DataFrame, line: str) -> DataFrame:
     )
 
 
-def weather_fields(line: Column) -> Column:
-    """Struct of a fixed-width weather record, or null when unparsable.
-
-    Zero-based, end-exclusive slices: station [4,10), year [15,19) as text,
-    signed temperature [45,50) in tenths of a degree (not rescaled) and
-    quality [50,51). Lines under 51 characters, or whose temperature slice is
-    not an optional sign and ASCII digits, are unparsable. Anything after
-    position 51 is ignored.
-    """
-    temp_text = F.substring(line, 46, 5)
-    temperature = temp_text.try_cast("int")
-    quality = F.substring(line, 51, 1)
-    ok = (F.length(line) >= 51) & temp_text.rlike(INTEGER_PATTERN)
-    return F.when(
-        ok,
-        F.struct(
-            F.substring(line, 5, 6).alias("station"),
-            F.substring(line, 16, 4).alias("year"),
-            temperature.alias("temperature"),
-            quality.alias("quality"),
-            (
-                (temperature != MISSING_TEMPERATURE) & quality.isin(*ACCEPTED_QUALITY)
-            ).alias("valid"),
-        ),
-    )
-
-
-def weather_problem(line: Column) -> Column:
-    """Why a weather line cannot be parsed, or null when it can."""
-    return (
-        F.when(line.isNull(), F.lit("null line"))
-        .when(F.length(line) < 51, F.lit("shorter than 51 characters"))
-        .when(~F.substring(line, 46, 5).rlike(INTEGER_PATTERN), F.lit("temperature is not an integer"))
-    )
-
-
 def add_timed_value_fields(df: DataFrame, line: str) -> DataFrame:
     """Add event_time, hour and value of ``time<TAB>integer`` lines and ``_ok``.
 

@@ -17,10 +17,10 @@ from batchlens.functions.records import (
     add_bracket_hour,
     add_request,
     add_timed_value_fields,
-    weather_fields,
-    weather_problem,
 )
+from batchlens.functions.records import ACCEPTED_QUALITY, MISSING_TEMPERATURE
 from batchlens.functions.text import (
+    INTEGER_PATTERN,
     field,
     first_field,
     parse_int32,
@@ -103,14 +103,53 @@ def one_row_per_id(df: DataFrame, key: str) -> DataFrame:
     return df.distinct()
 
 
+def slice_fixed_width(df: DataFrame, line: str, layout: dict[str, tuple[int, int]],
+                      integers: tuple[str, ...] = ()) -> DataFrame:
+    """Cut fixed-width records into columns plus ``problem``.
+
+    ``layout`` maps column names to zero-based, end-exclusive character
+    ranges. A line shorter than the largest end is unusable, as is one whose
+    ``integers`` slices are not an optional sign and ASCII digits; those
+    slices come out as INT. Characters past the layout are ignored.
+    """
+    width = max(end for _, end in layout.values())
+    text = F.col(line)
+    cols = {name: F.substring(text, start + 1, end - start) for name, (start, end) in layout.items()}
+    problem = F.when(text.isNull(), F.lit("null line")).when(
+        F.length(text) < width, F.lit(f"shorter than {width} characters"))
+    for name in integers:
+        problem = problem.when(~cols[name].rlike(INTEGER_PATTERN), F.lit(f"{name} is not an integer"))
+    checked = df.select(*df.columns, *[c.alias(f"_{n}") for n, c in cols.items()], problem.alias("problem"))
+    ok = F.col("problem").isNull()
+    return checked.select(
+        *df.columns,
+        *[F.when(ok, F.col(f"_{n}").try_cast("int") if n in integers else F.col(f"_{n}")).alias(n)
+          for n in layout],
+        "problem",
+    )
+
+
+def valid_reading(value: Column, quality: Column, missing: int = MISSING_TEMPERATURE,
+                  codes: tuple[str, ...] = ACCEPTED_QUALITY) -> Column:
+    """True for a reading that is not the ``missing`` sentinel and carries an
+    accepted quality code (the negative sentinel stays valid)."""
+    return (value != missing) & quality.isin(*codes)
+
+
+# Zero-based, end-exclusive slices of a weather record.
+WEATHER_LAYOUT = {"station": (4, 10), "year": (15, 19), "temperature": (45, 50), "quality": (50, 51)}
+
+
 def ingest_weather(df: DataFrame, line: str = "line") -> DataFrame:
     """Fixed-width weather fields plus ``problem`` (null when parsable):
-    station, year, temperature, quality and valid."""
-    parsed = df.withColumn("_f", weather_fields(F.col(line)))
-    return parsed.select(
+    station, year, temperature (tenths of a degree, not rescaled), quality
+    and valid."""
+    sliced = slice_fixed_width(df, line, WEATHER_LAYOUT, integers=("temperature",))
+    return sliced.select(
         *df.columns,
-        *[F.col("_f")[c].alias(c) for c in ("station", "year", "temperature", "quality", "valid")],
-        weather_problem(F.col(line)).alias("problem"),
+        *WEATHER_LAYOUT,
+        F.when(F.col("problem").isNull(), valid_reading(F.col("temperature"), F.col("quality"))).alias("valid"),
+        "problem",
     )
 
 
