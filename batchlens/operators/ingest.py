@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.records import (
+    ACCEPTED_QUALITY,
     ACCESS_FIELDS,
+    MISSING_TEMPERATURE,
     add_access_log_fields,
     add_bracket_hour,
     add_request,
     add_timed_value_fields,
 )
-from batchlens.functions.records import ACCEPTED_QUALITY, MISSING_TEMPERATURE
 from batchlens.functions.text import (
     INTEGER_PATTERN,
     field,
