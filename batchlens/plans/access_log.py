@@ -178,7 +178,7 @@ def _counts_sql(marker: str = "HTTP/1.0") -> str:
 _PATTERN = ACCESS_LINE_PATTERN
 _PARSED = (
     f"SELECT line_id, regexp_extract(s, '{_PATTERN}', 1) AS client, "
-    f"try_strptime(regexp_extract(s, '{_PATTERN}', 2), '%d/%b/%Y:%H:%M:%S %z') AS event_time, "
+    f"timezone('UTC', try_strptime(regexp_extract(s, '{_PATTERN}', 2), '%d/%b/%Y:%H:%M:%S %z')) AS event_time, "
     f"CAST(regexp_extract(s, '{_PATTERN}', 3) AS INTEGER) AS hour, "
     f"regexp_extract(s, '{_PATTERN}', 4) AS method, regexp_extract(s, '{_PATTERN}', 5) AS url, "
     f"nullif(regexp_extract(s, '{_PATTERN}', 6), '') AS protocol, "
