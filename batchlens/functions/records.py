@@ -10,6 +10,8 @@ computed once per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ ACCESS_LINE_PATTERN = (
     r" ([0-9]+(?:\.[0-9]+)?)\z"
 )
 
+# The same pattern without capture groups, for validation only; matching
+# without recording groups is cheaper.
+ACCESS_LINE_SHAPE = re.sub(r"\((?!\?)", "(?:", ACCESS_LINE_PATTERN)
+
 # The first '[' of a line followed by a time stamp and a zone; group 1 is
 # HH, which must be an hour of day (00-23).
 BRACKET_TIME_PATTERN = (
@@ -101,7 +107,7 @@ def add_access_log_fields(df: DataFrame, line: str) -> DataFrame:
     """
     cols = [F.col(c) for c in df.columns]
     s = df.select(*cols, strip_control(F.col(line)).alias("_s"))
-    parts = s.select(*cols, F.col("_s").rlike(ACCESS_LINE_PATTERN).alias("_m"),
+    parts = s.select(*cols, F.col("_s").rlike(ACCESS_LINE_SHAPE).alias("_m"),
                      F.split("_s", " ", -1).alias("_a"))
     sized = parts.select(*cols, "_m", "_a", F.size("_a").alias("_n"))
     p = F.col("_a")
