@@ -13,14 +13,13 @@ from batchlens.operators.ingest import (
     ingest_payments,
     ingest_timed_values,
     ingest_weather,
-    one_row_per_id,
+    keep_where,
 )
 from batchlens.session import read_table
 
-# Each line table with the parser that ingests it. Access lines are counted
-# once per landed line, as their typed table holds them.
+# Each line table with the parser that ingests it.
 PARSERS = {
-    "access_lines": lambda df: ingest_access_log(one_row_per_id(df.select("line_id", "line"), "line_id")),
+    "access_lines": lambda df: ingest_access_log(df.select("line_id", "line")),
     "weather_lines": lambda df: ingest_weather(df.select("line")),
     "comment_lines": lambda df: ingest_timed_values(df.select("line")),
     "grade_lines": lambda df: ingest_grades(df.select("subject_file", "line")),
@@ -32,13 +31,17 @@ PARSERS = {
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(table, reason, lines): rejected lines per line table and reason.
 
-    Each table is scanned once by its own parser; only the reason column
-    leaves the scan stage, and the counts are aggregated map-side before the
-    single small shuffle.
+    Each table is scanned once by its own parser and only rejected rows leave
+    the scan stage. Access lines are counted once per landed line, as their
+    typed table holds them, so only the rejected ones are deduplicated. The
+    counts are aggregated map-side before the single small shuffle.
     """
     parts = []
     for table, parse in PARSERS.items():
-        problems = parse(read_table(spark, tables_dir, table)).where(F.col("problem").isNotNull())
+        parsed = parse(read_table(spark, tables_dir, table))
+        problems = keep_where(parsed, F.col("problem").isNotNull())
+        if table == "access_lines":
+            problems = problems.select("line_id", "problem").distinct()
         parts.append(problems.select(F.lit(table).alias("table"), F.col("problem").alias("reason")))
     union = parts[0]
     for p in parts[1:]:
