@@ -22,6 +22,8 @@ from batchlens.operators.bloom import (
 from batchlens.operators.keywords import keyword_lines, keyword_match
 from batchlens.plans import sql
 from batchlens.session import read_table, run_folder
+from batchlens.sources.lines import read_key_list, read_lines
+from batchlens.sources.sinks import write_kv_text
 
 TEXT_TABLE = "text_lines"
 KEY_TABLE = "watch_keys"
@@ -68,6 +70,32 @@ def combine_filters(spark: SparkSession, path_a: str, path_b: str, out_path: str
     return spec
 
 
+def run_bloom_train(spark: SparkSession, key_path: str, filter_path: str,
+                    n: int = EXPECTED_KEYS, p: float = FALSE_POSITIVE_RATE) -> BloomSpec:
+    """Train a filter from key-list files (one whole key per line, gzip or
+    plain) and persist it at ``filter_path``."""
+    return train_filter(spark, read_key_list(spark, key_path), filter_path, "key", n, p)
+
+
+def run_bloom_screen(spark: SparkSession, input_path: str, filter_path: str, output_path: str,
+                     mode: str = "errorifexists") -> None:
+    """Write the lines of the text files below ``input_path`` where any token
+    may be a key of the persisted filter, sorted by line, each passing line
+    once per occurrence. Pass ``mode="overwrite"`` to replace an existing
+    output folder."""
+    spec, words = load_bloom(spark, filter_path)
+    lines = read_lines(spark, input_path).where(F.col("line").isNotNull())
+    match = bloom_match(F.col("line"), spec, words)
+    if match is None:
+        # Whether a line passes depends on its text alone, so the large-filter
+        # probe runs on the distinct texts, which also serve as row ids.
+        texts = bloom_probe(lines.select("line").distinct(), "line", spec, words, id_col="line")
+        passing = lines.join(texts, "line", "left_semi")
+    else:
+        passing = lines.where(match)
+    write_kv_text(passing, output_path, ["line"], order_by=["line"], mode=mode)
+
+
 def bloom_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and persist the watch-list filter; one row describing it."""
     keys = read_table(spark, tables_dir, KEY_TABLE)

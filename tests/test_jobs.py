@@ -139,3 +139,37 @@ def test_top_payment_job(spark, scratch):
     payments.run_top_payments(spark, src, out, bad)
     assert output_lines(out) == ["1\t50", "2\t40", "3\t30"]
     assert [r["line"] for r in spark.read.parquet(bad).collect()] == ["3,a, 9,x"]
+
+
+def test_bloom_train_from_key_files_then_screen_text_files(spark, scratch):
+    from batchlens.operators.bloom import load_bloom
+    from batchlens.plans import screening
+
+    keys, src, flt, out = (os.path.join(scratch, n) for n in ("keys", "in", "filter", "out"))
+    os.makedirs(keys)
+    with gzip.open(os.path.join(keys, "list.gz"), "wt") as fh:
+        fh.write("elm\nred fir\n\n")
+    write_files(keys, {"more.txt": ["oak"]})
+    spec = screening.run_bloom_train(spark, keys, flt, n=100, p=0.01)
+    loaded, words = load_bloom(spark, flt)
+    assert loaded == spec
+    write_files(src, {"a": ["the elm tree", "no match here", "elm elm"], "b": ["Oak", "an oak", "", "the elm tree"]})
+    screening.run_bloom_screen(spark, src, flt, out)
+    got = output_lines(out)
+    assert {"an oak", "elm elm", "the elm tree"} <= set(got)
+    assert got == sorted(got) and got.count("the elm tree") == 2 and "" not in got
+
+
+def test_bloom_screen_with_a_filter_too_large_to_embed(spark, scratch, monkeypatch):
+    import batchlens.operators.bloom as B
+    from batchlens.plans import screening
+
+    keys, src, out_a, out_b = (os.path.join(scratch, n) for n in ("keys", "in", "a", "b"))
+    write_files(keys, {"k": ["elm", "oak"]})
+    write_files(src, {"a": ["the elm tree", "no match here", "elm elm", "an oak", "the elm tree"]})
+    flt = os.path.join(scratch, "filter")
+    screening.run_bloom_train(spark, keys, flt, n=100, p=0.01)
+    screening.run_bloom_screen(spark, src, flt, out_a)
+    monkeypatch.setattr(B, "INLINE_PROBE_MAX_BITS", 1)
+    screening.run_bloom_screen(spark, src, flt, out_b)
+    assert output_lines(out_a) == output_lines(out_b)
