@@ -147,7 +147,7 @@ def run_request_counts(spark: SparkSession, input_path: str, output_path: str,
     write_kv_text(counts, output_path, ["request", "count"], order_by=["request"], mode=mode)
 
 
-def run_access_log_ingest(lines: DataFrame, output_path: str) -> None:
+def run_access_log_ingest(lines: DataFrame, output_path: str, mode: str = "errorifexists") -> None:
     """Parse landed lines into a typed table, one row per distinct line_id,
     and quarantine the rest with line_id, log_file and line, in one pass.
 
@@ -156,7 +156,7 @@ def run_access_log_ingest(lines: DataFrame, output_path: str) -> None:
     """
     unique = one_row_per_id(lines.select("line_id", "log_file", "line"), "line_id")
     parsed = ingest_access_log(unique).drop("hour")
-    write_with_quarantine(parsed, output_path, typed=PARSED_COLUMNS, raw=["line_id", "log_file", "line"])
+    write_with_quarantine(parsed, output_path, typed=PARSED_COLUMNS, raw=["line_id", "log_file", "line"], mode=mode)
 
 
 # Expected results restated as DuckDB SQL over the raw tables; the tests

@@ -17,7 +17,7 @@ from batchlens.operators.ordering import top_k_distinct
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_kv_text, write_quarantine, write_table
+from batchlens.sources.sinks import write_kv_text, write_quarantine, write_table, write_with_quarantine
 
 TABLE = "comment_lines"
 
@@ -100,6 +100,14 @@ def run_hourly_histogram_stats(spark: SparkSession, input_path: str, output_path
 
 
 
+def run_timed_value_ingest(lines: DataFrame, output_path: str, mode: str = "errorifexists") -> None:
+    """Write valid lines as (line_id, event_time, hour, value)
+    (``outcome=ok``) and invalid ones with line_id, line and reason
+    (``outcome=quarantine``), in one pass."""
+    parsed = ingest_timed_values(lines.select("line_id", "line"))
+    write_with_quarantine(parsed, output_path, typed=["line_id", "event_time", "hour", "value"],
+                          raw=["line_id", "line"], mode=mode)
+
 # Expected results restated as DuckDB SQL over the raw tables; the tests
 # compare each query above with its statement.
 _PARTS = (

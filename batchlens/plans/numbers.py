@@ -12,7 +12,7 @@ from batchlens.operators.ordering import sort_with_rank
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_kv_text, write_quarantine
+from batchlens.sources.sinks import write_kv_text, write_quarantine, write_with_quarantine
 
 TABLE = "number_lines"
 
@@ -63,6 +63,13 @@ def run_sort_numbers(spark: SparkSession, input_path: str, output_path: str,
     write_kv_text(ranked, output_path, ["rank", "value"], mode="errorifexists")
 
 
+def run_integer_ingest(lines: DataFrame, output_path: str, mode: str = "errorifexists") -> None:
+    """Write valid lines as (line_id, value) (``outcome=ok``) and invalid ones
+    with line_id, line and reason (``outcome=quarantine``), in one pass.
+    Blank lines are skipped."""
+    parsed = ingest_integers(lines.select("line_id", "line"))
+    write_with_quarantine(parsed, output_path, typed=["line_id", "value"], raw=["line_id", "line"], mode=mode)
+
 # Expected results restated as DuckDB SQL over the raw tables; the tests
 # compare each query above with its statement.
 _VALUES = (

@@ -12,7 +12,7 @@ from batchlens.operators.ordering import sort_with_rank, top_k_distinct
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_kv_text, write_quarantine
+from batchlens.sources.sinks import write_kv_text, write_quarantine, write_with_quarantine
 
 TABLE = "payment_lines"
 
@@ -66,6 +66,13 @@ def run_top_payments(spark: SparkSession, input_path: str, output_path: str,
     write_kv_text(top, output_path, ["rank", "payment"], order_by=["rank"], mode=mode, single_file=True)
 
 
+def run_payment_ingest(lines: DataFrame, output_path: str, mode: str = "errorifexists") -> None:
+    """Write usable payment lines as (line_id, payment) (``outcome=ok``) and
+    the rest with line_id, line and reason (``outcome=quarantine``), in one
+    pass."""
+    parsed = ingest_payments(lines.select("line_id", "line"))
+    write_with_quarantine(parsed, output_path, typed=["line_id", "payment"], raw=["line_id", "line"], mode=mode)
+
 # Expected results restated as DuckDB SQL over the raw tables; the tests
 # compare each query above with its statement.
 _PAYMENTS = (

@@ -11,7 +11,7 @@ from batchlens.operators.ingest import ingest_weather, keep_where, usable
 
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_kv_text, write_quarantine
+from batchlens.sources.sinks import write_kv_text, write_quarantine, write_with_quarantine
 
 TABLE = "weather_lines"
 READING_COLUMNS = ["record_id", "station", "year", "temperature", "quality", "valid"]
@@ -66,6 +66,13 @@ def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
     write_kv_text(result, output_path, ["year", "max_temperature"], order_by=["year"], mode="errorifexists")
 
 
+def run_weather_ingest(lines: DataFrame, output_path: str, mode: str = "errorifexists") -> None:
+    """Write parsable records as a typed table (``outcome=ok``) and the rest
+    with record_id, line and reason (``outcome=quarantine``), in one pass
+    over the landed lines."""
+    parsed = ingest_weather(lines.select("record_id", "line"))
+    write_with_quarantine(parsed, output_path, typed=READING_COLUMNS, raw=["record_id", "line"], mode=mode)
+
 # Expected results restated as DuckDB SQL over the raw tables; the tests
 # compare each query above with its statement.
 _READINGS = (

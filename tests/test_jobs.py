@@ -173,3 +173,30 @@ def test_bloom_screen_with_a_filter_too_large_to_embed(spark, scratch, monkeypat
     monkeypatch.setattr(B, "INLINE_PROBE_MAX_BITS", 1)
     screening.run_bloom_screen(spark, src, flt, out_b)
     assert output_lines(out_a) == output_lines(out_b)
+
+
+INGESTS = [
+    ("weather_lines", weather.run_weather_ingest, weather.weather_readings_parse, "record_id"),
+    ("grade_lines", grades.run_grade_ingest, grades.grade_lines_parse, "line_id"),
+    ("payment_lines", payments.run_payment_ingest, payments.payment_lines_parse, "line_id"),
+    ("number_lines", numbers.run_integer_ingest, numbers.integer_lines_parse, "line_id"),
+    ("comment_lines", comments.run_timed_value_ingest, comments.timed_values_parse, "line_id"),
+]
+
+
+@pytest.mark.parametrize("table,ingest,parse,key", INGESTS, ids=[i[0] for i in INGESTS])
+def test_table_ingest_writes_typed_rows_and_quarantine_in_one_output(spark, scratch, table, ingest, parse, key):
+    from batchlens.session import read_table
+    from conftest import data_root
+
+    tables = os.path.join(data_root(), "sf0.001")
+    out = os.path.join(scratch, "out")
+    ingest(read_table(spark, tables, table), out)
+    written = spark.read.parquet(out)
+    want = parse(spark, tables)
+    ok = written.where(F.col("outcome") == "ok").select(*want.columns)
+    assert sorted(map(tuple, ok.collect())) == sorted(map(tuple, want.collect()))
+    bad = written.where(F.col("outcome") == "quarantine")
+    assert bad.where(F.col(key).isNull() | F.col("line").isNull() | F.col("reason").isNull()).count() == 0
+    with pytest.raises(AnalysisException):
+        ingest(read_table(spark, tables, table), out)
