@@ -2,9 +2,10 @@
 
 A filter is a table of 64-bit words ``(word, bits)`` plus its spec ``(m, k,
 hash_family)``. Position i (0 <= i < k) of a key is
-``pmod(xxhash64(key, i), m)`` with i an INT; Spark's xxhash64 is
+``pmod(xxhash64(key, i), m)`` with i an INT by default; Spark's xxhash64 is
 deterministic, so training twice on the same keys gives the same filter on
-any cluster.
+any cluster. The ``md5-hex15`` family reads the first 15 hex digits of
+``md5('i:key')`` instead, slower but reproducible outside Spark.
 
 Training explodes every key into its k positions and ORs the bits of each
 64-bit word with a partial aggregate, so no key list ever passes through
@@ -24,7 +25,11 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.text import tokens
 
+# Hash families: Spark's xxhash64 of (key, i), the fast default, and the
+# first 15 hex digits of md5('i:key'), which other engines can reproduce.
 HASH_FAMILY = "xxhash64-int-seed"
+MD5_FAMILY = "md5-hex15"
+HASH_FAMILIES = (HASH_FAMILY, MD5_FAMILY)
 
 # Largest filter (in bits) that is embedded in the plan as a constant array;
 # 2**23 bits is 1 MiB of words shipped with each task.
@@ -44,7 +49,7 @@ class BloomSpec:
         return (self.m + 63) // 64
 
 
-def bloom_size(n: int, p: float) -> BloomSpec:
+def bloom_size(n: int, p: float, hash_family: str = HASH_FAMILY) -> BloomSpec:
     """Spec for n expected members at false-positive rate p:
     ``m = floor(-n ln p / (ln 2)^2)`` bits and ``k = round(m ln 2 / n)``
     hash positions (half rounds up), both at least 1."""
@@ -52,17 +57,24 @@ def bloom_size(n: int, p: float) -> BloomSpec:
         raise ValueError("n must be positive")
     if not 0 < p < 1:
         raise ValueError("p must lie strictly between 0 and 1")
+    if hash_family not in HASH_FAMILIES:
+        raise ValueError(f"unknown hash family {hash_family!r}")
     m = max(1, int(math.floor(-n * math.log(p) / (math.log(2) ** 2))))
     k = max(1, int(math.floor(m * math.log(2) / n + 0.5)))
-    return BloomSpec(m, k)
+    return BloomSpec(m, k, hash_family)
 
 
 def key_positions(key: Column, spec: BloomSpec) -> Column:
     """Array of the k bit positions of a key."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(spec.k - 1)),
-        lambda i: F.pmod(F.xxhash64(key, i), F.lit(spec.m).cast("long")),
-    )
+    m = F.lit(spec.m).cast("long")
+    if spec.hash_family == MD5_FAMILY:
+        def position(i: Column) -> Column:
+            digest = F.md5(F.concat(i.cast("string"), F.lit(":"), key))
+            return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"), m)
+    else:
+        def position(i: Column) -> Column:
+            return F.pmod(F.xxhash64(key, i), m)
+    return F.transform(F.sequence(F.lit(0), F.lit(spec.k - 1)), position)
 
 
 def build_bloom(df: DataFrame, key: str, spec: BloomSpec) -> DataFrame:
@@ -118,7 +130,7 @@ def load_bloom(spark: SparkSession, path: str) -> tuple[BloomSpec, DataFrame]:
     """Read a filter written by ``save_bloom``."""
     meta = json.loads(spark.read.text(f"{path}/spec").first()[0])
     spec = BloomSpec(int(meta["m"]), int(meta["k"]), meta["hash_family"])
-    if spec.hash_family != HASH_FAMILY:
+    if spec.hash_family not in HASH_FAMILIES:
         raise ValueError(f"unsupported hash family {spec.hash_family!r}")
     return spec, spark.read.parquet(f"{path}/words")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.bloom import (
+    HASH_FAMILY,
     BloomSpec,
     bits_set,
     bloom_match,
@@ -46,9 +47,10 @@ def filter_summary(spec: BloomSpec, keys: DataFrame, words: DataFrame, key: str
 
 
 def train_filter(spark: SparkSession, keys: DataFrame, path: str, key: str = "key",
-                 n: int = EXPECTED_KEYS, p: float = FALSE_POSITIVE_RATE) -> BloomSpec:
+                 n: int = EXPECTED_KEYS, p: float = FALSE_POSITIVE_RATE,
+                 hash_family: str = HASH_FAMILY) -> BloomSpec:
     """Train a filter over the key column and persist it at ``path``."""
-    spec = bloom_size(n, p)
+    spec = bloom_size(n, p, hash_family)
     save_bloom(spark, spec, build_bloom(keys, key, spec), path, {"n": n, "p": p})
     return spec
 
@@ -166,3 +168,29 @@ KEYWORD_LINES_EXACT_SQL = (
     f"SELECT line_id, line FROM text_lines WHERE line IS NOT NULL AND list_has_any({sql.tokens('line')}, "
     f"(SELECT list(key) FROM watch_keys WHERE key IS NOT NULL AND key <> ''))"
 )
+
+
+def md5_screen_sql(m: int, k: int) -> str:
+    """Lines of ``text_lines`` that the watch-list filter of the md5 family
+    (m bits, k positions) passes, restated as DuckDB SQL over the raw
+    tables."""
+    def position(value: str) -> str:
+        return f"(('0x' || substr(md5(CAST(i AS VARCHAR) || ':' || {value}), 1, 15))::BIGINT % {m})"
+    return (
+        f"WITH members AS (SELECT DISTINCT key FROM watch_keys WHERE key IS NOT NULL AND key <> ''), "
+        f"bits AS (SELECT DISTINCT {position('key')} AS pos FROM members, range({k}) t(i)), "
+        f"toks AS (SELECT DISTINCT line_id, tok FROM (SELECT line_id, unnest({sql.tokens('line')}) AS tok "
+        f"FROM text_lines WHERE line IS NOT NULL)), "
+        f"hits AS (SELECT line_id, tok FROM toks, range({k}) t(i) "
+        f"WHERE {position('tok')} IN (SELECT pos FROM bits) GROUP BY line_id, tok HAVING count(*) = {k}) "
+        f"SELECT line_id, line FROM text_lines WHERE line_id IN (SELECT line_id FROM hits)"
+    )
+
+
+def md5_bits_set_sql(m: int, k: int) -> str:
+    """Number of one bits of the md5-family watch-list filter, as DuckDB SQL."""
+    return (
+        f"SELECT CAST(count(DISTINCT ('0x' || substr(md5(CAST(i AS VARCHAR) || ':' || key), 1, 15))::BIGINT % {m})"
+        f" AS BIGINT) AS bits_set FROM (SELECT DISTINCT key FROM watch_keys WHERE key IS NOT NULL AND key <> ''),"
+        f" range({k}) t(i)"
+    )

@@ -99,3 +99,19 @@ def test_keyword_join_path_matches_inline_path(spark, monkeypatch):
     monkeypatch.setattr(K, "INLINE_KEYS_MAX", 0)
     joined = {r[0] for r in keyword_lines(lines, "line", keys, "key", "line_id").select("line_id").collect()}
     assert inline == joined
+
+
+def test_md5_family_matches_an_independent_duckdb_statement(spark, scratch):
+    from batchlens.operators.bloom import MD5_FAMILY, load_bloom
+    from compare import assert_same_rows, duckdb_rows, spark_rows
+
+    tables = os.path.join(data_root(), "sf0.01")
+    keys = read_table(spark, tables, "watch_keys")
+    path = os.path.join(scratch, "md5")
+    spec = screening.train_filter(spark, keys, path, hash_family=MD5_FAMILY)
+    loaded, words = load_bloom(spark, path)
+    assert loaded == spec and spec.hash_family == MD5_FAMILY
+    assert B.bits_set(words).first()[0] == duckdb_rows(tables, screening.md5_bits_set_sql(spec.m, spec.k))[1][0][0]
+    lines = read_table(spark, tables, "text_lines").select("line_id", "line")
+    screened = screening.screen_lines(spark, lines, path)
+    assert_same_rows(spark_rows(screened), duckdb_rows(tables, screening.md5_screen_sql(spec.m, spec.k)))
