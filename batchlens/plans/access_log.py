@@ -113,6 +113,18 @@ def top_response_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k_distinct(parsed, "bytes", 5)
 
 
+def request_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per request and event day, the daily form of ``request_counts``:
+    the same rows count, and the day is the date written in the line's
+    bracketed time stamp (rows without a readable date are left out)."""
+    lines = read_table(spark, tables_dir, TABLE).select("line")
+    dated = requests_of(lines).select(
+        "request", F.try_to_date(F.regexp_extract("line", LINE_DAY_PATTERN, 1), "dd/MMM/yyyy").alias("day")
+    )
+    kept = keep_where(dated, F.col("day").isNotNull())
+    return kept.groupBy("request", "day").agg(F.count(F.lit(1)).alias("count"))
+
+
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients whose hit count over valid distinct lines is among the five
     largest distinct counts; equal counts share a rank."""
@@ -223,3 +235,8 @@ LATE_LINES_BY_FILE_SQL = (
     f"CAST(try_strptime(regexp_extract(a.log_file, '{FILE_DAY_PATTERN}', 1), '%Y%m%d') AS DATE) AS file_day "
     f"FROM access_lines a JOIN ({_VALID}) v USING (line_id)) GROUP BY log_file"
 )
+REQUEST_COUNTS_BY_DAY_SQL = (
+    f"SELECT request, day, CAST(count(*) AS BIGINT) AS count FROM ("
+    f"SELECT request, CAST(try_strptime(regexp_extract(line, '{LINE_DAY_PATTERN}', 1), '%d/%b/%Y') AS DATE) AS day "
+    f"FROM ({_requests_sql()}) WHERE request IS NOT NULL) WHERE day IS NOT NULL GROUP BY request, day"
+)

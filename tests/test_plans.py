@@ -24,6 +24,7 @@ BATCH = [
     users.distinct_users, users.users_by_state, payments.payment_lines_parse, payments.top_payments,
     payments.payment_ranks, screening.keyword_lines_exact, screening.bloom_probe_lines,
     quality.quarantine_summary, access_log.top_clients, access_log.status_counts, access_log.late_lines_by_file,
+    access_log.request_counts_by_day,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
