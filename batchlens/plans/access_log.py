@@ -18,6 +18,7 @@ from batchlens.operators.ingest import (
     with_requests,
 )
 from batchlens.operators.ordering import top_k_counts, top_k_distinct
+from batchlens.operators.sessions import sessions
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
@@ -125,6 +126,14 @@ def request_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.groupBy("request", "day").agg(F.count(F.lit(1)).alias("count"))
 
 
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per client over valid distinct lines: a new visit starts after
+    more than 30 minutes without a hit. One row per visit: client, session
+    (1-based per client), start, end and hits."""
+    parsed = access_log_parse(spark, tables_dir)
+    return sessions(parsed, "client", "event_time", gap_seconds=30 * 60)
+
+
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients whose hit count over valid distinct lines is among the five
     largest distinct counts; equal counts share a rank."""
@@ -240,3 +249,11 @@ REQUEST_COUNTS_BY_DAY_SQL = (
     f"SELECT request, CAST(try_strptime(regexp_extract(line, '{LINE_DAY_PATTERN}', 1), '%d/%b/%Y') AS DATE) AS day "
     f"FROM ({_requests_sql()}) WHERE request IS NOT NULL) WHERE day IS NOT NULL GROUP BY request, day"
 )
+CLIENT_SESSIONS_SQL = (
+    f"SELECT client, CAST(session AS BIGINT) AS session, min(event_time) AS start, max(event_time) AS \"end\", "
+    f"CAST(count(*) AS BIGINT) AS hits FROM (SELECT client, event_time, sum(opens) OVER (PARTITION BY client "
+    f"ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM ("
+    f"SELECT client, event_time, CASE WHEN lag(event_time) OVER w IS NULL "
+    f"OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens "
+    f"FROM ({_VALID}) WINDOW w AS (PARTITION BY client ORDER BY event_time))) GROUP BY client, session"
+)
