@@ -1,12 +1,14 @@
 """Sessions: runs of events per key separated by gaps longer than a limit.
 
 A window over all events of a key would put a key that holds a third of the
-rows into one task. Instead, events are ordered inside (key, time bucket)
-windows, which the bucket width keeps small, and the buckets are stitched
-together with a window over one summary row per (key, bucket): a bucket's
-first event opens a session when the key's previous non-empty bucket ended
-more than the gap before it. The per-key window sees one row per bucket,
-bounded by the key's time span, however many events the key has.
+rows into one task. Instead, time is cut into buckets exactly one gap wide.
+Two events of one bucket are less than a gap apart, so a bucket never splits
+a session and can be reduced to its first time, last time and event count
+by a partial aggregate, which collapses a hot key map-side. Sessions are then
+stitched by a window over those summary rows: a bucket opens a session when
+the key's previous non-empty bucket ended more than the gap before it. The
+per-key window sees one row per active bucket, bounded by the key's time
+span divided by the gap, however many events the key has.
 """
 
 from __future__ import annotations
@@ -15,46 +17,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 1800,
-             bucket_seconds: int = 60) -> DataFrame:
+def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 1800) -> DataFrame:
     """One row per session: ``key``, ``session`` (1-based per key, in time
     order), ``start``, ``end`` and ``hits``.
 
     A new session starts at an event more than ``gap_seconds`` after the
-    key's previous event; equal times never split. ``bucket_seconds`` only
-    tunes how the work is split and does not change the result.
+    key's previous event; equal times never split. Rows with a null key or
+    time belong to no session. ``time`` is an instant (TIMESTAMP); a
+    zone-less time is read in the session time zone.
     """
+    if gap_seconds < 0:
+        raise ValueError("gap_seconds must not be negative")
     gap = gap_seconds * 1_000_000
-    width = bucket_seconds * 1_000_000
+    width = max(gap, 1)
     micros = F.unix_micros(F.col(time).cast("timestamp"))
     events = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, micros.alias("_t"))
-    events = events.withColumn("_b", F.floor(F.col("_t") / F.lit(width)).cast("long"))
 
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    prev = F.lag("_t").over(in_bucket)
-    opened = events.withColumn("_open", F.coalesce((F.col("_t") - prev > gap).cast("int"), F.lit(0)))
-    opened = opened.withColumn(
-        "_local", F.sum("_open").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-    buckets = opened.groupBy(key, "_b").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_open").alias("_inner")
+    buckets = events.groupBy(key, F.floor(F.col("_t") / F.lit(width)).cast("long").alias("_b")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_hits")
     )
     over_key = Window.partitionBy(key).orderBy("_b")
-    prev_last = F.lag("_last").over(over_key)
-    buckets = buckets.withColumn(
-        "_new", F.coalesce((F.col("_first") - prev_last > gap).cast("int"), F.lit(1))
-    )
-    buckets = buckets.withColumn("_opens", F.col("_new") + F.col("_inner"))
-    buckets = buckets.withColumn(
-        "_before", F.coalesce(F.sum("_opens").over(over_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(key, "_b", "_new", "_before")
-
-    numbered = opened.join(buckets, [key, "_b"]).select(
-        key, "_t", (F.col("_before") + F.col("_new") + F.col("_local")).cast("bigint").alias("session")
+    opens = F.coalesce((F.col("_first") - F.lag("_last").over(over_key) > gap).cast("int"), F.lit(1))
+    numbered = buckets.withColumn("_open", opens).withColumn(
+        "session",
+        F.sum("_open").over(over_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
     )
     return numbered.groupBy(key, "session").agg(
-        F.timestamp_micros(F.min("_t")).alias("start"),
-        F.timestamp_micros(F.max("_t")).alias("end"),
-        F.count(F.lit(1)).alias("hits"),
+        F.timestamp_micros(F.min("_first")).alias("start"),
+        F.timestamp_micros(F.max("_last")).alias("end"),
+        F.sum("_hits").cast("bigint").alias("hits"),
     )

@@ -1,5 +1,5 @@
-"""Sessions split by gaps, checked against a direct computation, whatever
-the bucket width that splits the work."""
+"""Sessions split by gaps, checked against a direct computation over every
+event, including null keys and times, equal times and gaps of zero."""
 
 import datetime as dt
 
@@ -25,13 +25,21 @@ def direct(events, gap):
     return sorted(out)
 
 
-EVENTS = st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(0, 400)), min_size=1, max_size=80)
+EVENTS = st.lists(st.tuples(st.sampled_from(["hot", "hot", "a", "b"]), st.integers(0, 400)), min_size=1, max_size=80)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(raw=EVENTS, gap=st.integers(1, 40), bucket=st.integers(1, 90))
-def test_sessions_match_direct_computation(spark, raw, gap, bucket):
+@given(raw=EVENTS, gap=st.integers(0, 40))
+def test_sessions_match_direct_computation(spark, raw, gap):
     events = [(k, BASE + dt.timedelta(seconds=s)) for k, s in raw]
-    df = spark.createDataFrame(events, "client string, t timestamp")
-    got = sorted(tuple(r) for r in sessions(df, "client", "t", gap_seconds=gap, bucket_seconds=bucket).collect())
+    odd = [(None, BASE), ("a", None)]
+    df = spark.createDataFrame(events + odd, "client string, t timestamp")
+    got = sorted(tuple(r) for r in sessions(df, "client", "t", gap_seconds=gap).collect())
     assert got == direct(events, dt.timedelta(seconds=gap))
+
+
+def test_gap_boundary_is_exclusive(spark):
+    times = [0, 30, 60, 91, 91, 200]
+    df = spark.createDataFrame([("c", BASE + dt.timedelta(seconds=s)) for s in times], "client string, t timestamp")
+    got = sorted((r["session"], r["hits"]) for r in sessions(df, "client", "t", gap_seconds=30).collect())
+    assert got == [(1, 3), (2, 2), (3, 1)]
