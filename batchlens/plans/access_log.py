@@ -134,6 +134,36 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions(parsed, "client", "event_time", gap_seconds=30 * 60)
 
 
+def error_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of day (as written), over valid distinct lines: ``hits``,
+    ``errors`` (status 400 or above) and ``error_share``, errors over hits.
+
+    Only (line_id, hour, status) reach the per-id deduplication, and the
+    per-hour counts are partial aggregates, so a busy hour costs one row per
+    task before the final step.
+    """
+    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
+    lines = one_row_per_id(parsed.select("line_id", "hour", "status"), "line_id")
+    counts = lines.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if(F.col("status") >= 400).alias("errors")
+    )
+    return counts.withColumn("error_share", F.col("errors") / F.col("hits"))
+
+
+def daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct clients per UTC day of event time, over valid lines.
+
+    An exact distinct count in two aggregates: (day, client) pairs first,
+    which collapses a hot client's lines map-side, then a count per day.
+    Copies of a line carry the same pair, so no per-id deduplication is
+    needed.
+    """
+    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("event_time")) / F.lit(86_400)).cast("int"))
+    pairs = parsed.select(day.alias("day"), "client").distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("clients"))
+
+
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients whose hit count over valid distinct lines is among the five
     largest distinct counts; equal counts share a rank."""
@@ -257,3 +287,12 @@ CLIENT_SESSIONS_SQL = (
     f"OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens "
     f"FROM ({_VALID}) WINDOW w AS (PARTITION BY client ORDER BY event_time))) GROUP BY client, session"
 )
+ERROR_RATE_BY_HOUR_SQL = (
+    f"SELECT hour, CAST(count(*) AS BIGINT) AS hits, CAST(count(*) FILTER (WHERE status >= 400) AS BIGINT) "
+    f"AS errors, (count(*) FILTER (WHERE status >= 400)) / count(*) AS error_share FROM ("
+    f"SELECT DISTINCT line_id, hour, status FROM ({_VALID})) GROUP BY hour"
+)
+DAILY_DISTINCT_CLIENTS_SQL = (
+    f"SELECT CAST(event_time AS DATE) AS day, CAST(count(DISTINCT client) AS BIGINT) AS clients "
+    f"FROM ({_VALID}) GROUP BY day"
+)
