@@ -33,7 +33,9 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 1800) -> Dat
     micros = F.unix_micros(F.col(time).cast("timestamp"))
     events = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, micros.alias("_t"))
 
-    buckets = events.groupBy(key, F.floor(F.col("_t") / F.lit(width)).cast("long").alias("_b")).agg(
+    # Exact floor division in longs, also for times before 1970.
+    bucket = F.expr(f"(_t - pmod(_t, {width}L)) div {width}L")
+    buckets = events.withColumn("_b", bucket).groupBy(key, "_b").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_hits")
     )
     over_key = Window.partitionBy(key).orderBy("_b")

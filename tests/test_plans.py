@@ -24,7 +24,8 @@ BATCH = [
     users.distinct_users, users.users_by_state, payments.payment_lines_parse, payments.top_payments,
     payments.payment_ranks, screening.keyword_lines_exact, screening.bloom_probe_lines,
     quality.quarantine_summary, access_log.top_clients, access_log.status_counts, access_log.late_lines_by_file,
-    access_log.request_counts_by_day,
+    access_log.request_counts_by_day, access_log.client_sessions, access_log.error_rate_by_hour,
+    access_log.daily_distinct_clients,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -60,3 +61,14 @@ def test_ranking_has_no_single_partition_step_over_rows(spark):
             # Only the bucket totals (at most a fixed number of rows) meet in one task.
             assert "HashAggregate(keys=[_b" in lines[i + 1]
     assert "rangepartitioning(_first" in text
+
+
+def test_sessions_scan_once_and_window_only_bucket_summaries(spark):
+    text = plan(access_log.client_sessions(spark, TABLES))
+    assert text.count("FileScan parquet") == 1
+    assert "Join" not in text
+    # The windows (lag, then running sum, over one client partitioning)
+    # only see per-(client, bucket) summaries from an aggregate below them.
+    below_windows = text.rsplit("Window [", 1)[1]
+    assert re.search(r"HashAggregate\(keys=\[client#\d+, _b#\d+L\]", below_windows)
+

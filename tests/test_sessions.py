@@ -43,3 +43,11 @@ def test_gap_boundary_is_exclusive(spark):
     df = spark.createDataFrame([("c", BASE + dt.timedelta(seconds=s)) for s in times], "client string, t timestamp")
     got = sorted((r["session"], r["hits"]) for r in sessions(df, "client", "t", gap_seconds=30).collect())
     assert got == [(1, 3), (2, 2), (3, 1)]
+
+
+def test_sessions_across_the_epoch(spark):
+    start = dt.datetime(1969, 12, 31, 23, 59, 0)
+    events = [("c", start + dt.timedelta(seconds=s)) for s in (0, 50, 70, 95, 300)]
+    df = spark.createDataFrame(events, "client string, t timestamp")
+    got = sorted(tuple(r) for r in sessions(df, "client", "t", gap_seconds=40).collect())
+    assert got == direct(events, dt.timedelta(seconds=40))
