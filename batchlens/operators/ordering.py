@@ -6,7 +6,8 @@ rows: equal values are interchangeable, so a value that occurs c times
 simply owns c consecutive ranks. The steps are
 
 1. aggregate the input to ``(value, count)`` with a partial aggregate, and
-   checkpoint that histogram because three branches read it;
+   write that histogram once as a table in the shared folder, because three
+   branches read it;
 2. cut the integer value range into equal-width buckets. A bucket of width
    w holds at most w distinct integers, so its share of the histogram is
    bounded whatever the data; bucket totals (at most ``max_buckets`` rows)
@@ -111,8 +112,12 @@ def top_k_counts(counts: DataFrame, key: str, count: str = "count", k: int = 5,
     """Rows whose ``count`` is among the k largest distinct counts.
 
     Each row gets the rank of its count; equal counts share a rank and all
-    appear. The top counts are at most k rows, so joining them back is a
-    broadcast with a proven size bound.
+    appear. The counts are read twice (to find the top counts and to pick
+    the rows that carry them), so they are written once as a table: one row per
+    key, where recomputing them would scan and aggregate the whole input a
+    second time. The top counts are at most k rows, so joining them back is
+    a broadcast with a proven size bound.
     """
+    counts = materialize(counts)
     top = top_k_distinct(counts, count, k, rank)
     return counts.join(F.broadcast(top), count).select(rank, key, count)

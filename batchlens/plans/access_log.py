@@ -88,6 +88,17 @@ def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access_log_parse_of(read_table(spark, tables_dir, TABLE))
 
 
+def valid_fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """(line_id, *fields), one row per valid distinct landed line.
+
+    Catalyst cannot prune columns through a ``distinct``, so a report that
+    needs two fields projects them before the per-id deduplication: only
+    those columns are shuffled, not the whole parsed line.
+    """
+    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
+    return one_row_per_id(parsed.select("line_id", *fields), "line_id")
+
+
 def response_bytes_median_stddev_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and population deviation of response bytes per hour of
     day (as written), over valid distinct lines with a byte count."""
@@ -130,8 +141,8 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per client over valid distinct lines: a new visit starts after
     more than 30 minutes without a hit. One row per visit: client, session
     (1-based per client), start, end and hits."""
-    parsed = access_log_parse(spark, tables_dir)
-    return sessions(parsed, "client", "event_time", gap_seconds=30 * 60)
+    visits = valid_fields(spark, tables_dir, "client", "event_time")
+    return sessions(visits, "client", "event_time", gap_seconds=30 * 60)
 
 
 def error_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,8 +153,7 @@ def error_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-hour counts are partial aggregates, so a busy hour costs one row per
     task before the final step.
     """
-    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
-    lines = one_row_per_id(parsed.select("line_id", "hour", "status"), "line_id")
+    lines = valid_fields(spark, tables_dir, "hour", "status")
     counts = lines.groupBy("hour").agg(
         F.count(F.lit(1)).alias("hits"), F.count_if(F.col("status") >= 400).alias("errors")
     )
@@ -167,13 +177,13 @@ def daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients whose hit count over valid distinct lines is among the five
     largest distinct counts; equal counts share a rank."""
-    parsed = access_log_parse(spark, tables_dir)
-    return top_k_counts(count_by(parsed, "client", "count"), "client", "count", 5)
+    hits = valid_fields(spark, tables_dir, "client")
+    return top_k_counts(count_by(hits, "client", "count"), "client", "count", 5)
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per HTTP status over valid distinct lines."""
-    return count_by(access_log_parse(spark, tables_dir), "status", "count")
+    return count_by(valid_fields(spark, tables_dir, "status"), "status", "count")
 
 
 def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

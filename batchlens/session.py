@@ -43,27 +43,26 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOT[key]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point it at the shared root."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/batchlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut lineage by writing ``df`` once as a Parquet table in a new folder
+    below the shared root, and reading it back.
 
-    Used where a small derived table (a histogram, a top-k) is read by several
-    branches of one plan, so that the expensive scan behind it runs once and a
-    lost executor does not force the whole lineage to be recomputed.
+    Used where a derived table (a histogram, per-key counts) is read by
+    several branches of one plan, so that the expensive scan behind it runs
+    once and a lost executor does not force the whole lineage to be
+    recomputed. A reliable ``checkpoint()`` would compute the plan twice,
+    once for its eager count and once to write the files, unless the rows
+    were cached first; a written table is one job.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_path(tables_dir: str, name: str) -> str:
