@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.text import tokens
+from batchlens.functions.text import TOKEN_PATTERN, tokens
 
 # Largest key list that is embedded in the plan as a hash set; longer lists
 # are matched with a join instead.
@@ -16,14 +16,32 @@ def _members(keys: DataFrame, key: str) -> DataFrame:
     return keys.where(F.col(key).isNotNull() & (F.col(key) != "")).select(key).distinct()
 
 
-def keyword_match(text: Column, keys: DataFrame, key: str) -> Column | None:
-    """Row predicate: some token of ``text`` equals a key. Only for key lists
-    of bounded size, which become a constant hash set; returns None for
-    longer lists. At most one key more than the bound is ever collected."""
+def _sql_text(value: str) -> str:
+    """A SQL literal of any text: its UTF-8 bytes in hex, cast back to a
+    string, so that no character needs escaping. Constant folding turns it
+    into a plain string literal."""
+    return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+
+
+def keyword_match(text: str, keys: DataFrame, key: str) -> Column | None:
+    """Row predicate on column ``text``: some token equals a key. Only for
+    key lists of bounded size, which become a constant hash set; returns
+    None for longer lists. At most one key more than the bound is ever
+    collected.
+
+    The predicate is built as one SQL expression: a column with one literal
+    per key would cost a call into the JVM per key while the plan is built.
+    Catalyst turns the long ``IN`` list into a hash-set lookup.
+    """
     listed = [r[0] for r in _members(keys, key).limit(INLINE_KEYS_MAX + 1).collect()]
     if len(listed) > INLINE_KEYS_MAX:
         return None
-    return F.coalesce(F.exists(tokens(text), lambda t: t.isin(listed)), F.lit(False))
+    if not listed:
+        return F.lit(False)
+    name = text.replace("`", "``")
+    members = ", ".join(_sql_text(k) for k in listed)
+    found = F.expr(f"exists(regexp_extract_all(`{name}`, {_sql_text(TOKEN_PATTERN)}, 0), t -> t IN ({members}))")
+    return F.coalesce(found, F.lit(False))
 
 
 def keyword_lines(df: DataFrame, text: str, keys: DataFrame, key: str, id_col: str) -> DataFrame:
@@ -35,7 +53,7 @@ def keyword_lines(df: DataFrame, text: str, keys: DataFrame, key: str, id_col: s
     joined. Longer key lists are matched by joining the distinct
     ``(id, token)`` pairs with the keys and keeping the ids that hit.
     """
-    match = keyword_match(F.col(text), keys, key)
+    match = keyword_match(text, keys, key)
     if match is not None:
         return df.where(match)
     members = _members(keys, key)

@@ -154,7 +154,7 @@ def bloom_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     path = run_folder(spark, "bloom-filter")
     train_filter(spark, keys, path)
     spec, words = load_bloom(spark, path)
-    exact, screened = keyword_match(F.col("line"), keys, "key"), bloom_match(F.col("line"), spec, words)
+    exact, screened = keyword_match("line", keys, "key"), bloom_match(F.col("line"), spec, words)
     if exact is None or screened is None:
         return false_positive_summary(lines, keyword_lines_exact(spark, tables_dir), screen_lines(spark, lines, path))
     counts = lines.where(F.col("line").isNotNull()).agg(

@@ -115,3 +115,18 @@ def test_md5_family_matches_an_independent_duckdb_statement(spark, scratch):
     lines = read_table(spark, tables, "text_lines").select("line_id", "line")
     screened = screening.screen_lines(spark, lines, path)
     assert_same_rows(spark_rows(screened), duckdb_rows(tables, screening.md5_screen_sql(spec.m, spec.k)))
+
+
+def test_keyword_lines_with_odd_keys_match_direct_computation(spark):
+    # Made-up keys and lines for this test: quotes, backslashes, a backtick,
+    # non-ASCII text, a key with a space (never a token), empty and null keys.
+    keys = ["it's", "back\\slash", "tick`", "naïve", "日本", "two words", "", None, "x"]
+    lines = [(1, "it's a naïve line"), (2, "back\\slash only"), (3, "two words here"), (4, None),
+             (5, ""), (6, "tick` and 日本"), (7, "xx y"), (8, "a\tx\fb"), (9, "It's not")]
+    key_df = spark.createDataFrame([(k,) for k in keys], "key string")
+    line_df = spark.createDataFrame(lines, "line_id long, line string")
+    got = {r[0] for r in keyword_lines(line_df, "line", key_df, "key", "line_id").select("line_id").collect()}
+    members = {k for k in keys if k}
+    want = {i for i, text in lines if text is not None
+            and any(t in members for t in text.replace("\t", " ").replace("\f", " ").split(" ") if t)}
+    assert got == want == {1, 2, 6, 8}
