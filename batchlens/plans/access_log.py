@@ -145,6 +145,21 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions(visits, "client", "event_time", gap_seconds=30 * 60)
 
 
+def visit_length_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and population deviation of visit length in seconds
+    (last hit minus first hit) per UTC day on which the visit starts, over
+    the visits of ``client_sessions``. A one-hit visit has length 0.
+
+    Visits are already one row each; the lengths then go through the
+    (day, length, count) histogram, so a busy day is spread by length
+    before its final step.
+    """
+    visits = client_sessions(spark, tables_dir)
+    length = (F.unix_micros("end") - F.unix_micros("start")) / F.lit(1_000_000)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("start") / F.lit(86_400)).cast("int"))
+    return median_stddev(visits.select(day.alias("day"), length.alias("seconds")), "day", "seconds")
+
+
 def error_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of day (as written), over valid distinct lines: ``hits``,
     ``errors`` (status 400 or above) and ``error_share``, errors over hits.
@@ -306,3 +321,8 @@ DAILY_DISTINCT_CLIENTS_SQL = (
     f"SELECT CAST(event_time AS DATE) AS day, CAST(count(DISTINCT client) AS BIGINT) AS clients "
     f"FROM ({_VALID}) GROUP BY day"
 )
+VISIT_LENGTH_BY_DAY_SQL = (
+    f"SELECT day, median(seconds) AS median, stddev_pop(seconds) AS stddev FROM ("
+    f"SELECT CAST(start AS DATE) AS day, (epoch_us(\"end\") - epoch_us(start)) / 1000000 AS seconds "
+    f"FROM ({CLIENT_SESSIONS_SQL})) GROUP BY day"
+)

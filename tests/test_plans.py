@@ -25,7 +25,7 @@ BATCH = [
     payments.payment_ranks, screening.keyword_lines_exact, screening.bloom_probe_lines,
     quality.quarantine_summary, access_log.top_clients, access_log.status_counts, access_log.late_lines_by_file,
     access_log.request_counts_by_day, access_log.client_sessions, access_log.error_rate_by_hour,
-    access_log.daily_distinct_clients,
+    access_log.daily_distinct_clients, access_log.visit_length_by_day,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
