@@ -3,7 +3,7 @@ typed parsing with quarantine, and per-hour statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.records import ACCESS_LINE_PATTERN, BRACKET_TIME_PATTERN
@@ -88,6 +88,11 @@ def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access_log_parse_of(read_table(spark, tables_dir, TABLE))
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86_400)).cast("int"))
+
+
 def valid_fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
     """(line_id, *fields), one row per valid distinct landed line.
 
@@ -156,7 +161,7 @@ def visit_length_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     visits = client_sessions(spark, tables_dir)
     length = (F.unix_micros("end") - F.unix_micros("start")) / F.lit(1_000_000)
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("start") / F.lit(86_400)).cast("int"))
+    day = utc_day(F.col("start"))
     return median_stddev(visits.select(day.alias("day"), length.alias("seconds")), "day", "seconds")
 
 
@@ -184,7 +189,7 @@ def daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     needed.
     """
     parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("event_time")) / F.lit(86_400)).cast("int"))
+    day = utc_day(F.col("event_time"))
     pairs = parsed.select(day.alias("day"), "client").distinct()
     return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("clients"))
 

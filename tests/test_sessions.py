@@ -51,3 +51,18 @@ def test_sessions_across_the_epoch(spark):
     df = spark.createDataFrame(events, "client string, t timestamp")
     got = sorted(tuple(r) for r in sessions(df, "client", "t", gap_seconds=40).collect())
     assert got == direct(events, dt.timedelta(seconds=40))
+
+
+def test_utc_day_ignores_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from batchlens.plans.access_log import utc_day
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT TIMESTAMP'2026-10-01 02:00:00 UTC' AS t, TIMESTAMP'2026-09-30 23:59:59 UTC' AS u")
+        row = df.select(utc_day(F.col("t")).alias("a"), utc_day(F.col("u")).alias("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row["a"], row["b"]) == (dt.date(2026, 10, 1), dt.date(2026, 9, 30))
