@@ -72,3 +72,11 @@ def test_sessions_scan_once_and_window_only_bucket_summaries(spark):
     below_windows = text.rsplit("Window [", 1)[1]
     assert re.search(r"HashAggregate\(keys=\[client#\d+, _b#\d+L\]", below_windows)
 
+
+
+@pytest.mark.parametrize("query", BATCH, ids=[q.__name__ for q in BATCH])
+def test_each_input_table_is_scanned_at_most_once(spark, query):
+    text = plan(query(spark, TABLES))
+    locations = re.findall(r"Location: InMemoryFileIndex\(\d+ paths\)\[([^\]]+)\]", text)
+    inputs = [loc for loc in locations if os.path.basename(TABLES) in loc]
+    assert len(inputs) == len(set(inputs)), inputs
