@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.statistics import measures
+from batchlens.llm.statistics import MEASURES, measures
 
 #: A rule's bit is its place here; new rules go to the end.
 RULES = {
@@ -40,15 +40,26 @@ def fails(policy: str, failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(rule_bits(*POLICIES[policy]))) != 0
 
 
+def _judged(docs: DataFrame, text_col: str) -> DataFrame:
+    """(row: the whole row of ``docs``, its measurements, failures)."""
+    measured = docs.select(F.struct(*docs.columns).alias("row"), measures(text_col).alias("measured"))
+    failures = sum((F.expr(rule).cast("long") * (1 << bit) for bit, rule in enumerate(RULES.values())),
+                   F.lit(0).cast("long"))
+    return measured.select("row", "measured.*").withColumn("failures", failures)
+
+
 def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, its measurements, and
     ``failures``, a long with one bit per failed rule. A null text has the
     measurements of an empty one and fails ``few_words``. A null id and
     repeated rows are judged like any others."""
-    measured = docs.select(F.col(id_col), measures(text_col).alias("measured")).select(id_col, "measured.*")
-    failures = sum((F.expr(rule).cast("long") * (1 << bit) for bit, rule in enumerate(RULES.values())),
-                   F.lit(0).cast("long"))
-    return measured.withColumn("failures", failures)
+    judged = _judged(docs.select(id_col, text_col), text_col)
+    return judged.select(F.col("row")[id_col].alias(id_col), *MEASURES, "failures")
+
+
+def drop_low_quality(docs: DataFrame, policy: str = LATEST, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that a policy keeps, with all their columns."""
+    return _judged(docs, text_col).where(~fails(policy)).select("row.*")
 
 
 def ablations(ledger: DataFrame, policy: str = LATEST) -> DataFrame:
