@@ -6,9 +6,9 @@ many, never too few. Only these are compared exactly.
 
 A window is counted by its anchor, the least hash among the runs of 8 words
 in it. Equal windows have equal anchors, and neighbouring windows mostly
-share theirs, which leaves about a seventh as many to count. Windows that
-share an anchor travel together as a chunk, and a chunk that stands whole in
-an earlier document is settled at once.
+share theirs, which leaves about a seventh as many to count. Neighbouring
+windows travel together as a chunk, cut at some anchors, and a chunk that
+stands whole in an earlier document is settled at once.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ DEPTH = 2
 #: Cells of a sketch row for each byte of text, and at most. All rows' bits, 64
 #: MB at most, are sent to every task. A corpus that needs more cells still
 #: gets the same result, but more windows pass the sketch.
-CELLS_PER_BYTE, MOST_CELLS = 0.1, 1 << 28
+CELLS_PER_BYTE, MOST_CELLS = 0.15, 1 << 28
+#: One in so many anchors starts a chunk.
+CHUNK_ANCHORS = 4
 #: Cells that one task adds up at a time.
 BLOCK_CELLS = 1 << 20
 
@@ -117,8 +119,8 @@ def maybe_repeated(anchors: np.ndarray, bits: np.ndarray, cells: int) -> np.ndar
     return found
 
 
-def chunks_of(text: bytes, width: int, bits: np.ndarray, cells: int) -> Iterator[tuple[int, int, int, list[int]]]:
-    """(start, length, anchor, windows) of each chunk of neighbouring windows
+def chunks_of(text: bytes, width: int, bits: np.ndarray, cells: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(start, length, windows) of each chunk of neighbouring windows
     that may be repeated. Chunks of windows that stand earlier in the same
     text have no list of windows, since they need no comparison."""
     hashes = word_hashes(text)
@@ -132,10 +134,11 @@ def chunks_of(text: bytes, width: int, bits: np.ndarray, cells: int) -> Iterator
     first = np.zeros(len(places), bool)
     first[np.unique(windows, return_index=True)[1]] = True
     anchors = anchors[places]
-    new = np.flatnonzero((np.diff(places) > 1) | (anchors[1:] != anchors[:-1]) | (first[1:] != first[:-1])) + 1
+    cut = (anchors[1:] != anchors[:-1]) & (anchors[1:] % np.uint64(CHUNK_ANCHORS) == 0)
+    new = np.flatnonzero((np.diff(places) > 1) | cut | (first[1:] != first[:-1])) + 1
     signed = windows.view(np.int64)
     for a, b in zip([0, *new], [*new, len(places)]):
-        yield int(places[a]), int(b - a), int(anchors[a].view(np.int64)), signed[a:b] if first[a] else signed[:0]
+        yield int(places[a]), int(b - a), signed[a:b] if first[a] else signed[:0]
 
 
 def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
@@ -152,24 +155,22 @@ def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
             rows = [(n, *chunk) for n, text in enumerate(batch.column(1).to_pylist())
                     for chunk in chunks_of(text, width, bits, cells)]
             if rows:
-                owner, start, length, anchor, windows = zip(*rows)
+                owner, start, length, windows = zip(*rows)
                 yield {"id": batch.column(0).take(pa.array(owner)), "start": pa.array(start, pa.int32()),
-                       "length": pa.array(length, pa.int32()), "anchor": pa.array(anchor, pa.int64()),
+                       "length": pa.array(length, pa.int32()),
                        "windows": pa.array(windows, pa.list_(pa.int64()))}
 
-    chunks = materialize(map_rows(texts, f"id {kind.simpleString()}, start int, length int, anchor long, "
+    chunks = materialize(map_rows(texts, f"id {kind.simpleString()}, start int, length int, "
                                   "windows array<bigint>", find), "chunks")
     within = chunks.where(F.size("windows") == 0).select("id", "start", "length")
     across = chunks.where(F.size("windows") > 0).withColumns(
         {"h1": F.xxhash64("windows"), "h2": F.xxhash64(F.lit(1), "windows")})
-    owners = across.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.min("anchor").alias("anchor"))
-    # an anchor of a single chunk has no windows in common with other chunks
-    shared = owners.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    owned = materialize(across.join(owners.drop("anchor"), ["h1", "h2"]).select(
-        "id", "start", "length", (F.col("id") > F.col("first")).alias("later"), "anchor",
+    owners = across.groupBy("h1", "h2").agg(F.min("id").alias("first"))
+    owned = materialize(across.drop("length").join(owners, ["h1", "h2"]).select(
+        "id", "start", F.size("windows").alias("length"),
         F.when(F.col("id") == F.col("first"), F.col("windows")).alias("windows")), "owned-chunks")
-    whole = owned.where("later").select("id", "start", "length")
-    single = owned.where("not later").join(shared, "anchor", "left_semi").select(
+    whole = owned.where("windows is null").select("id", "start", "length")
+    single = owned.where("windows is not null").select(
         "id", F.posexplode("windows").alias("place", "window"), "start").select(
         "id", (F.col("start") + F.col("place")).alias("start"), "window")
     earliest = single.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
