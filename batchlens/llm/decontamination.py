@@ -61,19 +61,20 @@ class BenchmarkIndex:
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, words in texts for w in words}))}
         self.items = [(i, np.array([self.vocabulary[w] for w in words])) for i, words in texts]
         self.edits = [int(len(words) * (1 - similarity) + 1e-9) for _, words in texts]
-        self.grams = np.unique(np.concatenate([np.zeros(0, np.int64), *(self._grams(w) for _, w in self.items)]))
+        self.grams = np.unique(np.concatenate([np.zeros(0, np.int64), *(
+            self._grams(w, np.arange(len(w) - GRAM + 1)) for _, w in self.items)]))
+        self.seen = np.zeros(1_048_583, bool)  # a prime, so that triples spread
+        self.seen[self.grams % len(self.seen)] = True
         # items of nearly equal length share a window: classes grow by an eighth
         self.classes: dict[int, list[int]] = defaultdict(list)
         for n, (_, words) in enumerate(self.items):
             self.classes[int(np.log(len(words)) / np.log(1.125))].append(n)
         self.tables = {c: self._tables(members) for c, members in self.classes.items()}
 
-    def _grams(self, words: np.ndarray) -> np.ndarray:
+    def _grams(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A number for the triple of words at each place."""
         base = len(self.vocabulary) + 1
-        found = words[GRAM - 1:]
-        for n in range(GRAM - 1):
-            found = found + words[n:len(words) - GRAM + 1 + n] * base ** (GRAM - 1 - n)
-        return found
+        return (words[places] * base + words[places + 1]) * base + words[places + 2]
 
     def _sampled(self, words: np.ndarray, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
         """For each sample, a key of what the embeddings of the windows that
@@ -107,25 +108,30 @@ class BenchmarkIndex:
             tables.append((keys[order], np.array(members)[order]))
         return tables
 
+    def _hits(self, words: np.ndarray) -> np.ndarray:
+        """Where the items' word triples stand in the text. A small table by
+        a hash of the triple rules most others out."""
+        known = words < len(self.vocabulary)
+        places = np.flatnonzero(known[:-2] & known[1:-1] & known[2:])
+        grams = self._grams(words, places)
+        places = places[self.seen[grams % len(self.seen)]]
+        return places[np.isin(self._grams(words, places), self.grams)]
+
     def _worth_a_look(self, hits: np.ndarray, members: list[int]) -> np.ndarray:
         """Where windows begin that hold enough of the items' word triples.
         An edit spoils three triples at most, so no item is lost."""
         needed = min(max(1, len(self.items[n][1]) - GRAM + 1 - GRAM * self.edits[n]) for n in members)
         width = max(len(self.items[n][1]) + self.edits[n] for n in members)
-        total = np.concatenate([[0], np.cumsum(hits)])
-        ends = np.minimum(np.arange(len(hits)) + width, len(hits))
-        return np.flatnonzero(total[ends] - total[:-1] >= needed)
+        last = hits[:max(0, len(hits) - needed + 1)]
+        first = np.maximum(hits[needed - 1:] - width + 1, 0)
+        first, last = first[first <= last], last[first <= last]
+        count = last - first + 1
+        return np.unique(np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count))
 
     def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(item, start) pairs that agree in a sample, in order."""
-        if len(words) < GRAM or not self.items:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        grams = self._grams(words)
-        known = np.flatnonzero(np.maximum.reduce(
-            [words[n:len(words) - GRAM + 1 + n] for n in range(GRAM)]) < len(self.vocabulary))
-        hits = np.zeros(len(words), np.int64)
-        hits[known[np.isin(grams[known], self.grams)]] = 1
         pairs = [np.zeros(0, np.int64)]
+        hits = self._hits(words) if len(words) >= GRAM else pairs[0]
         for c, members in self.classes.items():
             starts = self._worth_a_look(hits, members)
             if not len(starts):
@@ -136,7 +142,7 @@ class BenchmarkIndex:
                 count = np.searchsorted(known_keys, keys, "right") - first
                 turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 pairs.append(np.unique(owners[np.repeat(first, count) + turn] * len(words) + np.repeat(starts, count)))
-        return np.divmod(np.unique(np.concatenate(pairs)), len(words))
+        return np.divmod(np.unique(np.concatenate(pairs)), max(1, len(words)))
 
     def passages(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text's place in ``texts``, item id, distance, item's words, first
@@ -158,6 +164,8 @@ class BenchmarkIndex:
             words, spare = self.items[n][1], self.edits[n]
             low = max(int(ends[owner]) - len(split[owner]), int(starts[a]) - spare - len(words) // 2)
             high = min(int(ends[owner]), int(starts[b - 1]) + 2 * len(words))
+            if np.isin(words, flat[low:high]).sum() < len(words) - spare:
+                continue  # too many of its words are missing for any match
             distance, end = edit_distance(words, flat[low:high])
             if distance <= spare:
                 start = max(0, low + end - len(words) - int(ends[owner]) + len(split[owner]))
