@@ -8,7 +8,7 @@ is a row of frames, and a frame holds, all little-endian:
 - the document ids less the least one, and the places where documents end,
   each as an Elias-Fano sequence;
 - the token ids;
-- the tokens of the file up to here (u64) and a line feed.
+- the tokens of the file up to here (64 bit, big-endian) and a line feed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from batchlens.llm.words import map_rows, utf8
 
 MAGIC = b"BLTF"
 HEADER = struct.Struct("<4sIQQq")
-TRAILER = struct.Struct("<Qc")
+TRAILER = struct.Struct(">Qc")
 #: A frame is closed when it has this many tokens.
 FRAME_TOKENS = 1 << 24
 AT_ONCE = 1000
@@ -103,7 +103,7 @@ def frame(doc_ids: list[int], ids: list[bytes], width: int, before: int) -> byte
         HEADER.pack(MAGIC, width, len(ids), tokens, doc_ids[0]),
         EliasFano.of(np.array(doc_ids, np.int64).view(np.uint64) - np.array(doc_ids[:1], np.int64).view(np.uint64)
                      ).to_bytes(),
-        EliasFano.of(ends).to_bytes(), *ids, struct.pack("<Q", before + tokens)])
+        EliasFano.of(ends).to_bytes(), *ids, struct.pack(">Q", before + tokens)])
 
 
 def documents_in(file: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -12,14 +12,16 @@ import numpy as np
 KNOWN_WORDS = 1 << 20
 #: Words that go to the tokenizer as one text.
 TOGETHER = 100
+LINE_FEED = "\n "
 
 
 class Encoder:
     """Encodes texts and remembers the ids of words it has seen.
 
     Byte-pair tokenizers never merge across the start of white space, so a
-    text is cut before each single space and the parts' ids are put together.
-    Texts with a space after other white space are encoded whole.
+    text is cut at single line feeds and before single spaces, and the parts'
+    ids are put together. Most tokenizers also keep letters and full stops or
+    commas apart. Texts with white space in a row are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -29,6 +31,7 @@ class Encoder:
         # special tokens that stand in a text are ordinary text
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.stops = ".," if len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a.")) == 2 else ""
         self.known: dict[str, bytes | None] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -36,10 +39,16 @@ class Encoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
     def _learn(self, parts: set[str]) -> None:
-        """A key with a space at its end opens a text; others follow a space."""
+        """A key with a space at its end opens a line; others follow a space."""
+        stopped = [p for p in parts if p[-1:] in self.stops and p[-2:-1].isalpha()] if self.stops else []
+        if stopped:
+            bodies = {p[:-1] for p in stopped} | {f"{stop} " for stop in self.stops}
+            self._learn((bodies | parts).difference(stopped, self.known))
+            self.known.update((p, self.known[p[:-1]] + self.known[f"{p[-1]} "]) for p in stopped)
+            return
         opening = [p for p in parts if p.endswith(" ")]
         self.known.update(zip(opening, self._whole([p[:-1] for p in opening])))
-        self.known.update((p, None) for p in parts if not p or (p[-1].isspace() and p[-1] != " "))
+        self.known.update((p, None) for p in parts if p != LINE_FEED and (not p or p.rstrip(" ")[-1:].isspace()))
         words = [p for p in parts if p and not p[-1].isspace()]
         groups = [words[n:n + TOGETHER] for n in range(0, len(words), TOGETHER)]
         joined = [" " + " ".join(group) for group in groups]
@@ -53,15 +62,18 @@ class Encoder:
         decoded = [t.decode("utf-8", "replace") for t in texts]
         split = []
         for text in decoded:
-            first, *rest = text.split(" ")
-            split.append([first + " ", *rest])
+            parts = []
+            for line in text.split("\n"):
+                first, *rest = line.split(" ")
+                parts += (LINE_FEED, f"{first} ", *rest)
+            split.append(parts[1:])
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self._learn(set(chain.from_iterable(split)) - self.known.keys())
         found = []
         for text, parts in zip(decoded, split):
             ids = [self.known[p] for p in parts]
-            whole = None in ids or parts[0][:-1][-1:].isspace()
+            whole = None in ids or "\n\n" in text or text[:1] == "\n" or text[-1:] == "\n"
             found.append(self._whole([text])[0] if whole else b"".join(ids))
         return found
 

@@ -109,7 +109,9 @@ def test_elias_fano_round_trip(values):
     assert [read[i] for i in range(len(values))] == values
 
 
-def test_token_files_round_trip(spark, scratch):
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_token_files_round_trip(spark, scratch, coalesced):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
     texts = odd_texts()
     ids = encoded(TOKENIZERS[1], texts)
     write_token_files(table(spark, texts, repeat=2), f"{scratch}/files", tokenizer_file(TOKENIZERS[1]), 2)
@@ -122,6 +124,7 @@ def test_token_files_round_trip(spark, scratch):
         start += r.n_tokens
     write_token_files(table(spark, {}), f"{scratch}/none", tokenizer_file(TOKENIZERS[1]), 2)
     assert read_token_files(spark, f"{scratch}/none").collect() == []
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_the_pipeline_keeps_one_good_copy(spark, scratch):
