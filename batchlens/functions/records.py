@@ -137,7 +137,7 @@ def add_access_log_fields(df: DataFrame, line: str) -> DataFrame:
         keep(F.get(p, 0)).alias("client"),
         keep(F.col("_t")).alias("event_time"),
         keep(F.substring(F.get(p, 3), 14, 2).try_cast("int")).alias("hour"),
-        keep(F.substring(F.get(p, 5), 2, 1 << 20)).alias("method"),
+        keep(F.substr(F.get(p, 5), F.lit(2))).alias("method"),
         keep(F.when(with_protocol, F.get(p, 6)).otherwise(F.regexp_replace(F.get(p, 6), unquote, F.lit(""))))
         .alias("url"),
         keep(F.when(with_protocol, F.regexp_replace(F.get(p, 7), unquote, F.lit("")))).alias("protocol"),

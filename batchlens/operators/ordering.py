@@ -14,11 +14,11 @@ simply owns c consecutive ranks. The steps are
    are prefix-summed in one small window;
 3. inside each bucket a running sum over its histogram rows gives each
    value the rank where its run starts;
-4. each run is cut into chunks of at most ``chunk_rows`` ranks, the chunks
-   are range-partitioned by their first rank, and each chunk expands into
-   its rows. A value holding a tenth of the input spreads over many tasks,
-   and the output partitions come out in rank order without shuffling the
-   expanded rows.
+4. the ranks are dealt to partitions of equal size, at most ``chunk_rows``,
+   in their order. Runs are cut where a partition ends, sent there, and
+   expanded into their rows. A value holding a tenth of the input spreads
+   over many tasks, and the output partitions come out in rank order without
+   shuffling the expanded rows.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from batchlens.session import materialize
 
 
-def sort_with_rank(df: DataFrame, value: str, rank: str = "rank", chunk_rows: int = 1 << 20,
-                   max_buckets: int = 1024, rows_per_partition: int = 1 << 24) -> DataFrame:
+def sort_with_rank(df: DataFrame, value: str, rank: str = "rank", chunk_rows: int = 1 << 24,
+                   max_buckets: int = 1024) -> DataFrame:
     """Every non-null integer ``value`` with its rank 1..N in ascending order.
 
     Duplicates stay and take consecutive ranks. The output is partitioned in
@@ -69,21 +69,18 @@ def sort_with_rank(df: DataFrame, value: str, rank: str = "rank", chunk_rows: in
     ).join(F.broadcast(before_bucket), "_b")
     runs = runs.select(value, "_c", (F.col("_bb") + F.col("_vb")).alias("_start"))
 
-    # Cut each run into chunks of at most `chunk_rows` ranks.
-    n_chunks = F.floor((F.col("_c") - 1) / F.lit(chunk_rows)).cast("long")
-    chunks = runs.select(
-        value, "_c", "_start", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("_k")
-    ).select(
-        value,
-        (F.col("_start") + F.col("_k") * chunk_rows + 1).alias("_first"),
-        F.least(F.col("_start") + F.col("_c"), F.col("_start") + (F.col("_k") + 1) * chunk_rows)
-        .alias("_last"),
+    # Every partition gets the same number of ranks. A run is cut where one
+    # partition ends, so a frequent value spreads over many.
+    parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = min(chunk_rows, -(-total // parallel))
+    end = F.col("_start") + F.col("_c")
+    chunk = F.sequence(F.floor(F.col("_start") / size), F.floor((end - 1) / size))
+    chunks = runs.select(value, "_start", end.alias("_end"), F.explode(chunk).alias("_chunk")).select(
+        value, "_chunk",
+        (F.greatest("_start", F.col("_chunk") * size) + 1).alias("_first"),
+        F.least("_end", (F.col("_chunk") + 1) * size).alias("_last"),
     )
-    # Enough partitions for `rows_per_partition` output rows each, and at
-    # least the shuffle parallelism so that small inputs still expand in
-    # parallel.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // rows_per_partition))
-    ordered = chunks.repartitionByRange(parts, "_first").sortWithinPartitions("_first")
+    ordered = chunks.repartitionById(-(-total // size), F.col("_chunk").cast("int")).sortWithinPartitions("_first")
     return ordered.select(
         F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias(rank), value
     )

@@ -3,7 +3,7 @@ typed parsing with quarantine, and per-hour statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.records import ACCESS_LINE_PATTERN, BRACKET_TIME_PATTERN
@@ -71,16 +71,16 @@ def hourly_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(keep_where(with_hour, F.col("hour").isNotNull()), "hour", "requests")
 
 
-def parsed_lines_of(lines: DataFrame) -> DataFrame:
-    """Typed fields of the well-formed lines, possibly repeated per line_id
-    (the hour as written is kept for per-hour statistics)."""
-    parsed = ingest_access_log(lines.select("line_id", "line"))
-    return usable(parsed).drop("line", "problem")
+def parsed_lines_of(lines: DataFrame, *fields: str) -> DataFrame:
+    """(line_id, *fields) of the well-formed lines, possibly repeated per
+    line_id. Only the named fields of ``ingest_access_log`` are built."""
+    parsed = ingest_access_log(lines.select("line_id", "line")).select("line_id", *fields, "problem")
+    return usable(parsed).drop("problem")
 
 
 def access_log_parse_of(lines: DataFrame) -> DataFrame:
     """One typed row per well-formed distinct line_id."""
-    return one_row_per_id(parsed_lines_of(lines).select(*PARSED_COLUMNS), "line_id")
+    return one_row_per_id(parsed_lines_of(lines, *PARSED_COLUMNS[1:]), "line_id")
 
 
 def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,17 +100,14 @@ def valid_fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFram
     needs two fields projects them before the per-id deduplication: only
     those columns are shuffled, not the whole parsed line.
     """
-    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
-    return one_row_per_id(parsed.select("line_id", *fields), "line_id")
+    return one_row_per_id(parsed_lines_of(read_table(spark, tables_dir, TABLE), *fields), "line_id")
 
 
 def response_bytes_median_stddev_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and population deviation of response bytes per hour of
     day (as written), over valid distinct lines with a byte count."""
-    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
-    sized = one_row_per_id(
-        parsed.where(F.col("bytes").isNotNull()).select("line_id", "hour", "bytes"), "line_id"
-    )
+    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE), "hour", "bytes")
+    sized = one_row_per_id(parsed.where(F.col("bytes").isNotNull()), "line_id")
     return median_stddev(sized, "hour", "bytes")
 
 
@@ -120,13 +117,13 @@ def distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     Repeated copies of a line carry the same client, so no per-id
     deduplication (and its shuffle) is needed before the distinct.
     """
-    return distinct_keys(parsed_lines_of(read_table(spark, tables_dir, TABLE)), "client")
+    return distinct_keys(parsed_lines_of(read_table(spark, tables_dir, TABLE), "client"), "client")
 
 
 def top_response_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest distinct response sizes; copies of a line cannot
     change a set of distinct values, so they are not removed first."""
-    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
+    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE), "bytes")
     return top_k_distinct(parsed, "bytes", 5)
 
 
@@ -188,10 +185,26 @@ def daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     Copies of a line carry the same pair, so no per-id deduplication is
     needed.
     """
-    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE))
-    day = utc_day(F.col("event_time"))
-    pairs = parsed.select(day.alias("day"), "client").distinct()
-    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("clients"))
+    return client_days(spark, tables_dir).groupBy("day").agg(F.count(F.lit(1)).alias("clients"))
+
+
+def client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, client): the UTC days on which each client has a valid line."""
+    parsed = parsed_lines_of(read_table(spark, tables_dir, TABLE), "client", "event_time")
+    return parsed.select(utc_day(F.col("event_time")).alias("day"), "client").distinct()
+
+
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients come back. Per first day of clients and number of days
+    since: the clients active on that day, and their share of all clients
+    with that first day. The windows see a row per client and day, and per
+    first day and distance."""
+    first = F.min("day").over(Window.partitionBy("client"))
+    visits = client_days(spark, tables_dir).select(first.alias("first_day"), "day")
+    counts = visits.groupBy("first_day", F.date_diff("day", "first_day").alias("days_since")).agg(
+        F.count(F.lit(1)).alias("clients"))
+    all_clients = F.max(F.when(F.col("days_since") == 0, F.col("clients"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("share", F.col("clients") / all_clients)
 
 
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,6 +339,14 @@ DAILY_DISTINCT_CLIENTS_SQL = (
     f"SELECT CAST(event_time AS DATE) AS day, CAST(count(DISTINCT client) AS BIGINT) AS clients "
     f"FROM ({_VALID}) GROUP BY day"
 )
+CLIENT_RETENTION_SQL = (
+    f"WITH visits AS (SELECT DISTINCT client, CAST(event_time AS DATE) AS day FROM ({_VALID})), "
+    f"firsts AS (SELECT client, min(day) AS first_day FROM visits GROUP BY client), "
+    f"sizes AS (SELECT first_day, count(*) AS n FROM firsts GROUP BY first_day) "
+    f"SELECT first_day, CAST(day - first_day AS INTEGER) AS days_since, CAST(count(*) AS BIGINT) AS clients, "
+    f"count(*) / any_value(n) AS share FROM visits JOIN firsts USING (client) JOIN sizes USING (first_day) "
+    f"GROUP BY first_day, days_since"
+)
 VISIT_LENGTH_BY_DAY_SQL = (
     f"SELECT day, median(seconds) AS median, stddev_pop(seconds) AS stddev FROM ("
     f"SELECT CAST(start AS DATE) AS day, (epoch_us(\"end\") - epoch_us(start)) / 1000000 AS seconds "

@@ -17,7 +17,7 @@ from batchlens.operators.ordering import top_k_distinct
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_kv_text, write_quarantine, write_table, write_with_quarantine
+from batchlens.sources.sinks import refuse_existing, write_kv_text, write_quarantine, write_table, write_with_quarantine
 
 TABLE = "comment_lines"
 
@@ -81,9 +81,10 @@ def run_hourly_median_stddev(spark: SparkSession, input_path: str, output_path:
     """Quarantine invalid lines and write one ``hour<TAB>median X stdDev Y``
     line per hour, sorted by hour.
     Pass ``mode="overwrite"`` to replace an existing output folder."""
+    refuse_existing(spark, mode, output_path, quarantine_path)
     parsed = ingest_timed_values(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(parsed.where(F.col("problem").isNotNull()).select("source_file", "line", "problem"),
-                     quarantine_path)
+                     quarantine_path, mode)
     stats = median_stddev(usable(parsed), "hour", "value")
     write_kv_text(_median_line(stats), output_path, ["hour", "stats"], order_by=["hour"], mode=mode)
 

@@ -12,7 +12,7 @@ from batchlens.operators.ordering import sort_with_rank
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_kv_text, write_quarantine, write_with_quarantine
+from batchlens.sources.sinks import refuse_existing, write_kv_text, write_quarantine, write_with_quarantine
 
 TABLE = "number_lines"
 
@@ -44,8 +44,9 @@ def run_value_extremes(spark: SparkSession, input_path: str, output_path: str,
                        quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write ``stat<TAB>value`` text, max first, and quarantine invalid
     lines. Pass ``mode="overwrite"`` to replace an existing output folder."""
+    refuse_existing(spark, mode, output_path, quarantine_path)
     parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
-    write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path)
+    write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path, mode)
     result = extremes(usable(parsed), "value")
     # 'max' sorts before 'min', so the ascending order writes max first.
     write_kv_text(result, output_path, ["stat", "value"], order_by=["stat"],
@@ -56,6 +57,7 @@ def run_sort_numbers(spark: SparkSession, input_path: str, output_path: str,
                      quarantine_path: str) -> None:
     """Write ``rank<TAB>value`` text in rank order (an existing output is an
     error) and quarantine invalid lines."""
+    refuse_existing(spark, "errorifexists", output_path, quarantine_path)
     parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path)
     ranked = sort_with_rank(usable(parsed).select("value"), "value")

@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.functions.text import parse_int32
 from batchlens.operators.aggregates import extremes
-from batchlens.operators.ingest import ingest_payments, usable
+from batchlens.operators.ingest import ingest_delimited, ingest_payments, usable
 from batchlens.operators.ordering import sort_with_rank, top_k_distinct
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_kv_text, write_quarantine, write_with_quarantine
+from batchlens.sources.sinks import refuse_existing, write_kv_text, write_quarantine, write_with_quarantine
 
 TABLE = "payment_lines"
 
@@ -52,15 +53,27 @@ def payment_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sort_with_rank(_payments(spark, tables_dir), "payment")
 
 
+def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number, sum and largest of each account's payments. Lines that agree
+    in all four fields as written are one payment that landed again."""
+    names = {0: "seq", 1: "account", 2: "written", 3: "code"}
+    lines = usable(ingest_delimited(read_table(spark, tables_dir, TABLE).select("line"), "line", ",", 4, names, strip=True))
+    landed = lines.select(*names.values()).distinct().withColumn("payment", parse_int32(F.col("written")))
+    return landed.where(F.col("payment").isNotNull()).groupBy("account").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(F.col("payment").cast("long")).alias("total"),
+        F.max("payment").alias("largest"))
+
+
 def run_top_payments(spark: SparkSession, input_path: str, output_path: str,
                      quarantine_path: str, k: int = 5, mode: str = "errorifexists") -> None:
     """Quarantine lines with a bad payment field and write
     ``rank<TAB>payment`` text in rank order.
     Pass ``mode="overwrite"`` to replace an existing output folder."""
+    refuse_existing(spark, mode, output_path, quarantine_path)
     parsed = ingest_payments(read_lines(spark, input_path, file_col="source_file"))
     write_quarantine(
         parsed.where(F.col("problem") == "bad payment").select("source_file", "line", F.col("problem").alias("reason")),
-        quarantine_path,
+        quarantine_path, mode,
     )
     top = top_k_distinct(usable(parsed), "payment", k)
     write_kv_text(top, output_path, ["rank", "payment"], order_by=["rank"], mode=mode, single_file=True)
@@ -84,3 +97,9 @@ PAYMENT_LINES_PARSE_SQL = f"SELECT line_id, payment FROM ({_PAYMENTS})"
 TOP_PAYMENTS_SQL = sql.top_k(_PAYMENTS, "payment")
 PAYMENT_EXTREMES_SQL = sql.extremes(_PAYMENTS, "payment")
 PAYMENT_RANKS_SQL = f"SELECT CAST(row_number() OVER (ORDER BY payment) AS BIGINT) AS rank, payment FROM ({_PAYMENTS})"
+ACCOUNT_TOTALS_SQL = (
+    f"SELECT account, CAST(count(*) AS BIGINT) AS payments, CAST(sum(payment) AS BIGINT) AS total, "
+    f"max(payment) AS largest FROM (SELECT DISTINCT f, f[2] AS account, {sql.int32('f[3]')} AS payment "
+    f"FROM (SELECT {sql.fields(sql.strip('line'), ',')} AS f FROM payment_lines WHERE line IS NOT NULL) "
+    f"WHERE len(f) = 4) WHERE payment IS NOT NULL GROUP BY account"
+)

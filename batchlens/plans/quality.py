@@ -39,9 +39,10 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for table, parse in PARSERS.items():
         parsed = parse(read_table(spark, tables_dir, table))
-        problems = keep_where(parsed, F.col("problem").isNotNull())
+        counted = ["line_id", "problem"] if table == "access_lines" else ["problem"]
+        problems = keep_where(parsed.select(*counted), F.col("problem").isNotNull())
         if table == "access_lines":
-            problems = problems.select("line_id", "problem").distinct()
+            problems = problems.distinct()
         parts.append(problems.select(F.lit(table).alias("table"), F.col("problem").alias("reason")))
     union = parts[0]
     for p in parts[1:]:

@@ -3,15 +3,15 @@ and yearly median and deviation of valid readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.aggregates import max_by_key, median_stddev
-from batchlens.operators.ingest import ingest_weather, keep_where, usable
+from batchlens.operators.ingest import ingest_weather, keep_where, slice_fixed_width, usable, valid_reading
 
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import write_kv_text, write_quarantine, write_with_quarantine
+from batchlens.sources.sinks import refuse_existing, write_kv_text, write_quarantine, write_with_quarantine
 
 TABLE = "weather_lines"
 READING_COLUMNS = ["record_id", "station", "year", "temperature", "quality", "valid"]
@@ -49,11 +49,47 @@ def temperature_median_stddev_by_year(spark: SparkSession, tables_dir: str) -> D
     return median_stddev(valid_readings_of(read_table(spark, tables_dir, TABLE)), "year", "temperature")
 
 
+DATED_LAYOUT = {"station": (4, 10), "date": (15, 23), "temperature": (45, 50), "quality": (50, 51)}
+
+
+def _dated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(station, date as eight characters, temperature) of valid readings."""
+    lines = read_table(spark, tables_dir, TABLE).select("line")
+    readings = usable(slice_fixed_width(lines, "line", DATED_LAYOUT, integers=("temperature",)))
+    return readings.where(valid_reading(F.col("temperature"), F.col("quality"))).select("station", "date", "temperature")
+
+
+def daily_station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest valid temperature of each station and day. Readings
+    without a real calendar date are left out."""
+    written = F.when(F.col("date").rlike("^[0-9]{8}$") & (F.col("date") >= "00010101"), F.col("date"))
+    readings = _dated_readings(spark, tables_dir).select(
+        "station", F.try_to_date(written, "yyyyMMdd").alias("day"), "temperature")
+    return keep_where(readings, F.col("day").isNotNull()).groupBy("station", "day").agg(
+        F.min("temperature").alias("lowest"), F.max("temperature").alias("highest"))
+
+
+def monthly_temperature_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusually warm and cold months: each station's mean per month, its mean
+    of that calendar month over all years, and the difference. The window
+    sees one row per station, year and month."""
+    readings = _dated_readings(spark, tables_dir).where(F.col("date").rlike("^[0-9]{4}(0[1-9]|1[0-2])"))
+    months = readings.groupBy("station", F.substring("date", 1, 4).alias("year"),
+                              F.substring("date", 5, 2).cast("int").alias("month")).agg(
+        F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("n"))
+    alike = Window.partitionBy("station", "month")
+    return months.select(
+        "station", "year", "month", (F.col("total") / F.col("n")).alias("mean"),
+        (F.sum("total").over(alike) / F.sum("n").over(alike)).alias("normal"),
+    ).withColumn("departure", F.col("mean") - F.col("normal"))
+
+
 def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
                         quarantine_path: str) -> None:
     """Yearly maxima of the weather files below ``input_path`` as
     ``year<TAB>max`` text sorted by year (an existing output is an error),
     with unparsable lines and their reason written to ``quarantine_path``."""
+    refuse_existing(spark, "errorifexists", output_path, quarantine_path)
     lines = read_lines(spark, input_path, file_col="source_file")
     parsed = ingest_weather(lines)
     write_quarantine(
@@ -91,3 +127,21 @@ TEMPERATURE_MEDIAN_STDDEV_BY_YEAR_SQL = (
     f"SELECT year, median(temperature) AS median, stddev_pop(temperature) AS stddev "
     f"FROM ({_READINGS}) WHERE {_VALID} GROUP BY year"
 )
+_DATED = (
+    "SELECT substring(line, 5, 6) AS station, substring(line, 16, 8) AS date, "
+    "TRY_CAST(substring(line, 46, 5) AS INTEGER) AS temperature FROM weather_lines WHERE length(line) >= 51 "
+    "AND regexp_full_match(substring(line, 46, 5), '[+-]?[0-9]+') AND substring(line, 46, 5) <> '+9999' "
+    "AND substring(line, 51, 1) IN ('0', '1', '4', '5', '9')"
+)
+DAILY_STATION_EXTREMES_SQL = (
+    f"SELECT station, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS day, min(temperature) AS lowest, "
+    f"max(temperature) AS highest FROM ({_DATED}) WHERE regexp_full_match(date, '[0-9]{{8}}') "
+    f"AND date >= '00010101' AND try_strptime(date, '%Y%m%d') IS NOT NULL GROUP BY 1, 2"
+)
+MONTHLY_TEMPERATURE_DEPARTURES_SQL = (
+    f"WITH readings AS (SELECT station, date[1:4] AS year, CAST(date[5:6] AS INTEGER) AS month, temperature "
+    f"FROM ({_DATED}) WHERE regexp_matches(date, '^[0-9]{{4}}(0[1-9]|1[0-2])')), "
+    f"normals AS (SELECT station, month, avg(temperature) AS normal FROM readings GROUP BY 1, 2) "
+    f"SELECT station, year, month, avg(temperature) AS mean, any_value(normal) AS normal, "
+    f"avg(temperature) - any_value(normal) AS departure FROM readings JOIN normals USING (station, month) GROUP BY 1, 2, 3"
+)

@@ -11,7 +11,7 @@ from batchlens.operators.distinct import distinct_keys
 from batchlens.operators.ingest import explode_tokens
 from batchlens.operators.ordering import top_k_counts
 from batchlens.plans import sql
-from batchlens.session import read_table
+from batchlens.session import materialize, read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text, write_sharded
 
@@ -56,6 +56,21 @@ def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_lines_of(read_table(spark, tables_dir, TABLE))
 
 
+def corpus_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word the files that contain it: occurrences, number of files
+    with the word, and a weight, occurrences times ln(all files / files with
+    the word). The index is stored in order of words, so that a look-up reads
+    few row groups."""
+    lines = read_table(spark, tables_dir, TABLE).select("source_file", "line")
+    n_files = lines.select("source_file").distinct().count()
+    counts = materialize(explode_tokens(lines, "line", "word").groupBy("word", "source_file").agg(
+        F.count(F.lit(1)).alias("count")))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    index = counts.join(files, "word").select(
+        "word", "source_file", "count", "files", (F.col("count") * F.log(F.lit(n_files) / F.col("files"))).alias("weight"))
+    return materialize(index.repartitionByRange("word", "source_file").sortWithinPartitions("word"), "search-index")
+
+
 def word_count_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts with each distinct line counted once."""
     return word_counts_of(dedup_lines(spark, tables_dir))
@@ -93,3 +108,10 @@ WORD_COUNT_DISTINCT_LINES_SQL = (
     f"SELECT word, CAST(count(*) AS BIGINT) AS count FROM (SELECT unnest({sql.tokens('line')}) AS word "
     f"FROM ({DEDUP_LINES_SQL})) GROUP BY word"
 )
+CORPUS_SEARCH_INDEX_SQL = (
+    f"WITH words AS (SELECT source_file, unnest({sql.tokens('line')}) AS word FROM text_lines WHERE line IS NOT NULL), "
+    f"files AS (SELECT word, count(DISTINCT source_file) AS files FROM words GROUP BY word) "
+    f"SELECT word, source_file, CAST(count(*) AS BIGINT) AS count, CAST(any_value(files) AS BIGINT) AS files, "
+    f"count(*) * ln((SELECT count(DISTINCT source_file) FROM text_lines) / any_value(files)) AS weight "
+    f"FROM words JOIN files USING (word) GROUP BY word, source_file"
+)

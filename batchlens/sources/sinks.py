@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -81,6 +81,14 @@ def write_with_quarantine(parsed: DataFrame, path: str, typed: Sequence[str], ra
     with_status(parsed, typed, raw, problem).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
+def refuse_existing(spark: SparkSession, mode: str, *paths: str) -> None:
+    """Stop a job that may not replace an output before it writes any."""
+    for path in paths if mode == "errorifexists" else ():
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+            raise FileExistsError(f"{path} exists already; nothing was written")
+
+
 def write_quarantine(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rejected input rows (with their reason) as Parquet."""
     rows.write.mode(mode).parquet(path)

@@ -6,6 +6,9 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from batchlens.operators.ordering import sort_with_rank
 from batchlens.plans import access_log, comments, grades, numbers, payments, quality, screening, users, weather, words
 from conftest import data_root
 
@@ -60,7 +63,13 @@ def test_ranking_has_no_single_partition_step_over_rows(spark):
         if "Exchange SinglePartition" in line:
             # Only the bucket totals (at most a fixed number of rows) meet in one task.
             assert "HashAggregate(keys=[_b" in lines[i + 1]
-    assert "rangepartitioning(_first" in text
+
+
+def test_ranks_fill_partitions_evenly_beside_a_frequent_value(spark):
+    values = spark.range(40_000).selectExpr("if(id % 3 = 0, 7, id) AS value")
+    ranked = sort_with_rank(values, "value", chunk_rows=1_000)
+    sizes = ranked.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(sizes) == 40 and all(r["count"] == 1_000 for r in sizes)
 
 
 def test_sessions_scan_once_and_window_only_bucket_summaries(spark):
