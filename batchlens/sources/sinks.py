@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def refuse_existing(spark: SparkSession, mode: str, *paths: str) -> None:
     for path in paths if mode == "errorifexists" else ():
         target = spark._jvm.org.apache.hadoop.fs.Path(path)
         if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
-            raise FileExistsError(f"{path} exists already; nothing was written")
+            raise AnalysisException(f"{path} exists already; nothing was written")
 
 
 def write_quarantine(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
