@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.ingest import NULL_OR_EMPTY, UNKNOWN, explode_tokens, state_category
+from batchlens.session import materialize
+
+# Width of the value ranges that medians are looked up in: the most distinct
+# integers that one task sorts for a group.
+RANGE_WIDTH = 1 << 20
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -109,20 +114,37 @@ def histogram_median_stddev(hist: DataFrame, keys: str | Sequence[str], value: s
 
 def _histogram_stats(hist: DataFrame, ks: list[str], value: str, count: str, ddof: int) -> DataFrame:
     """Median and standard deviation (divisor n - ddof) per group of a
-    histogram, in two passes over its rows: the mean first, then the squared
-    deviations, which is exact to double precision. ``percentile`` with the
-    counts as frequencies keeps one entry per distinct value."""
-    w = Window.partitionBy(*ks)
-    v = F.col(value).cast("double")
-    c = F.col(count)
-    with_mean = hist.select(
-        *ks, value, count,
-        (F.sum(c * v).over(w) / F.sum(c).over(w)).alias("_mean"),
-    )
-    dev = v - F.col("_mean")
-    return with_mean.groupBy(*ks).agg(
-        F.percentile(F.col(value), F.lit(0.5), c).cast("double").alias("median"),
-        F.sqrt(F.try_divide(F.sum(c * dev * dev), F.sum(c) - ddof)).alias("stddev"),
+    histogram.
+
+    Each group is cut into value ranges. The ranges' totals tell the mean and
+    how many members stand before each range; running counts inside a range
+    then find the middle members, and the squared deviations add up from
+    partial sums. So no task sees more of a group than one range, or one row
+    for each of its ranges.
+    """
+    v, c = F.col("_value").cast("double"), F.col("_count")
+    stored = materialize(hist.where(F.col(value).isNotNull()).select(
+        *ks, F.col(value).alias("_value"), F.col(count).alias("_count"),
+        F.floor(F.col(value) / RANGE_WIDTH).alias("_range")), "histogram")
+    group = Window.partitionBy(*ks)
+    ranges = stored.groupBy(*ks, "_range").agg(F.sum(c).alias("_n"), F.sum(c * v).alias("_sum")).select(
+        *(F.col(k).alias(f"_of_{k}") for k in ks), F.col("_range").alias("_of_range"),
+        (F.sum("_n").over(group.orderBy("_range")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(group).alias("_total"),
+        (F.sum("_sum").over(group) / F.sum("_n").over(group)).alias("_mean"))
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in ks]
+    upto = F.sum(c).over(Window.partitionBy(*ks, "_range").orderBy("_value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    placed = stored.join(ranges, [*same, F.col("_range") == F.col("_of_range")]).withColumn(
+        "_upto", F.col("_before") + upto)
+
+    def member(place: Column) -> Column:
+        """The value of the member at a place, counted from 1."""
+        return F.max(F.when((place <= F.col("_upto")) & (place > F.col("_upto") - c), v))
+
+    return placed.groupBy(*ks).agg(
+        ((member(F.expr("(_total + 1) div 2")) + member(F.expr("_total div 2 + 1"))) / 2).alias("median"),
+        F.sqrt(F.try_divide(F.sum(c * (v - F.col("_mean")) * (v - F.col("_mean"))), F.sum(c) - ddof)).alias("stddev"),
     )
 
 

@@ -9,9 +9,8 @@ any cluster. The ``md5-hex15`` family reads the first 15 hex digits of
 
 Training explodes every key into its k positions and ORs the bits of each
 64-bit word with a partial aggregate, so no key list ever passes through
-the Spark driver. Probing attaches the filter to the scan as one constant array
-when it is small (its size, m / 8 bytes, follows from the spec alone, not
-from the data); larger filters are probed with a join on the word index.
+the Spark driver. Probing packs the words into one row of m / 8 bytes, a size
+that follows from the spec alone, and broadcasts it to the scan of the text.
 """
 
 from __future__ import annotations
@@ -31,11 +30,6 @@ HASH_FAMILY = "xxhash64-int-seed"
 MD5_FAMILY = "md5-hex15"
 HASH_FAMILIES = (HASH_FAMILY, MD5_FAMILY)
 
-# Largest filter (in bits) that is embedded in the plan as a constant array;
-# 2**23 bits is 1 MiB of words shipped with each task.
-INLINE_PROBE_MAX_BITS = 1 << 23
-
-
 @dataclass(frozen=True)
 class BloomSpec:
     """Size and hash identity of a Bloom filter."""
@@ -135,62 +129,31 @@ def load_bloom(spark: SparkSession, path: str) -> tuple[BloomSpec, DataFrame]:
     return spec, spark.read.parquet(f"{path}/words")
 
 
-def dense_filter(spec: BloomSpec, words: DataFrame) -> Column:
-    """The filter as one constant ``array<bigint>`` of ``spec.words`` words.
-
-    Collecting is safe: the filter has exactly ``spec.words`` rows at most,
-    a bound fixed by the spec and checked by the caller.
-    """
-    dense = [0] * spec.words
-    for row in words.collect():
-        dense[int(row["word"])] = int(row["bits"])
-    return F.from_json(F.lit(json.dumps(dense)), "array<bigint>")
+def packed_filter(spec: BloomSpec, words: DataFrame) -> DataFrame:
+    """One row ``bloom``: the filter's ``spec.words`` words as an array, those
+    without a bit included."""
+    empty = words.sparkSession.range(spec.words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    whole = empty.unionByName(words.select("word", "bits")).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return whole.agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("w")).select(
+        F.col("w.bits").alias("bloom"))
 
 
-def may_contain(token: Column, spec: BloomSpec, dense: Column) -> Column:
-    """True when all k bits of ``token`` are set in the dense filter."""
+def may_contain(token: Column, spec: BloomSpec, packed: Column) -> Column:
+    """True when all k bits of ``token`` are set in the packed filter."""
     return F.forall(
         key_positions(token, spec),
-        lambda pos: F.bit_get(F.get(dense, F.shiftright(pos, 6).cast("int")), (pos % 64).cast("int")) == 1,
+        lambda pos: F.bit_get(F.get(packed, F.shiftright(pos, 6).cast("int")), (pos % 64).cast("int")) == 1,
     )
 
 
-def bloom_match(text: Column, spec: BloomSpec, words: DataFrame) -> Column | None:
-    """Row predicate: some token of ``text`` may be a member. Only for
-    filters small enough to embed (``INLINE_PROBE_MAX_BITS``); returns None
-    for larger ones."""
-    if spec.m > INLINE_PROBE_MAX_BITS:
-        return None
-    dense = dense_filter(spec, words)
-    return F.coalesce(F.exists(tokens(text), lambda t: may_contain(t, spec, dense)), F.lit(False))
-
-
-def bloom_probe(df: DataFrame, text: str, spec: BloomSpec, words: DataFrame,
-                id_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` where at least one token of ``text`` may be a member.
+def bloom_probe(df: DataFrame, text: str, spec: BloomSpec, words: DataFrame) -> DataFrame:
+    """Rows of ``df``, a table or a stream, where at least one token of
+    ``text`` may be a member.
 
     Each passing row appears once; null lines never pass. Members always
     pass (no false negatives); other rows pass with about the filter's
-    false-positive rate per distinct token.
-
-    Small filters (up to ``INLINE_PROBE_MAX_BITS``) are embedded in the plan
-    so that the probe is a plain filter in the scan stage, with no shuffle.
-    Larger ones need ``id_col``, a unique row id, and are probed by joining
-    each distinct token's positions to the word table.
+    false-positive rate per distinct token. The text is not shuffled: every
+    executor gets the whole filter, so it must fit in memory there.
     """
-    match = bloom_match(F.col(text), spec, words)
-    if match is not None:
-        return df.where(match)
-    if id_col is None:
-        raise ValueError("a filter this large is probed by join and needs a unique id column")
-    toks = df.select(id_col, F.explode(F.array_distinct(tokens(F.col(text)))).alias("_t"))
-    pos = toks.select(id_col, "_t", F.explode(key_positions(F.col("_t"), spec)).alias("_p"))
-    hits = (
-        pos.join(words, F.shiftright(pos["_p"], 6) == words["word"])
-        .where(F.bit_get(F.col("bits"), (F.col("_p") % 64).cast("int")) == 1)
-        .groupBy(id_col, "_t")
-        .agg(F.count_distinct("_p").alias("_n"))
-    )
-    distinct_positions = F.size(F.array_distinct(key_positions(F.col("_t"), spec)))
-    passing = hits.where(F.col("_n") == distinct_positions).select(id_col).distinct()
-    return df.join(passing, id_col, "left_semi")
+    passes = F.exists(tokens(F.col(text)), lambda token: may_contain(token, spec, F.col("bloom")))
+    return df.join(F.broadcast(packed_filter(spec, words)), passes, "left_semi")

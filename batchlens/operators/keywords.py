@@ -2,61 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.text import TOKEN_PATTERN, tokens
-
-# Largest key list that is embedded in the plan as a hash set; longer lists
-# are matched with a join instead.
-INLINE_KEYS_MAX = 100_000
-
-
-def _members(keys: DataFrame, key: str) -> DataFrame:
-    return keys.where(F.col(key).isNotNull() & (F.col(key) != "")).select(key).distinct()
-
-
-def _sql_text(value: str) -> str:
-    """A SQL literal of any text: its UTF-8 bytes in hex, cast back to a
-    string, so that no character needs escaping. Constant folding turns it
-    into a plain string literal."""
-    return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
-
-
-def keyword_match(text: str, keys: DataFrame, key: str) -> Column | None:
-    """Row predicate on column ``text``: some token equals a key. Only for
-    key lists of bounded size, which become a constant hash set; returns
-    None for longer lists. At most one key more than the bound is ever
-    collected.
-
-    The predicate is built as one SQL expression: a column with one literal
-    per key would cost a call into the JVM per key while the plan is built.
-    Catalyst turns the long ``IN`` list into a hash-set lookup.
-    """
-    listed = [r[0] for r in _members(keys, key).limit(INLINE_KEYS_MAX + 1).collect()]
-    if len(listed) > INLINE_KEYS_MAX:
-        return None
-    if not listed:
-        return F.lit(False)
-    name = text.replace("`", "``")
-    members = ", ".join(_sql_text(k) for k in listed)
-    found = F.expr(f"exists(regexp_extract_all(`{name}`, {_sql_text(TOKEN_PATTERN)}, 0), t -> t IN ({members}))")
-    return F.coalesce(found, F.lit(False))
+from batchlens.functions.text import tokens
 
 
 def keyword_lines(df: DataFrame, text: str, keys: DataFrame, key: str, id_col: str) -> DataFrame:
     """Rows of ``df`` with at least one token of ``text`` exactly equal to a
     non-null, non-empty key; each row appears once.
 
-    A key list of bounded size (at most ``INLINE_KEYS_MAX`` keys) becomes a constant
-    hash set inside the scan's filter, so the text is neither shuffled nor
-    joined. Longer key lists are matched by joining the distinct
-    ``(id, token)`` pairs with the keys and keeping the ids that hit.
+    The distinct tokens of each row are matched with the keys, and the rows
+    that hit are picked by id and a hash of the text, so rows that share an
+    id but not the text are told apart. Spark broadcasts the keys if they
+    are few.
     """
-    match = keyword_match(text, keys, key)
-    if match is not None:
-        return df.where(match)
-    members = _members(keys, key)
-    toks = df.select(id_col, F.explode(F.array_distinct(tokens(F.col(text)))).alias("_t"))
-    hits = toks.join(members, toks["_t"] == members[key], "left_semi").select(id_col).distinct()
-    return df.join(hits, id_col, "left_semi")
+    members = keys.where(F.col(key) != "").select(F.col(key).alias("_token")).distinct()
+    row = [F.col(id_col).alias("_id"), F.xxhash64(text).alias("_hash")]
+    found = df.select(*row, F.explode(F.array_distinct(tokens(F.col(text)))).alias("_token"))
+    hits = found.join(members, "_token", "left_semi").select("_id", "_hash").distinct()
+    return df.join(hits, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left_semi")

@@ -4,14 +4,13 @@ measure the filter's false-positive rate."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.bloom import (
     HASH_FAMILY,
     BloomSpec,
     bits_set,
-    bloom_match,
     bloom_probe,
     bloom_size,
     build_bloom,
@@ -20,7 +19,7 @@ from batchlens.operators.bloom import (
     save_bloom,
     union_bloom,
 )
-from batchlens.operators.keywords import keyword_lines, keyword_match
+from batchlens.operators.keywords import keyword_lines
 from batchlens.plans import sql
 from batchlens.session import read_table, run_folder
 from batchlens.sources.lines import read_key_list, read_lines
@@ -57,10 +56,9 @@ def train_filter(spark: SparkSession, keys: DataFrame, path: str, key: str = "ke
 
 def screen_lines(spark: SparkSession, lines: DataFrame, filter_path: str) -> DataFrame:
     """(line_id, line) of non-null lines where any token may be a key of
-    the persisted filter; the filter is loaded once and shipped with the
-    plan to every task."""
+    the persisted filter; the filter is loaded once and broadcast."""
     spec, words = load_bloom(spark, filter_path)
-    probed = bloom_probe(lines.where(F.col("line").isNotNull()), "line", spec, words, id_col="line_id")
+    probed = bloom_probe(lines.where(F.col("line").isNotNull()), "line", spec, words)
     return probed.select("line_id", "line")
 
 
@@ -87,15 +85,7 @@ def run_bloom_screen(spark: SparkSession, input_path: str, filter_path: str, out
     output folder."""
     spec, words = load_bloom(spark, filter_path)
     lines = read_lines(spark, input_path).where(F.col("line").isNotNull())
-    match = bloom_match(F.col("line"), spec, words)
-    if match is None:
-        # Whether a line passes depends on its text alone, so the large-filter
-        # probe runs on the distinct texts, which also serve as row ids.
-        texts = bloom_probe(lines.select("line").distinct(), "line", spec, words, id_col="line")
-        passing = lines.join(texts, "line", "left_semi")
-    else:
-        passing = lines.where(match)
-    write_kv_text(passing, output_path, ["line"], order_by=["line"], mode=mode)
+    write_kv_text(bloom_probe(lines, "line", spec, words), output_path, ["line"], order_by=["line"], mode=mode)
 
 
 def bloom_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,35 +122,18 @@ def false_positive_summary(lines: DataFrame, exact: DataFrame, passed: DataFrame
         F.sum("m").cast("bigint").alias("matched"),
         F.sum("b").cast("bigint").alias("passed"),
     )
-    return totals.select(*_summary_columns(F.col("probed"), F.col("matched"), F.col("passed")))
-
-
-def _summary_columns(probed: Column, matched: Column, passed: Column) -> list[Column]:
-    fp = passed - matched
-    return [probed.alias("probed"), matched.alias("matched"), passed.alias("passed"),
-            fp.alias("false_positives"),
-            F.try_divide(fp.cast("double"), (probed - matched).cast("double")).alias("rate")]
+    wrong = F.col("passed") - F.col("matched")
+    return totals.select("probed", "matched", "passed", wrong.alias("false_positives"),
+                         F.try_divide(wrong.cast("double"), (F.col("probed") - F.col("matched")).cast("double"))
+                         .alias("rate"))
 
 
 def bloom_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many lines the filter passes wrongly, against the exact match.
-
-    When both screens fit in the plan (a bounded key list and a filter of
-    bounded size), one scan of the corpus evaluates both on every line;
-    otherwise the exact and screened line sets are computed and counted.
-    """
+    """How many lines the filter passes wrongly, against the exact match."""
     lines = read_table(spark, tables_dir, TEXT_TABLE).select("line_id", "line")
-    keys = read_table(spark, tables_dir, KEY_TABLE)
     path = run_folder(spark, "bloom-filter")
-    train_filter(spark, keys, path)
-    spec, words = load_bloom(spark, path)
-    exact, screened = keyword_match("line", keys, "key"), bloom_match(F.col("line"), spec, words)
-    if exact is None or screened is None:
-        return false_positive_summary(lines, keyword_lines_exact(spark, tables_dir), screen_lines(spark, lines, path))
-    counts = lines.where(F.col("line").isNotNull()).agg(
-        F.count(F.lit(1)).alias("p"), F.count_if(exact).alias("m"), F.count_if(screened).alias("b")
-    )
-    return counts.select(*_summary_columns(F.col("p"), F.col("m"), F.col("b")))
+    train_filter(spark, read_table(spark, tables_dir, KEY_TABLE), path)
+    return false_positive_summary(lines, keyword_lines_exact(spark, tables_dir), screen_lines(spark, lines, path))
 
 
 # Expected result of the exact keyword match, restated as DuckDB SQL.

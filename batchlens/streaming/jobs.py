@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.functions.text import first_field, tokens
+from batchlens.functions.text import first_field
 from batchlens.operators.aggregates import (
     count_by,
     count_by_category,
@@ -36,7 +36,7 @@ from batchlens.operators.aggregates import (
     value_histogram,
     word_count,
 )
-from batchlens.operators.bloom import BloomSpec, dense_filter, may_contain
+from batchlens.operators.bloom import BloomSpec, bloom_probe
 from batchlens.operators.ingest import (
     ingest_access_log,
     ingest_payments,
@@ -285,12 +285,8 @@ def access_log_ingest_stream(lines: DataFrame, folder: str, available_now: bool
 def bloom_probe_stream(lines: DataFrame, folder: str, spec: BloomSpec, words: DataFrame,
                        available_now: bool = True) -> StreamJob:
     """Arriving lines where any token may be a key of the filter, appended
-    once each. The filter is read once, when the query starts, and travels
-    with the plan to every task."""
+    once each. Each micro-batch broadcasts the filter to its tasks."""
     spark = lines.sparkSession
-    dense = dense_filter(spec, words)
-    passing = lines.where(
-        F.col("line").isNotNull() & F.exists(tokens(F.col("line")), lambda t: may_contain(t, spec, dense))
-    ).select("line_id", "line")
+    passing = bloom_probe(lines, "line", spec, words).select("line_id", "line")
     q = start_append_query(passing, f"{folder}/table", f"{folder}/checkpoint", available_now=available_now)
     return StreamJob([q], lambda: spark.read.parquet(f"{folder}/table"))

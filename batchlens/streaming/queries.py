@@ -13,9 +13,13 @@ from batchlens.sources.lines import read_table_stream
 from batchlens.streaming import jobs
 from batchlens.streaming.publish import run_to_end
 
+# Landed files that one micro-batch takes in, so that the first run over a
+# large folder isn't a single huge batch.
+FILES_PER_BATCH = 1000
+
 
 def _run(spark: SparkSession, tables_dir: str, table: str, name: str, job) -> DataFrame:
-    started = job(read_table_stream(spark, tables_dir, table), run_folder(spark, name))
+    started = job(read_table_stream(spark, tables_dir, table, FILES_PER_BATCH), run_folder(spark, name))
     run_to_end(*started.queries)
     return started.result()
 

@@ -34,7 +34,7 @@ def test_members_pass_and_blank_lines_never(spark):
     rows = spark.createDataFrame(
         [(1, "elm elm"), (2, "elm elm"), (3, "Elm"), (4, "red fir"), (5, ""), (6, None)],
         "line_id bigint, line string")
-    passed = {r["line_id"] for r in B.bloom_probe(rows, "line", spec, words, "line_id").collect()}
+    passed = {r["line_id"] for r in B.bloom_probe(rows, "line", spec, words).collect()}
     assert {1, 2} <= passed and 5 not in passed and 6 not in passed
 
 
@@ -45,22 +45,24 @@ def test_false_positive_rate_near_p(spark):
     spec = B.bloom_size(3000, 0.01)
     words = B.build_bloom(spark.createDataFrame([(k,) for k in members], "key string"), "key", spec)
     probe = spark.createDataFrame([(i, k) for i, k in enumerate(members + others)], "line_id bigint, line string")
-    passed = B.bloom_probe(probe, "line", spec, words, "line_id")
+    passed = B.bloom_probe(probe, "line", spec, words)
     ids = {r[0] for r in passed.select("line_id").collect()}
     assert set(range(len(members))) <= ids
     false_positives = len(ids) - len(members)
     assert false_positives <= 2 * 0.01 * len(others)
 
 
-def test_join_probe_matches_inline_probe(spark, monkeypatch):
+def test_probe_passes_exactly_the_lines_whose_token_bits_are_all_set(spark):
     spec = B.bloom_size(200, 0.05)
     keys = spark.createDataFrame([(f"k{i}",) for i in range(200)], "key string")
     words = B.build_bloom(keys, "key", spec)
+    ones = {r["word"] * 64 + i for r in words.collect() for i in range(64) if r["bits"] >> i & 1}
     rows = spark.createDataFrame([(i, f"x k{i * 3} y{i}") for i in range(300)], "line_id bigint, line string")
-    inline = {r[0] for r in B.bloom_probe(rows, "line", spec, words, "line_id").select("line_id").collect()}
-    monkeypatch.setattr(B, "INLINE_PROBE_MAX_BITS", 1)
-    joined = {r[0] for r in B.bloom_probe(rows, "line", spec, words, "line_id").select("line_id").collect()}
-    assert inline == joined
+    places = rows.select("line_id", F.explode(F.split("line", " ")).alias("t")).select(
+        "line_id", B.key_positions(F.col("t"), spec).alias("places")).collect()
+    want = {r["line_id"] for r in places if ones.issuperset(r["places"])}
+    got = [r["line_id"] for r in B.bloom_probe(rows, "line", spec, words).collect()]
+    assert sorted(got) == sorted(want)
 
 
 def test_persist_union_and_refusal(spark, scratch):
@@ -89,16 +91,12 @@ def test_screen_has_no_false_negatives_on_the_corpus(spark):
     assert summary["false_positives"] >= 0 and summary["passed"] >= summary["matched"]
 
 
-def test_keyword_join_path_matches_inline_path(spark, monkeypatch):
-    import batchlens.operators.keywords as K
-
-    tables = os.path.join(data_root(), "sf0.001")
-    lines = read_table(spark, tables, "text_lines").where(F.col("line").isNotNull())
-    keys = read_table(spark, tables, "watch_keys")
-    inline = {r[0] for r in keyword_lines(lines, "line", keys, "key", "line_id").select("line_id").collect()}
-    monkeypatch.setattr(K, "INLINE_KEYS_MAX", 0)
-    joined = {r[0] for r in keyword_lines(lines, "line", keys, "key", "line_id").select("line_id").collect()}
-    assert inline == joined
+def test_keyword_lines_tell_rows_of_one_id_apart(spark):
+    lines = [(1, "an elm"), (1, "no match"), (1, "an elm"), (None, "elm elm"), (None, "oak"), (2, None)]
+    rows = spark.createDataFrame(lines, "line_id long, line string")
+    keys = spark.createDataFrame([("elm",), ("elm",), (None,)], "key string")
+    got = [tuple(r) for r in keyword_lines(rows, "line", keys, "key", "line_id").collect()]
+    assert sorted(got, key=str) == sorted([(1, "an elm"), (1, "an elm"), (None, "elm elm")], key=str)
 
 
 def test_md5_family_matches_an_independent_duckdb_statement(spark, scratch):

@@ -160,21 +160,6 @@ def test_bloom_train_from_key_files_then_screen_text_files(spark, scratch):
     assert got == sorted(got) and got.count("the elm tree") == 2 and "" not in got
 
 
-def test_bloom_screen_with_a_filter_too_large_to_embed(spark, scratch, monkeypatch):
-    import batchlens.operators.bloom as B
-    from batchlens.plans import screening
-
-    keys, src, out_a, out_b = (os.path.join(scratch, n) for n in ("keys", "in", "a", "b"))
-    write_files(keys, {"k": ["elm", "oak"]})
-    write_files(src, {"a": ["the elm tree", "no match here", "elm elm", "an oak", "the elm tree"]})
-    flt = os.path.join(scratch, "filter")
-    screening.run_bloom_train(spark, keys, flt, n=100, p=0.01)
-    screening.run_bloom_screen(spark, src, flt, out_a)
-    monkeypatch.setattr(B, "INLINE_PROBE_MAX_BITS", 1)
-    screening.run_bloom_screen(spark, src, flt, out_b)
-    assert output_lines(out_a) == output_lines(out_b)
-
-
 INGESTS = [
     ("weather_lines", weather.run_weather_ingest, weather.weather_readings_parse, "record_id"),
     ("grade_lines", grades.run_grade_ingest, grades.grade_lines_parse, "line_id"),

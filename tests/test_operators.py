@@ -244,3 +244,16 @@ def test_fail_on_problems_stops_the_job(spark):
     with pytest.raises(Exception) as info:
         fail_on_problems(ingest_integers(lines(spark, "1", "x"))).select("line_id").collect()
     assert "rejected" in str(info.value)
+
+
+def test_median_and_deviation_over_several_value_ranges(spark):
+    import statistics
+
+    wide = 3 * A.RANGE_WIDTH
+    groups = {"even": [-wide, -1, 5, wide], "odd": [wide, 2, 2, -7, wide * 9], "far apart": [1, wide], "one": [4],
+              None: [1, 2, 2 * wide]}
+    rows = [(key, value) for key, values in groups.items() for value in values] + [("one", None), ("none", None)]
+    got = A.median_stddev(spark.createDataFrame(rows, "g string, value long"), "g", "value").collect()
+    assert {r["g"]: r["median"] for r in got} == {g: float(statistics.median(v)) for g, v in groups.items()}
+    for r in got:
+        assert math.isclose(r["stddev"], statistics.pstdev(groups[r["g"]]), rel_tol=1e-12, abs_tol=1e-12)
