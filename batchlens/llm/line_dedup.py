@@ -55,6 +55,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_documents: int
         repeated = hashed.groupBy("h1", "h2", "id").agg(F.lit(1)).groupBy("h1", "h2").agg(
             F.min("id").alias("first"), F.count("*").alias("n")).where(
             F.col("n") > max_documents).drop("n")
+    # as a table of its own, since Spark splits a line that very many
+    # documents hold only if neither side of the join is an aggregate
+    repeated = materialize(repeated, "repeated-lines")
     owner, places = unused_name(docs, "owner"), unused_name(docs, "places")
     dropped = hashed.join(repeated, ["h1", "h2"]).where("id > first").groupBy(
         F.col("id").alias(owner)).agg(F.array_sort(F.collect_set("place")).alias(places))
