@@ -141,6 +141,12 @@ def chunks_of(text: bytes, width: int, bits: np.ndarray, cells: int) -> Iterator
         yield int(places[a]), int(b - a), signed[a:b] if first[a] else signed[:0]
 
 
+def _shared(rows: DataFrame, *key: str) -> DataFrame:
+    """The keys that several ids have, with the smallest of these (first)."""
+    return rows.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+        "first < last").drop("last")
+
+
 def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
     """(id, start, length) of runs of windows that each stand earlier: in a
     document with a smaller id, or before in the same one. ``texts`` has id
@@ -165,16 +171,19 @@ def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
     within = chunks.where(F.size("windows") == 0).select("id", "start", "length")
     across = chunks.where(F.size("windows") > 0).withColumns(
         {"h1": F.xxhash64("windows"), "h2": F.xxhash64(F.lit(1), "windows")})
-    owners = across.groupBy("h1", "h2").agg(F.min("id").alias("first"))
-    owned = materialize(across.drop("length").join(owners, ["h1", "h2"]).select(
+    # Owners are tables of their own, since Spark splits a passage that very
+    # many documents hold only if neither side of the join is an aggregate.
+    owners = materialize(_shared(across, "h1", "h2"), "chunk-owners")
+    owned = materialize(across.drop("length").join(owners, ["h1", "h2"], "left").select(
         "id", "start", F.size("windows").alias("length"),
-        F.when(F.col("id") == F.col("first"), F.col("windows")).alias("windows")), "owned-chunks")
+        F.when(F.coalesce(F.col("id") == F.col("first"), F.lit(True)), F.col("windows")).alias("windows")),
+        "owned-chunks")
     whole = owned.where("windows is null").select("id", "start", "length")
     single = owned.where("windows is not null").select(
         "id", F.posexplode("windows").alias("place", "window"), "start").select(
         "id", (F.col("start") + F.col("place")).alias("start"), "window")
-    earliest = single.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    parted = single.join(earliest.drop("last"), "window").where("id > first").select(
+    earliest = materialize(_shared(single, "window"), "window-owners")
+    parted = single.join(earliest, "window").where("id > first").select(
         "id", "start", F.lit(1).alias("length"))
     return within.union(whole).union(parted)
 
