@@ -124,6 +124,9 @@ def fit(measured: DataFrame, calibrate: Column, features: int = FEATURES,
         bins = np.minimum((model.raw_scores(m) * BINS).astype(int), BINS - 1)
         return np.stack([np.bincount(bins, label, BINS), np.bincount(bins, None, BINS)]).astype(float)
 
+    if hold.isEmpty():
+        model.raw = model.calibrated = np.array([0.0, 1.0])
+        return model
     positives, totals = _summed(hold, histogram)
     used = np.flatnonzero(totals)
     model.raw, model.calibrated = (used + 0.5) / BINS, isotonic(positives[used], totals[used])
@@ -139,11 +142,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, calibr
     are learned from; of these, rows where ``calibrate`` is true only set the
     calibration. Scores depend on the text alone. A null text is scored as
     an empty one; null ids and repeated rows are scored like any others. A
-    null label is no label. Without labels to learn from, a ValueError says
-    so.
+    null label is no label. Without labels for the calibration, scores are
+    not calibrated; without any to learn from, a ValueError says so. No
+    documents give no rows.
     """
     ids = docs.select(F.col(id_col).alias("id"), measures(text_col).alias("measured"))
     measured = materialize(ids.select("id", "measured.*"), "measured")
+    if measured.isEmpty():
+        return measured.select(F.col("id").alias(id_col), F.lit(0.0).alias("score"))
     known = labels.where(learn_from & F.col(label_col).isNotNull()).select(
         F.col(id_col), F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     rows = materialize(known.join(measured, "id").select(

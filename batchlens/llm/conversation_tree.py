@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.words import map_rows
-from batchlens.session import materialize
+from batchlens.session import materialize, run_folder
 
 PATH = "array<struct<h1:bigint,h2:bigint,n_bytes:int>>"
 #: Ids of so wide a range are listed in one row.
@@ -86,6 +86,38 @@ def ended_conversations(paths: DataFrame) -> DataFrame:
     return map_rows(ordered, f"path {PATH}, conv_id long, n_convs long, ends_sha256 string", digest)
 
 
+def _saved(at: str) -> Column:
+    """What members but the first save from turn ``at`` of ``whole`` on."""
+    rest = F.slice("whole", F.col(at), F.size("whole"))
+    return (F.col("n_convs") - 1) * F.aggregate(rest, F.lit(0).cast("long"), lambda sum_, turn: sum_ + turn["n_bytes"])
+
+
+def _cut_own_turns(ended: DataFrame) -> DataFrame:
+    """Paths without the last turns that no other path reaches, so that very
+    long conversations don't add levels.
+
+    The beginnings of 1, 2, 4, 8... turns are counted. A path is cut after
+    the first that it alone has. (path, depth, conv_id, n_convs, ends_sha256,
+    n_children, n_leaves, saved_bytes) describe what is left, ``whole`` and
+    ``own_ends`` the path as it was and the digest at its end.
+    """
+    sizes = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.size("path"))).cast("int")),
+                        lambda n: F.pow(F.lit(2), n).cast("int"))
+    # two paths that meet by chance in a hash are only cut later
+    starts = ended.where(F.size("path") > 0).select("conv_id", F.xxhash64("path").alias("id"), F.explode(F.transform(
+        sizes, lambda n: F.struct(n.alias("size"), F.xxhash64(F.slice("path", F.lit(1), n)).alias("start")))).alias("s"))
+    alone = starts.groupBy("s").agg(F.count("*").alias("n"), F.min("conv_id").alias("conv_id"), F.min("id").alias("id"))
+    first = alone.where("n = 1").groupBy("conv_id", "id").agg(F.min("s.size").alias("depth"))
+    cut = ended.withColumn("id", F.xxhash64("path")).join(first, ["conv_id", "id"], "left").withColumns({
+        "whole": F.col("path"), "own_ends": F.col("ends_sha256"),
+        "depth": F.coalesce("depth", F.size("path"))}).withColumn("next", F.col("depth") + 1)
+    shorter = F.col("depth") < F.size("whole")
+    return cut.select(
+        F.slice("whole", F.lit(1), F.col("depth")).alias("path"), "depth", "conv_id", "n_convs",
+        F.when(~shorter, F.col("ends_sha256")).alias("ends_sha256"), shorter.cast("long").alias("n_children"),
+        shorter.cast("long").alias("n_leaves"), _saved("next").alias("saved_bytes"), "whole", "own_ends")
+
+
 def conversation_tree(conversations: DataFrame, id_col: str = "conv_id", turns_col: str = "turns") -> DataFrame:
     """One row per node: (conv_id, depth, parent_conv_id, n_convs, n_children,
     n_leaves, saved_bytes: long, ends_sha256: string).
@@ -103,31 +135,38 @@ def conversation_tree(conversations: DataFrame, id_col: str = "conv_id", turns_c
     Null roles and texts count as empty ones, null turns as no turns. Such a
     conversation ends at the root. Rows without id are left out; repeated
     rows count as conversations of their own. Without conversations there is
-    no root. Every level of the tree takes one job.
+    no root. Every level that conversations share takes one job.
     """
     ids = conversations.where(F.col(id_col).isNotNull())
     paths = ids.select(F.col(id_col).cast("long").alias("id"), F.coalesce(
         F.transform(F.col(turns_col), _turn), F.array().cast(PATH)).alias("path"))
     # in order of depth, so that a level reads little more than its own rows
-    ended = materialize(ended_conversations(paths).withColumn("depth", F.size("path")).sortWithinPartitions("depth"),
-                        "ended-conversations")
-    zero, one, nothing = F.lit(0).cast("long"), F.lit(1).cast("long"), F.lit(None).cast("string")
-    fields = ("n_children", "n_leaves", "saved_bytes")
-    nodes = below = None
-    for depth in range(ended.agg(F.max("depth")).first()[0] or 0, -1, -1):
-        met = ended.where(F.col("depth") == depth).select(
-            "path", "conv_id", "n_convs", "ends_sha256", *(zero.alias(name) for name in fields))
+    stumps = materialize(_cut_own_turns(materialize(ended_conversations(paths), "ended-conversations"))
+                         .sortWithinPartitions("depth"), "stumps")
+    one, fields = F.lit(1).cast("long"), ("n_children", "n_leaves", "saved_bytes")
+    tree, below = run_folder(stumps.sparkSession, "tree"), None
+    own = stumps.where("depth < size(whole)").select(
+        "*", F.explode(F.sequence(F.col("depth") + 1, F.size("whole"))).alias("at"))
+    last = F.col("at") == F.size("whole")
+    own.select(
+        F.slice("whole", F.lit(1), F.col("at")).alias("path"), "conv_id", "n_convs",
+        F.when(last, F.col("own_ends")).alias("ends_sha256"), F.when(last, 0).otherwise(one).alias("n_children"),
+        one.alias("n_leaves"), _saved("at").alias("saved_bytes")).write.parquet(f"{tree}/level=own")
+    for depth in range(stumps.agg(F.max("depth")).first()[0] or 0, -1, -1):
+        met = stumps.where(F.col("depth") == depth).select("path", "conv_id", "n_convs", "ends_sha256", *fields)
         if below is not None:
-            met = met.union(below.select(
-                F.slice("path", 1, depth), "conv_id", "n_convs", nothing, one, "n_leaves", "saved_bytes"))
+            met = met.union(below.select(F.slice("path", 1, depth), "conv_id", "n_convs",
+                                         F.lit(None).cast("string"), one, "n_leaves", "saved_bytes"))
         level = met.groupBy("path").agg(
             F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"),
             F.max("ends_sha256").alias("ends_sha256"), *(F.sum(name).alias(name) for name in fields))
-        last = F.coalesce(F.get("path", F.lit(depth - 1))["n_bytes"], F.lit(0))
-        below = materialize(level.withColumns({
-            "depth": F.lit(depth).cast("long"), "n_leaves": F.greatest("n_leaves", one),
-            "saved_bytes": F.col("saved_bytes") + (F.col("n_convs") - 1) * last}), "tree-level")
-        nodes = below if nodes is None else nodes.union(below)
+        bytes_here = F.coalesce(F.get("path", F.lit(depth - 1))["n_bytes"], F.lit(0))
+        level.withColumns({
+            "n_leaves": F.greatest("n_leaves", one),
+            "saved_bytes": F.col("saved_bytes") + (F.col("n_convs") - 1) * bytes_here,
+        }).write.parquet(f"{tree}/level={depth}")
+        below = stumps.sparkSession.read.parquet(f"{tree}/level={depth}")
+    nodes = stumps.sparkSession.read.parquet(tree).withColumn("depth", F.size("path").cast("long"))
     # tables on both sides, so that Spark can split a parent of very many
     parents = nodes.select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     parent = F.when(F.col("depth") > 0, F.slice("path", 1, F.greatest(F.size("path") - 1, F.lit(0))))

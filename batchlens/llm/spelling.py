@@ -31,13 +31,13 @@ from batchlens.session import materialize
 #: A word: letters of Latin-1, so that each is one byte there.
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 #: Distinct words that a task counts before it passes them on.
-COUNTED = 1 << 19
+COUNTED = 1 << 17
 #: Words of a section of the list, about.
 SECTION_WORDS = 1 << 17
 #: Letters by which a section's words are taken apart: at most 64 ** 3 openings.
 OPENING = 3
 #: Words that are compared with a section at once.
-AT_ONCE = 1 << 12
+AT_ONCE = 1 << 10
 
 #: The three cells of a row as one number, each 0, 1 or 2 (more than one).
 ROWS = list(product(range(3), repeat=3))
@@ -117,8 +117,8 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = 1) -
             return {"word": pa.array(kept, pa.string()), "n": pa.array([counts[w] for w in kept], pa.int64())}
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(WORD.findall(text.lower().decode("utf-8", "replace")))
+            for text in batch.column(0):
+                counts.update(WORD.findall(text.as_py().lower().decode("utf-8", "replace")))
                 if len(counts) > COUNTED:
                     yield rows()
                     counts.clear()

@@ -21,15 +21,18 @@ class Encoder:
     Byte-pair tokenizers never merge across the start of white space, so a
     text is cut at single line feeds and before single spaces, and the parts'
     ids are put together. Most tokenizers also keep letters and full stops or
-    commas apart. Texts with white space in a row are encoded whole.
+    commas apart. Where a part might depend on what stands around it, the
+    text is encoded whole: with other or more white space, or with what might
+    be a special token.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # special tokens that stand in a text are ordinary text
-        self.tokenizer.encode_special_tokens = True
+        #: how special tokens begin, or all of one that begins with a letter
+        self.specials = {t.content if t.content[:1].isalpha() else t.content[:2]
+                         for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.stops = ".," if len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a.")) == 2 else ""
         self.known: dict[str, bytes | None] = {}
@@ -40,7 +43,9 @@ class Encoder:
 
     def _learn(self, parts: set[str]) -> None:
         """A key with a space at its end opens a line; others follow a space."""
-        stopped = [p for p in parts if p[-1:] in self.stops and p[-2:-1].isalpha()] if self.stops else []
+        # lower case can make a letter and a mark of one letter
+        stopped = [p for p in parts if p[-1:] in self.stops and p[-2:-1].lower()[-1:].isalpha()
+                   and not p[0].isspace()] if self.stops else []
         if stopped:
             bodies = {p[:-1] for p in stopped} | {f"{stop} " for stop in self.stops}
             self._learn((bodies | parts).difference(stopped, self.known))
@@ -48,8 +53,10 @@ class Encoder:
             return
         opening = [p for p in parts if p.endswith(" ")]
         self.known.update(zip(opening, self._whole([p[:-1] for p in opening])))
-        self.known.update((p, None) for p in parts if p != LINE_FEED and (not p or p.rstrip(" ")[-1:].isspace()))
-        words = [p for p in parts if p and not p[-1].isspace()]
+        unsure = {p for p in parts if p != LINE_FEED and (
+            not p or p[0].isspace() and p != " " or p.removesuffix(" ")[-1:].isspace())}
+        self.known.update(dict.fromkeys(unsure))
+        words = [p for p in parts if p[-1:] != " " and p not in unsure]
         groups = [words[n:n + TOGETHER] for n in range(0, len(words), TOGETHER)]
         joined = [" " + " ".join(group) for group in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch(joined, add_special_tokens=False)):
@@ -73,7 +80,8 @@ class Encoder:
         found = []
         for text, parts in zip(decoded, split):
             ids = [self.known[p] for p in parts]
-            whole = None in ids or "\n\n" in text or text[:1] == "\n" or text[-1:] == "\n"
+            whole = (None in ids or "\n\n" in text or text[:1] == "\n" or text[-1:] == "\n"
+                     or any(special in text for special in self.specials))
             found.append(self._whole([text])[0] if whole else b"".join(ids))
         return found
 

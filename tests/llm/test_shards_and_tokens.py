@@ -27,7 +27,6 @@ def tokenizer_file(name: str) -> str:
 
 def encoded(name: str, texts: dict[int, str | None]) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in texts.items()}
 
 
@@ -75,6 +74,22 @@ def test_cached_words_give_the_same_ids(name):
         assert [np.frombuffer(f, encoder.dtype).tolist() for f in found] == list(encoded(name, texts).values())
 
 
+#: Made-up pieces: white space of all kinds, letters that change when normalised, special tokens.
+PIECES = [" ", " ", " ", "\n", "\xa0", "\t", "\r\n", "\u3000", "\x1c", "\x85", "\u2028", ".", ",", "'s", "'", "İ", "ẞ", "Σ",
+          "e\u0301", "\u0301", "ﬁ", "the", "Word", "BİLGİ", "12", "日本", "<|endoftext|>", "<|startoftext|>", "<|", "🙂", "\u200b", "\0"]
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_random_texts_get_the_ids_of_the_plain_call(name):
+    rng = random.Random(12)
+    texts = ["".join(rng.choices(PIECES, weights=[9, 9, 9] + [1] * (len(PIECES) - 3), k=rng.randint(1, 9)))
+             for _ in range(20_000)]
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(tokenizer_file(name))
+    found = encoder.encode([t.encode() for t in texts])
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_the_curve_visits_each_place_by_single_steps():
     points = np.array(list(product(range(8), repeat=3)))
     keys = hilbert_key(points, bits=3)

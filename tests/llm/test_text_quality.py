@@ -96,6 +96,9 @@ def test_scores_tell_held_out_texts_apart(spark):
     assert sum((found[n] >= 0.7) == (n % 3 > 0) for n in held) >= 0.95 * len(held)
     with pytest.raises(ValueError, match="labelled"):
         score_quality(table(spark, texts), labels.where("false"), F.lit(True), F.lit(False))
+    assert score_quality(table(spark, {}), labels, F.lit(True), F.lit(False)).collect() == []
+    raw = score_quality(table(spark, texts), labels, F.lit(True), F.lit(False)).collect()
+    assert len(raw) == len(texts) and all(0 <= r.score <= 1 for r in raw)
 
 
 URLS = {

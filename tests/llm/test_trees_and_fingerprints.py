@@ -42,6 +42,7 @@ def test_the_tree_equals_one_of_plain_loops(spark, monkeypatch, range_ids):
     turns = [("user", "Hello"), ("user", "Hellö"), ("", ""), ("user", ""), ("userHello", ""), ("bot", "x" * 5000)]
     conversations = [(n, tuple(rng.choices(turns, k=rng.choice([0, 1, 2, 3, 9])))) for n in range(-50, 250)]
     conversations += [(n, (turns[0], turns[5])) for n in range(300, 400)]
+    conversations += [(500, (turns[0], *(("user", str(n)) for n in range(200))))]
     rows = [(i, [(r or None, t or None) for r, t in c] or rng.choice([None, []]), "p", 1, 2, "c") for i, c in conversations]
     rows.append((None, [("user", "no id")], "p", 1, 2, "c"))
     found = conversation_tree(spark.createDataFrame(rows, SCHEMA).repartition(7)).collect()
