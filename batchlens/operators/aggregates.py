@@ -112,15 +112,49 @@ def histogram_median_stddev(hist: DataFrame, keys: str | Sequence[str], value: s
     return _histogram_stats(hist, _cols(keys), value, count, ddof=1)
 
 
+def percentiles(df: DataFrame, keys: str | Sequence[str], value: str, **percents: int) -> DataFrame:
+    """Per group: ``hits``, the number of values, their exact ``median``, and
+    a column for each named percentile, e.g. ``p95=95``.
+
+    Percentile p of n values in ascending order, equal ones kept, is the one
+    at place p * n / 100, rounded up, so it is always a value that occurs.
+    Groups without a value are absent.
+    """
+    ks = _cols(keys)
+    placed = _placed_histogram(value_histogram(df, keys, value), ks, value, "count")
+    return placed.groupBy(*ks).agg(
+        F.sum("_count").alias("hits"), _median().alias("median"),
+        *(_member(F.expr(f"({int(p)} * _total + 99) div 100")).alias(name) for name, p in percents.items()))
+
+
 def _histogram_stats(hist: DataFrame, ks: list[str], value: str, count: str, ddof: int) -> DataFrame:
     """Median and standard deviation (divisor n - ddof) per group of a
-    histogram.
+    histogram. The squared deviations add up from partial sums."""
+    v, c = F.col("_value").cast("double"), F.col("_count")
+    return _placed_histogram(hist, ks, value, count).groupBy(*ks).agg(
+        _median().alias("median"),
+        F.sqrt(F.try_divide(F.sum(c * (v - F.col("_mean")) * (v - F.col("_mean"))), F.sum(c) - ddof)).alias("stddev"),
+    )
+
+
+def _member(place: Column) -> Column:
+    """The value of the member at a place, counted from 1, of a placed histogram."""
+    here = (place <= F.col("_upto")) & (place > F.col("_upto") - F.col("_count"))
+    return F.max(F.when(here, F.col("_value").cast("double")))
+
+
+def _median() -> Column:
+    return (_member(F.expr("(_total + 1) div 2")) + _member(F.expr("_total div 2 + 1"))) / 2
+
+
+def _placed_histogram(hist: DataFrame, ks: list[str], value: str, count: str) -> DataFrame:
+    """A histogram with how many members of its group stand up to each value
+    (``_upto``), and the group's ``_total`` and ``_mean``.
 
     Each group is cut into value ranges. The ranges' totals tell the mean and
     how many members stand before each range; running counts inside a range
-    then find the middle members, and the squared deviations add up from
-    partial sums. So no task sees more of a group than one range, or one row
-    for each of its ranges.
+    then find each value's place. So no task sees more of a group than one
+    range, or one row for each of its ranges.
     """
     v, c = F.col("_value").cast("double"), F.col("_count")
     stored = materialize(hist.where(F.col(value).isNotNull()).select(
@@ -135,18 +169,9 @@ def _histogram_stats(hist: DataFrame, ks: list[str], value: str, count: str, ddo
     same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in ks]
     upto = F.sum(c).over(Window.partitionBy(*ks, "_range").orderBy("_value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow))
-    placed = stored.join(ranges, [*same, F.col("_range") == F.col("_of_range")]).withColumn(
+    return stored.join(ranges, [*same, F.col("_range") == F.col("_of_range")]).withColumn(
         "_upto", F.col("_before") + upto)
 
-    def member(place: Column) -> Column:
-        """The value of the member at a place, counted from 1."""
-        return F.max(F.when((place <= F.col("_upto")) & (place > F.col("_upto") - c), v))
-
-    return placed.groupBy(*ks).agg(
-        ((member(F.expr("(_total + 1) div 2")) + member(F.expr("_total div 2 + 1"))) / 2).alias("median"),
-        F.sqrt(F.try_divide(F.sum(c * (v - F.col("_mean")) * (v - F.col("_mean"))), F.sum(c) - ddof)).alias("stddev"),
-    )
-
 
 def merge_histograms(*hists: DataFrame, keys: str | Sequence[str], value: str = "value",
                      count: str = "count") -> DataFrame:

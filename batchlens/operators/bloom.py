@@ -146,6 +146,11 @@ def may_contain(token: Column, spec: BloomSpec, packed: Column) -> Column:
     )
 
 
+#: The largest filter that is sent to every executor, enough for about 220
+#: million keys at a false-positive rate of 1%.
+LARGEST_FILTER_BYTES = 256 << 20
+
+
 def bloom_probe(df: DataFrame, text: str, spec: BloomSpec, words: DataFrame) -> DataFrame:
     """Rows of ``df``, a table or a stream, where at least one token of
     ``text`` may be a member.
@@ -153,7 +158,11 @@ def bloom_probe(df: DataFrame, text: str, spec: BloomSpec, words: DataFrame) ->
     Each passing row appears once; null lines never pass. Members always
     pass (no false negatives); other rows pass with about the filter's
     false-positive rate per distinct token. The text is not shuffled: every
-    executor gets the whole filter, so it must fit in memory there.
+    executor gets the whole filter. One of more than LARGEST_FILTER_BYTES is
+    refused with a ValueError; match such keys with ``keyword_lines``.
     """
+    if spec.m // 8 > LARGEST_FILTER_BYTES:
+        raise ValueError(f"a Bloom filter of {spec.m // 8} bytes is too large to send to every executor "
+                         f"(at most {LARGEST_FILTER_BYTES})")
     passes = F.exists(tokens(F.col(text)), lambda token: may_contain(token, spec, F.col("bloom")))
     return df.join(F.broadcast(packed_filter(spec, words)), passes, "left_semi")

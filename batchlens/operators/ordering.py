@@ -23,7 +23,7 @@ simply owns c consecutive ranks. The steps are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.session import materialize
@@ -118,3 +118,28 @@ def top_k_counts(counts: DataFrame, key: str, count: str = "count", k: int = 5,
     counts = materialize(counts)
     top = top_k_distinct(counts, count, k, rank)
     return counts.join(F.broadcast(top), count).select(rank, key, count)
+
+
+def dense_rank_by(df: DataFrame, keys: list[str], value: str, rank: str = "rank", width: float = 1.0) -> DataFrame:
+    """``df`` with the place of each row's ``value`` (a number) among the
+    distinct ones of its group, 1 for the largest; equal values share a place.
+
+    The distinct values of a group are cut into ranges of equal width. Each
+    range is ranked by itself and moved by the number of values above it, so
+    a group with a large share of all rows is not sorted in one task.
+    """
+    rows = materialize(df.withColumn("_range", F.floor(F.col(value) / width)))
+    distinct = materialize(rows.select(*keys, "_range", value).distinct(), "distinct-values")
+    above = Window.partitionBy(*keys).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = distinct.groupBy(*keys, "_range").agg(F.count("*").alias("_n")).select(
+        *(F.col(k).alias(f"_of_{k}") for k in keys), F.col("_range").alias("_of_range"),
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above"))
+    inside = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(F.desc(value)))
+
+    def same(names: list[str]) -> list[Column]:
+        return [F.col(n).eqNullSafe(F.col(f"_of_{n.lstrip('_')}")) for n in names]
+
+    ranked = materialize(distinct.withColumn("_inside", inside).join(ranges, same([*keys, "_range"])).select(
+        *(F.col(k).alias(f"_of_{k}") for k in keys), F.col(value).alias(f"_of_{value}"),
+        (F.col("_above") + F.col("_inside")).alias(rank)), "ranked-values")
+    return rows.join(ranked, same([*keys, value])).select(*df.columns, rank)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.session import materialize
+
 
 def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 1800) -> DataFrame:
     """One row per session: ``key``, ``session`` (1-based per key, in time
@@ -49,3 +51,31 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 1800) -> Dat
         F.timestamp_micros(F.max("_last")).alias("end"),
         F.sum("_hits").cast("bigint").alias("hits"),
     )
+
+
+def next_events(df: DataFrame, key: str, time: str, order: str, value: str, gap_seconds: int = 1800) -> DataFrame:
+    """(key, value, next_value) for each event that another of the same key
+    follows within ``gap_seconds``, that limit included.
+
+    Events stand in order of ``time``, equal times in order of ``order``.
+    Rows with a null key or time are left out. As above, time is cut into
+    buckets one gap wide. The event that follows lies in the same bucket or
+    is the first of the next one, so each bucket also gets the first event of
+    the bucket after it, and a key with very many events is dealt to as many
+    tasks as it has buckets.
+    """
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
+    gap = gap_seconds * 1_000_000
+    events = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("_key"), F.unix_micros(F.col(time).cast("timestamp")).alias("_t"),
+        F.col(order).alias("_order"), F.col(value).alias("_value"))
+    events = materialize(events.withColumn("_b", F.expr(f"(_t - pmod(_t, {gap}L)) div {gap}L")), "events")
+    first = F.min(F.struct("_t", "_order", "_value")).alias("_first")
+    guests = events.groupBy("_key", "_b").agg(first).select(
+        "_key", (F.col("_b") - 1).alias("_b"), "_first.*", F.lit(True).alias("_guest"))
+    met = events.withColumn("_guest", F.lit(False)).unionByName(guests)
+    row = Window.partitionBy("_key", "_b").orderBy("_t", "_order")
+    follower = F.lead(F.struct("_t", "_value")).over(row).alias("_next")
+    return met.select("*", follower).where(~F.col("_guest") & (F.col("_next._t") - F.col("_t") <= gap)).select(
+        F.col("_key").alias(key), F.col("_value").alias(value), F.col("_next._value").alias(f"next_{value}"))

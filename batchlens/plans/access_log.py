@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.records import ACCESS_LINE_PATTERN, BRACKET_TIME_PATTERN
-from batchlens.operators.aggregates import count_by, median_stddev
+from batchlens.operators.aggregates import count_by, median_stddev, percentiles
 from batchlens.operators.distinct import distinct_keys
 from batchlens.operators.ingest import (
     ingest_access_log,
@@ -18,9 +18,9 @@ from batchlens.operators.ingest import (
     with_requests,
 )
 from batchlens.operators.ordering import top_k_counts, top_k_distinct
-from batchlens.operators.sessions import sessions
+from batchlens.operators.sessions import next_events, sessions
 from batchlens.plans import sql
-from batchlens.session import read_table
+from batchlens.session import materialize, read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text, write_with_quarantine
 
@@ -253,6 +253,31 @@ def run_access_log_ingest(lines: DataFrame, output_path: str, mode: str = "error
     write_with_quarantine(parsed, output_path, typed=PARSED_COLUMNS, raw=["line_id", "log_file", "line"], mode=mode)
 
 
+def page_of(url: str = "url") -> Column:
+    """The page of a URL: what stands before the first ``?``."""
+    return F.substring_index(url, "?", 1)
+
+
+def response_time_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(page, hits, median, p95, p99): exact response times in seconds."""
+    lines = valid_fields(spark, tables_dir, "url", "seconds").withColumn("page", page_of())
+    return percentiles(lines, "page", "seconds", p95=95, p99=99)
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(from_page, to_page, moves, clients, share): which page a client asks
+    for next within 30 minutes, and its share of all moves from the page."""
+    lines = valid_fields(spark, tables_dir, "client", "event_time", "url").withColumn("page", page_of())
+    moves = next_events(lines, "client", "event_time", "line_id", "page")
+    by_client = moves.groupBy("page", "next_page", "client").agg(F.count("*").alias("n"))
+    pairs = materialize(by_client.groupBy("page", "next_page").agg(
+        F.sum("n").alias("moves"), F.count("*").alias("clients")), "page-pairs")
+    leaving = pairs.groupBy("page").agg(F.sum("moves").alias("total"))
+    return pairs.join(leaving, "page").select(
+        F.col("page").alias("from_page"), F.col("next_page").alias("to_page"), "moves", "clients",
+        (F.col("moves") / F.col("total")).alias("share"))
+
+
 # Expected results restated as DuckDB SQL over the raw tables; the tests
 # compare each query above with its statement.
 def _requests_sql(marker: str = "HTTP/1.0") -> str:
@@ -352,3 +377,23 @@ VISIT_LENGTH_BY_DAY_SQL = (
     f"SELECT CAST(start AS DATE) AS day, (epoch_us(\"end\") - epoch_us(start)) / 1000000 AS seconds "
     f"FROM ({CLIENT_SESSIONS_SQL})) GROUP BY day"
 )
+RESPONSE_TIME_BY_PAGE_SQL = (
+    f"SELECT page, CAST(count(*) AS BIGINT) AS hits, median(seconds) AS median, "
+    f"list_sort(list(seconds))[(95 * count(*) + 99) // 100] AS p95, "
+    f"list_sort(list(seconds))[(99 * count(*) + 99) // 100] AS p99 "
+    f"FROM (SELECT string_split(url, '?')[1] AS page, seconds FROM ({_VALID})) GROUP BY page"
+)
+PAGE_TRANSITIONS_SQL = (
+    f"WITH moves AS (SELECT client, page AS from_page, lead(page) OVER w AS to_page, "
+    f"lead(event_time) OVER w - event_time AS wait FROM (SELECT *, string_split(url, '?')[1] AS page FROM ({_VALID})) "
+    f"WINDOW w AS (PARTITION BY client ORDER BY event_time, line_id)) "
+    f"SELECT from_page, to_page, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT client) AS BIGINT) AS clients, "
+    f"count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share "
+    f"FROM moves WHERE wait <= INTERVAL 30 MINUTE GROUP BY from_page, to_page"
+)
+SERVER_TRAFFIC_SQL = (
+    f"SELECT server, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, CAST(count(*) AS BIGINT) AS hits, "
+    f"CAST(count(*) FILTER (WHERE status >= 400) AS BIGINT) AS errors, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes "
+    f"FROM ({_VALID}) JOIN (SELECT DISTINCT line_id, string_split(log_file, '/')[1] AS server FROM access_lines) "
+    f"USING (line_id) GROUP BY server, window_start"
+)

@@ -20,6 +20,7 @@ from batchlens.operators.bloom import (
     union_bloom,
 )
 from batchlens.operators.keywords import keyword_lines
+from batchlens.operators.phrases import phrase_mentions
 from batchlens.plans import sql
 from batchlens.session import read_table, run_folder
 from batchlens.sources.lines import read_key_list, read_lines
@@ -112,6 +113,14 @@ def keyword_lines_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyword_lines(lines.where(F.col("line").isNotNull()), "line", keys, "key", "line_id")
 
 
+def key_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each watched key, phrases included, stands in the corpus,
+    and in how many lines and files."""
+    lines = read_table(spark, tables_dir, TEXT_TABLE).select("line_id", "source_file", "line")
+    keys = read_table(spark, tables_dir, KEY_TABLE).select("key_id", "key")
+    return phrase_mentions(lines, "line", "line_id", "source_file", keys, "key").withColumnRenamed("groups", "files")
+
+
 def false_positive_summary(lines: DataFrame, exact: DataFrame, passed: DataFrame) -> DataFrame:
     """One row: probed, matched, passed, false_positives and rate."""
     probed = lines.where(F.col("line").isNotNull()).select(F.lit(1).alias("p"), F.lit(0).alias("m"), F.lit(0).alias("b"))
@@ -143,6 +152,18 @@ KEYWORD_LINES_EXACT_SQL = (
 )
 
 
+# Each place of a line where a key's first token stands is compared with the whole key.
+KEY_MENTIONS_SQL = (
+    f"WITH keys AS (SELECT key_id, key, {sql.tokens('key')} AS k FROM watch_keys), "
+    f"toks AS (SELECT line_id, source_file, t, unnest(t) AS tok, generate_subscripts(t, 1) AS p "
+    f"FROM (SELECT line_id, source_file, {sql.tokens('line')} AS t FROM text_lines WHERE line IS NOT NULL)), "
+    f"hits AS (SELECT key_id, line_id, source_file FROM toks JOIN keys ON tok = k[1] AND list_slice(t, p, p + len(k) - 1) = k) "
+    f"SELECT key_id, any_value(key) AS key, CAST(count(line_id) AS BIGINT) AS mentions, "
+    f"CAST(count(DISTINCT line_id) AS BIGINT) AS lines, CAST(count(DISTINCT source_file) AS BIGINT) AS files "
+    f"FROM keys LEFT JOIN hits USING (key_id) WHERE len(k) > 0 GROUP BY key_id"
+)
+
+
 def md5_screen_sql(m: int, k: int) -> str:
     """Lines of ``text_lines`` that the watch-list filter of the md5 family
     (m bits, k positions) passes, restated as DuckDB SQL over the raw

@@ -282,6 +282,29 @@ def access_log_ingest_stream(lines: DataFrame, folder: str, available_now: bool
     return StreamJob([q], result)
 
 
+def server_traffic_stream(lines: DataFrame, folder: str, window: str = "5 minutes",
+                          available_now: bool = True) -> StreamJob:
+    """Running (server, window_start, hits, errors, bytes) of valid
+    access-log lines by event time. The server is the first part of the log
+    file's path.
+
+    Logs may arrive days late, so no window is ever closed, and a line_id
+    counts once however often and whenever it arrives. Spark therefore keeps
+    every id and window in its state store.
+    """
+    unique = lines.select("line_id", "log_file", "line").dropDuplicates(["line_id"])
+    good = usable(ingest_access_log(unique))
+    traffic = good.groupBy(
+        F.substring_index("log_file", "/", 1).alias("server"), F.window("event_time", window).alias("window")).agg(
+        F.count("*").alias("hits"), F.count_if(F.col("status") >= 400).alias("errors"),
+        F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"))
+    rows = traffic.select("server", F.col("window.start").alias("window_start"), "hits", "errors", "bytes")
+    q, result = _running(rows, folder, ["server", "window_start"], ["hits", "errors", "bytes"],
+                         "server string, window_start timestamp, hits bigint, errors bigint, bytes bigint",
+                         available_now)
+    return StreamJob([q], result)
+
+
 def bloom_probe_stream(lines: DataFrame, folder: str, spec: BloomSpec, words: DataFrame,
                        available_now: bool = True) -> StreamJob:
     """Arriving lines where any token may be a key of the filter, appended

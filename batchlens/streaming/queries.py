@@ -36,6 +36,10 @@ def access_log_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "access_lines", "access-log-stream", jobs.access_log_ingest_stream)
 
 
+def server_traffic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run(spark, tables_dir, "access_lines", "server-traffic-stream", jobs.server_traffic_stream)
+
+
 def dedup_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "text_lines", "dedup-lines-stream", jobs.dedup_lines_stream)
 
