@@ -53,6 +53,10 @@ UNWANTED = ("adult", "ads", "bet", "bets", "casino", "escort", "gambling", "pill
             "sex", "spam", "track", "tracker", "viagra", "xxx")
 
 
+#: Rules that are sent to every task at most, about 100 MB.
+MOST_RULES = 1_000_000
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, up to ``/``, ``?``, ``#`` or the end,
     with A-Z in lower case; empty without ``://`` or for a null URL."""
@@ -72,19 +76,24 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow",
 
     Each distinct host and path is judged once, however many rows have it.
     A null URL, or one without ``://``, has an empty host and path and
-    matches like any other. Null ids and repeated rows are kept.
+    matches like any other. Null ids and repeated rows are kept. Every task
+    gets all rules; more than MOST_RULES are refused with a ValueError.
     """
+    if len(rules) > MOST_RULES:
+        raise ValueError(f"{len(rules)} rules are too many to send to every task (at most {MOST_RULES})")
     split = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     sites = materialize(split.groupBy("host", "path").agg(F.lit(1).alias("one")).drop("one"), "sites")
     parts = F.array_distinct(F.regexp_extract_all(
         F.translate(F.concat("host", "path"), UPPER, LOWER), F.lit("[a-z0-9]+"), F.lit(0)))
-    # the empty token fetches rules that have none
-    tokens = sites.select("host", "path", F.explode(F.concat(F.array(F.lit("")), parts)).alias("token"))
+    if not all(r.tokens for r in rules):
+        parts = F.concat(F.array(F.lit("")), parts)  # the empty token fetches rules that have none
+    tokens = sites.select("host", "path", F.explode(parts).alias("token"))
     listed = pages.sparkSession.createDataFrame(
         [(r.name, r.verdict, r.pattern, list(r.tokens), r.rank) for r in rules],
         "rule string, verdict string, pattern string, tokens array<string>, rank int")
     asked = listed.select("rule", F.explode_outer("tokens").alias("token")).fillna("", ["token"])
-    seen = tokens.join(asked.select("token").distinct(), "token", "left_semi").groupBy("token").count()
+    # tokens that no rule asks for are dropped where they are read
+    seen = tokens.join(F.broadcast(asked.select("token").distinct()), "token", "left_semi").groupBy("token").count()
     rarest = asked.join(seen, "token", "left").fillna(0, ["count"]).groupBy("rule").agg(
         F.min(F.struct("count", "token"))["token"].alias("token"))
     indexed = listed.drop("tokens").join(rarest, "rule")
