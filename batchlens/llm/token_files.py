@@ -28,8 +28,10 @@ MAGIC = b"BLTF"
 HEADER = struct.Struct("<4sIQQq")
 TRAILER = struct.Struct(">Qc")
 #: A frame is closed when it has this many tokens.
-FRAME_TOKENS = 1 << 24
+FRAME_TOKENS = 1 << 20
 AT_ONCE = 1000
+#: Words whose ids a process keeps, fewer than elsewhere, to leave room for frames.
+KNOWN_WORDS = 1 << 19
 
 
 class EliasFano:
@@ -129,7 +131,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     not written. Without rows, the folder has no frames.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encodes = encoder(tokenizer_path)
+        encodes = encoder(tokenizer_path, KNOWN_WORDS)
         width, end = encodes.dtype.itemsize, np.array([end_id], encodes.dtype).tobytes()
         doc_ids, ids, size, before = [], [], 0, 0
         for batch in batches:

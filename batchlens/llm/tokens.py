@@ -26,7 +26,7 @@ class Encoder:
     be a special token.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most_words: int = KNOWN_WORDS) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -36,6 +36,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.stops = ".," if len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a.")) == 2 else ""
         self.known: dict[str, bytes | None] = {}
+        self.most_words = most_words
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -74,7 +75,7 @@ class Encoder:
                 first, *rest = line.split(" ")
                 parts += (LINE_FEED, f"{first} ", *rest)
             split.append(parts[1:])
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.most_words:
             self.known.clear()
         self._learn(set(chain.from_iterable(split)) - self.known.keys())
         found = []
@@ -87,8 +88,8 @@ class Encoder:
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, most_words: int = KNOWN_WORDS) -> Encoder:
     """One encoder per tokenizer file and process. Tasks run one after
     another in a process, so its words serve them all."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    return Encoder(path)
+    return Encoder(path, most_words)
