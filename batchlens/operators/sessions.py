@@ -19,6 +19,17 @@ from pyspark.sql import functions as F
 from batchlens.session import materialize
 
 
+def _numbered(buckets: DataFrame, key: str, gap: int) -> DataFrame:
+    """Add each bucket's ``session``, 1-based per key. ``buckets`` has the
+    key, the bucket ``_b`` and its ``_first`` and ``_last`` time."""
+    over_key = Window.partitionBy(key).orderBy("_b")
+    opens = F.coalesce((F.col("_first") - F.lag("_last").over(over_key) > gap).cast("int"), F.lit(1))
+    return buckets.withColumn("_open", opens).withColumn(
+        "session",
+        F.sum("_open").over(over_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
+    )
+
+
 def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 1800) -> DataFrame:
     """One row per session: ``key``, ``session`` (1-based per key, in time
     order), ``start``, ``end`` and ``hits``.
@@ -40,12 +51,7 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int = 1800) -> Dat
     buckets = events.withColumn("_b", bucket).groupBy(key, "_b").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_hits")
     )
-    over_key = Window.partitionBy(key).orderBy("_b")
-    opens = F.coalesce((F.col("_first") - F.lag("_last").over(over_key) > gap).cast("int"), F.lit(1))
-    numbered = buckets.withColumn("_open", opens).withColumn(
-        "session",
-        F.sum("_open").over(over_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
-    )
+    numbered = _numbered(buckets, key, gap)
     return numbered.groupBy(key, "session").agg(
         F.timestamp_micros(F.min("_first")).alias("start"),
         F.timestamp_micros(F.max("_last")).alias("end"),
@@ -79,3 +85,70 @@ def next_events(df: DataFrame, key: str, time: str, order: str, value: str, gap_
     follower = F.lead(F.struct("_t", "_value")).over(row).alias("_next")
     return met.select("*", follower).where(~F.col("_guest") & (F.col("_next._t") - F.col("_t") <= gap)).select(
         F.col("_key").alias(key), F.col("_value").alias(value), F.col("_next._value").alias(f"next_{value}"))
+
+
+def sessions_by_value(df: DataFrame, key: str, time: str, order: str, value: str,
+                      gap_seconds: int = 1800) -> DataFrame:
+    """(value, sessions, entries, exits, bounces): for each value, the
+    sessions with an event of it, those whose first or last event has it, and
+    those that consist of one event, with this value.
+
+    Sessions are those of ``sessions``; equal times stand in order of
+    ``order``. Rows with a null key or time are left out. Events are reduced
+    to one row per key, bucket and value before sessions are put together, so
+    no task sees all events of a key.
+    """
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
+    gap = gap_seconds * 1_000_000
+    event = F.struct("_t", "_order", "_value")
+    seen = materialize(df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("_key"), F.unix_micros(F.col(time).cast("timestamp")).alias("_t"),
+        F.col(order).alias("_order"), F.col(value).alias("_value"),
+    ).withColumn("_b", F.expr(f"(_t - pmod(_t, {gap}L)) div {gap}L")).groupBy("_key", "_b", "_value").agg(
+        F.min(event).alias("_enter"), F.max(event).alias("_leave"), F.count("*").alias("_hits")), "seen-values")
+    buckets = seen.groupBy("_key", "_b").agg(
+        F.min("_enter").alias("_enter"), F.max("_leave").alias("_leave"), F.sum("_hits").alias("_hits"))
+    numbered = materialize(_numbered(buckets.withColumns(
+        {"_first": F.col("_enter._t"), "_last": F.col("_leave._t")}), "_key", gap), "numbered-buckets")
+
+    whole = numbered.groupBy("_key", "session").agg(
+        F.min("_enter").alias("_enter"), F.max("_leave").alias("_leave"), F.sum("_hits").alias("_hits"))
+    one, none = F.lit(1), F.lit(0)
+    ends = whole.select(F.inline(F.array(
+        F.struct(F.col("_enter._value").alias("_value"), none.alias("sessions"), one.alias("entries"),
+                 none.alias("exits"), (F.col("_hits") == 1).cast("int").alias("bounces")),
+        F.struct(F.col("_leave._value").alias("_value"), none.alias("sessions"), none.alias("entries"),
+                 one.alias("exits"), none.alias("bounces")))))
+    touched = seen.join(numbered.select("_key", "_b", "session"), ["_key", "_b"]).select(
+        "_key", "session", "_value").distinct().select(
+        "_value", one.alias("sessions"), none.alias("entries"), none.alias("exits"), none.alias("bounces"))
+    return touched.unionByName(ends).groupBy(F.col("_value").alias(value)).agg(
+        *[F.sum(c).alias(c) for c in ("sessions", "entries", "exits", "bounces")])
+
+
+def busiest_stretch(df: DataFrame, key: str, time: str, seconds: int = 60) -> DataFrame:
+    """(key, hits, peak, peak_start): the number of events of each key, the
+    most that lie within ``seconds`` from one of them (the end excluded), and
+    the earliest time at which so many begin.
+
+    Rows with a null key or time are left out. Events of equal time are
+    counted first. A stretch that begins in one bucket ends in it or in the
+    next, so each row also goes to the bucket before its own, and the window
+    sees two buckets at most.
+    """
+    if seconds <= 0:
+        raise ValueError("seconds must be positive")
+    width = seconds * 1_000_000
+    times = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(
+        F.col(key).alias("_key"), F.unix_micros(F.col(time).cast("timestamp")).alias("_t")).agg(
+        F.count("*").alias("_n"))
+    own = F.expr(f"(_t - pmod(_t, {width}L)) div {width}L")
+    dealt = times.withColumn("_own", own).select(
+        "*", F.explode(F.array(F.col("_own"), F.col("_own") - 1)).alias("_b"))
+    stretch = Window.partitionBy("_key", "_b").orderBy("_t").rangeBetween(0, width - 1)
+    counted = dealt.withColumn("_peak", F.sum("_n").over(stretch)).where("_b = _own")
+    best = F.min(F.struct((-F.col("_peak")).alias("less"), F.col("_t").alias("at")))
+    return counted.groupBy("_key").agg(F.sum("_n").alias("hits"), best.alias("_best")).select(
+        F.col("_key").alias(key), "hits", (-F.col("_best.less")).alias("peak"),
+        F.timestamp_micros("_best.at").alias("peak_start"))

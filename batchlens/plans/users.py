@@ -4,12 +4,13 @@ state tallies."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from batchlens.operators.aggregates import count_by_category, observe_categories
 from batchlens.operators.distinct import distinct_keys
-from batchlens.operators.ingest import project_user_fields
+from batchlens.operators.ingest import project_field, project_user_fields
 from batchlens.plans import sql
-from batchlens.session import read_table
+from batchlens.session import materialize, read_table
 from batchlens.sources.lines import read_lines
 from batchlens.sources.sinks import write_kv_text
 
@@ -44,6 +45,29 @@ def distinct_users_with_state_tallies(spark: SparkSession, tables_dir: str) -> D
     users, _ = user_ids_with_state_tallies(read_table(spark, tables_dir, TABLE))
     return users
 
+def user_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per user: (user_id, records, state, states, plan).
+
+    Exports contradict each other, so the state and the plan are each the one
+    that most lines of the user name, the smallest if several are named
+    equally often. ``states`` above 1 shows a contradiction. The directory is
+    stored in order of user ids, so that a look-up reads few row groups."""
+    lines = project_field(project_user_fields(read_table(spark, tables_dir, TABLE).select("line")), "line", 2, "plan")
+    named = lines.where(F.col("user_id") != "").groupBy("user_id", "state", "plan").agg(F.count("*").alias("n"))
+    values = F.array(*[F.struct(F.lit(c).alias("field"), F.nullif(F.col(c), F.lit("")).alias("value"))
+                       for c in ("state", "plan")])
+    votes = named.select("user_id", "n", F.inline(values)).groupBy("user_id", "field", "value").agg(F.sum("n").alias("n"))
+
+    def winner(field: str):
+        named_value = (F.col("field") == field) & F.col("value").isNotNull()
+        return F.min(F.when(named_value, F.struct((-F.col("n")).alias("less"), "value")))["value"].alias(field)
+
+    is_state = F.col("field") == "state"
+    users = votes.groupBy("user_id").agg(
+        F.sum(F.when(is_state, F.col("n"))).alias("records"), winner("state"),
+        F.count_if(is_state & F.col("value").isNotNull()).alias("states"), winner("plan"))
+    return materialize(users.repartitionByRange("user_id").sortWithinPartitions("user_id"), "user-directory")
+
 def run_users_by_state(spark: SparkSession, input_path: str) -> dict[str, int]:
     """Tally the user files below ``input_path`` as named job metrics of
     group ``State`` and print them after the job succeeds. Nothing is
@@ -79,3 +103,16 @@ USERS_BY_STATE_SQL = (
     f"WHEN state IS NULL OR state = '' THEN 'Null or Empty' WHEN state IN ('AL', 'AK') THEN state "
     f"ELSE 'Unknown' END AS category FROM ({_FIELDS})) GROUP BY category"
 )
+_NAMED = (
+    f"SELECT f[1] AS user_id, nullif(f[2], '') AS state, nullif(f[3], '') AS plan "
+    f"FROM (SELECT {sql.fields('line', chr(9))} AS f FROM user_lines) WHERE f[1] <> ''"
+)
+USER_DIRECTORY_SQL = (
+    f"WITH named AS ({_NAMED}), "
+    f"s AS (SELECT user_id, arg_min(state, (-n, state)) AS state, count(*) AS states FROM "
+    f"(SELECT user_id, state, count(*) AS n FROM named WHERE state IS NOT NULL GROUP BY 1, 2) GROUP BY 1), "
+    f"p AS (SELECT user_id, arg_min(plan, (-n, plan)) AS plan FROM "
+    f"(SELECT user_id, plan, count(*) AS n FROM named WHERE plan IS NOT NULL GROUP BY 1, 2) GROUP BY 1) "
+    f"SELECT user_id, records, state, coalesce(states, 0) AS states, plan FROM "
+    f"(SELECT user_id, count(*) AS records FROM named GROUP BY 1) LEFT JOIN s USING (user_id) LEFT JOIN p USING (user_id)"
+)

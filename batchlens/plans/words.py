@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.functions.text import tokens
 from batchlens.operators import aggregates
 from batchlens.operators.distinct import distinct_keys
 from batchlens.operators.ingest import explode_tokens
@@ -28,6 +29,14 @@ def distinct_lines_of(lines: DataFrame, line: str = "line") -> DataFrame:
     return distinct_keys(lines.select(F.col(line).alias("line")), "line")
 
 
+def neighbouring_words(lines: DataFrame, line: str = "line") -> DataFrame:
+    """(first_word, second_word) for every two neighbouring tokens of a line."""
+    words = lines.select(tokens(F.col(line)).alias("words")).where(F.size("words") > 1)
+    pair = F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("first_word"),
+                        F.expr("slice(words, 2, size(words) - 1)").alias("second_word"))
+    return words.select(F.inline(pair)).toDF("first_word", "second_word")
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each whitespace-delimited token occurs over the corpus."""
     return word_counts_of(read_table(spark, tables_dir, TABLE))
@@ -71,6 +80,24 @@ def corpus_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(index.repartitionByRange("word", "source_file").sortWithinPartitions("word"), "search-index")
 
 
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(first_word, second_word, count, score) of all neighbouring words of a
+    line. The score is positive if the two stand together more often than
+    chance would have it: count * ln(count * all pairs / (pairs with this first
+    word * pairs with this second word)).
+
+    The totals are written as tables, so that Spark can split the pairs of a
+    very frequent word over several tasks when it joins them."""
+    pairs = materialize(neighbouring_words(read_table(spark, tables_dir, TABLE)).groupBy(
+        "first_word", "second_word").agg(F.count("*").alias("count")), "word-pairs")
+    everything = pairs.agg(F.sum("count")).first()[0]
+    firsts, seconds = (materialize(pairs.groupBy(word).agg(F.sum("count").cast("double").alias(total)), total)
+                       for word, total in (("first_word", "firsts"), ("second_word", "seconds")))
+    pairs = pairs.join(firsts, "first_word").join(seconds, "second_word")
+    likeness = F.col("count") * F.lit(everything).cast("double") / (F.col("firsts") * F.col("seconds"))
+    return pairs.select("first_word", "second_word", "count", (F.col("count") * F.log(likeness)).alias("score"))
+
+
 def word_count_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts with each distinct line counted once."""
     return word_counts_of(dedup_lines(spark, tables_dir))
@@ -115,3 +142,10 @@ CORPUS_SEARCH_INDEX_SQL = (
     f"count(*) * ln((SELECT count(DISTINCT source_file) FROM text_lines) / any_value(files)) AS weight "
     f"FROM words JOIN files USING (word) GROUP BY word, source_file"
 )
+CORPUS_PHRASES_SQL = (
+    f"WITH lines AS (SELECT {sql.tokens('line')} AS t FROM text_lines WHERE line IS NOT NULL), "
+    f"pairs AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM lines WHERE len(t) > 1), "
+    f"counts AS (SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS count FROM pairs GROUP BY 1, 2) "
+    f"SELECT first_word, second_word, count, count * ln(count * (sum(count) OVER ())::DOUBLE "
+    f"/ ((sum(count) OVER (PARTITION BY first_word))::DOUBLE * sum(count) OVER (PARTITION BY second_word))) AS score FROM counts"
+)
