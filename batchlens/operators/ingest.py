@@ -203,15 +203,19 @@ def project_field(df: DataFrame, line: str, index: int, out: str, sep: str = "\t
     return df.withColumn(out, field(split_fields(F.col(line), sep), index))
 
 
-def fail_on_problems(parsed: DataFrame, problem: str = "problem") -> DataFrame:
+def fail_on_problems(parsed: DataFrame, problem: str = "problem", reasons: tuple[str, ...] = ()) -> DataFrame:
     """Stop the job at the first unusable row instead of quarantining it:
-    the fail-fast behaviour of classic line jobs.
+    the fail-fast behaviour of classic line jobs. If ``reasons`` are given,
+    only rows with such a problem stop the job.
 
-    The check sits in a filter, so it runs even when later steps prune the
-    ``problem`` column away.
+    The check decides which rows are emitted, so it runs even when later steps
+    prune the ``problem`` column away.
     """
-    check = F.assert_true(F.col(problem).isNull(), F.lit("input line rejected by the parser"))
-    return parsed.where(check.isNull())
+    fine = F.col(problem).isNull()
+    if reasons:
+        fine = fine | ~F.col(problem).isin(*reasons)
+    check = F.assert_true(fine, F.lit("input line rejected by the parser"))
+    return keep_where(parsed, check.isNull())
 
 
 def ingest_grades(df: DataFrame, line: str = "line", subject_file: str = "subject_file") -> DataFrame:

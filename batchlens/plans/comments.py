@@ -17,7 +17,13 @@ from batchlens.operators.ordering import top_k_distinct
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import refuse_existing, write_kv_text, write_quarantine, write_table, write_with_quarantine
+from batchlens.sources.sinks import (
+    refuse_existing,
+    usable_after_quarantine,
+    write_kv_text,
+    write_table,
+    write_with_quarantine,
+)
 
 TABLE = "comment_lines"
 
@@ -77,15 +83,16 @@ def _median_line(df: DataFrame) -> DataFrame:
 
 
 def run_hourly_median_stddev(spark: SparkSession, input_path: str, output_path: str,
-                             quarantine_path: str, mode: str = "errorifexists") -> None:
+                             quarantine_path: str | None, mode: str = "errorifexists") -> None:
     """Quarantine invalid lines and write one ``hour<TAB>median X stdDev Y``
-    line per hour, sorted by hour.
+    line per hour, sorted by hour. If ``quarantine_path`` is None, an invalid
+    line stops the job.
     Pass ``mode="overwrite"`` to replace an existing output folder."""
     refuse_existing(spark, mode, output_path, quarantine_path)
     parsed = ingest_timed_values(read_lines(spark, input_path, file_col="source_file"))
-    write_quarantine(parsed.where(F.col("problem").isNotNull()).select("source_file", "line", "problem"),
-                     quarantine_path, mode)
-    stats = median_stddev(usable(parsed), "hour", "value")
+    values = usable_after_quarantine(parsed, quarantine_path, ["hour", "value"], ["source_file", "line"],
+                                     reason_col="problem", mode=mode)
+    stats = median_stddev(values, "hour", "value")
     write_kv_text(_median_line(stats), output_path, ["hour", "stats"], order_by=["hour"], mode=mode)
 
 

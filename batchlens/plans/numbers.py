@@ -4,7 +4,6 @@ ascending numbering."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchlens.operators.aggregates import extremes
 from batchlens.operators.ingest import ingest_integers, usable
@@ -12,7 +11,7 @@ from batchlens.operators.ordering import sort_with_rank
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import refuse_existing, write_kv_text, write_quarantine, write_with_quarantine
+from batchlens.sources.sinks import refuse_existing, usable_after_quarantine, write_kv_text, write_with_quarantine
 
 TABLE = "number_lines"
 
@@ -40,27 +39,30 @@ def sort_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sort_with_rank(values, "value")
 
 
+def _values_of_files(spark: SparkSession, input_path: str, quarantine_path: str | None, mode: str) -> DataFrame:
+    parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
+    return usable_after_quarantine(parsed, quarantine_path, ["value"], ["source_file", "line"],
+                                   reason_col="problem", mode=mode)
+
+
 def run_value_extremes(spark: SparkSession, input_path: str, output_path: str,
-                       quarantine_path: str, mode: str = "errorifexists") -> None:
+                       quarantine_path: str | None, mode: str = "errorifexists") -> None:
     """Write ``stat<TAB>value`` text, max first, and quarantine invalid
-    lines. Pass ``mode="overwrite"`` to replace an existing output folder."""
+    lines. If ``quarantine_path`` is None, an invalid line stops the job. Pass ``mode="overwrite"`` to replace an existing output folder."""
     refuse_existing(spark, mode, output_path, quarantine_path)
-    parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
-    write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path, mode)
-    result = extremes(usable(parsed), "value")
+    result = extremes(_values_of_files(spark, input_path, quarantine_path, mode), "value")
     # 'max' sorts before 'min', so the ascending order writes max first.
     write_kv_text(result, output_path, ["stat", "value"], order_by=["stat"],
                   mode=mode, single_file=True)
 
 
 def run_sort_numbers(spark: SparkSession, input_path: str, output_path: str,
-                     quarantine_path: str) -> None:
+                     quarantine_path: str | None) -> None:
     """Write ``rank<TAB>value`` text in rank order (an existing output is an
-    error) and quarantine invalid lines."""
+    error) and quarantine invalid lines. If ``quarantine_path`` is None, an
+    invalid line stops the job."""
     refuse_existing(spark, "errorifexists", output_path, quarantine_path)
-    parsed = ingest_integers(read_lines(spark, input_path, file_col="source_file"))
-    write_quarantine(parsed.where(F.col("problem").isNotNull()).drop("value"), quarantine_path)
-    ranked = sort_with_rank(usable(parsed).select("value"), "value")
+    ranked = sort_with_rank(_values_of_files(spark, input_path, quarantine_path, "errorifexists"), "value")
     # The ranked rows come out already range-partitioned in rank order.
     write_kv_text(ranked, output_path, ["rank", "value"], mode="errorifexists")
 

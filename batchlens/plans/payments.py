@@ -13,7 +13,7 @@ from batchlens.operators.ordering import sort_with_rank, top_k_distinct
 from batchlens.plans import sql
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import refuse_existing, write_kv_text, write_quarantine, write_with_quarantine
+from batchlens.sources.sinks import refuse_existing, usable_after_quarantine, write_kv_text, write_with_quarantine
 
 TABLE = "payment_lines"
 
@@ -65,17 +65,16 @@ def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_top_payments(spark: SparkSession, input_path: str, output_path: str,
-                     quarantine_path: str, k: int = 5, mode: str = "errorifexists") -> None:
+                     quarantine_path: str | None, k: int = 5, mode: str = "errorifexists") -> None:
     """Quarantine lines with a bad payment field and write
-    ``rank<TAB>payment`` text in rank order.
+    ``rank<TAB>payment`` text in rank order. If ``quarantine_path`` is None,
+    such a line stops the job. Lines with another field count are skipped.
     Pass ``mode="overwrite"`` to replace an existing output folder."""
     refuse_existing(spark, mode, output_path, quarantine_path)
     parsed = ingest_payments(read_lines(spark, input_path, file_col="source_file"))
-    write_quarantine(
-        parsed.where(F.col("problem") == "bad payment").select("source_file", "line", F.col("problem").alias("reason")),
-        quarantine_path, mode,
-    )
-    top = top_k_distinct(usable(parsed), "payment", k)
+    paid = usable_after_quarantine(parsed, quarantine_path, ["payment"], ["source_file", "line"],
+                                   reasons=("bad payment",), mode=mode)
+    top = top_k_distinct(paid, "payment", k)
     write_kv_text(top, output_path, ["rank", "payment"], order_by=["rank"], mode=mode, single_file=True)
 
 

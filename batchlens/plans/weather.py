@@ -11,7 +11,7 @@ from batchlens.operators.ingest import ingest_weather, keep_where, slice_fixed_w
 
 from batchlens.session import read_table
 from batchlens.sources.lines import read_lines
-from batchlens.sources.sinks import refuse_existing, write_kv_text, write_quarantine, write_with_quarantine
+from batchlens.sources.sinks import refuse_existing, usable_after_quarantine, write_kv_text, write_with_quarantine
 
 TABLE = "weather_lines"
 READING_COLUMNS = ["record_id", "station", "year", "temperature", "quality", "valid"]
@@ -84,21 +84,29 @@ def monthly_temperature_departures(spark: SparkSession, tables_dir: str) -> Data
     ).withColumn("departure", F.col("mean") - F.col("normal"))
 
 
+def station_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(station, months, first_year, last_year, trend): is it getting warmer?
+    The trend is the slope of the straight line through the monthly departures,
+    which leave the seasons out, in tenths of a degree a year. It is null for a
+    station with one year only, and 0 if nearer to 0 than a millionth."""
+    months = monthly_temperature_departures(spark, tables_dir).withColumn("year", F.col("year").cast("int"))
+    stations = months.groupBy("station").agg(
+        F.count("*").alias("months"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.regr_slope("departure", "year").alias("slope"))
+    slope = F.when(F.abs("slope") < 1e-6, 0.0).otherwise(F.col("slope"))
+    return stations.withColumn("trend", F.when(F.col("first_year") < F.col("last_year"), slope)).drop("slope")
+
+
 def run_max_temperature(spark: SparkSession, input_path: str, output_path: str,
-                        quarantine_path: str) -> None:
+                        quarantine_path: str | None) -> None:
     """Yearly maxima of the weather files below ``input_path`` as
     ``year<TAB>max`` text sorted by year (an existing output is an error),
-    with unparsable lines and their reason written to ``quarantine_path``."""
+    with unparsable lines and their reason written to ``quarantine_path``. If
+    that is None, an unparsable line stops the job."""
     refuse_existing(spark, "errorifexists", output_path, quarantine_path)
-    lines = read_lines(spark, input_path, file_col="source_file")
-    parsed = ingest_weather(lines)
-    write_quarantine(
-        parsed.where(F.col("problem").isNotNull()).select("source_file", "line", F.col("problem").alias("reason")),
-        quarantine_path,
-    )
-    result = max_by_key(
-        keep_where(parsed, F.col("problem").isNull() & F.col("valid")), "year", "temperature", "max_temperature"
-    )
+    parsed = ingest_weather(read_lines(spark, input_path, file_col="source_file"))
+    readings = usable_after_quarantine(parsed, quarantine_path, ["year", "temperature", "valid"], ["source_file", "line"])
+    result = max_by_key(readings.where(F.col("valid")), "year", "temperature", "max_temperature")
     write_kv_text(result, output_path, ["year", "max_temperature"], order_by=["year"], mode="errorifexists")
 
 
@@ -145,3 +153,10 @@ MONTHLY_TEMPERATURE_DEPARTURES_SQL = (
     f"SELECT station, year, month, avg(temperature) AS mean, any_value(normal) AS normal, "
     f"avg(temperature) - any_value(normal) AS departure FROM readings JOIN normals USING (station, month) GROUP BY 1, 2, 3"
 )
+STATION_TEMPERATURE_TREND_SQL = (
+    f"WITH months AS (SELECT station, CAST(year AS INTEGER) AS year, departure FROM ({MONTHLY_TEMPERATURE_DEPARTURES_SQL})), "
+    f"centred AS (SELECT *, year - avg(year) OVER (PARTITION BY station) AS x FROM months), "
+    f"lines AS (SELECT station, count(*) AS months, min(year) AS first_year, max(year) AS last_year, "
+    f"CASE WHEN min(year) < max(year) THEN sum(x * departure) / sum(x * x) END AS slope FROM centred GROUP BY station) "
+    f"SELECT station, months, first_year, last_year, CASE WHEN abs(slope) < 1e-6 THEN 0 ELSE slope END AS trend FROM lines"
+)

@@ -8,6 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.operators.ingest import fail_on_problems, keep_where, usable
+from batchlens.session import materialize
+
 
 def render_tsv(cols: Sequence[str | Column], trailing_tab: bool = False) -> Column:
     """One text line from columns joined by tabs; a null renders as an empty
@@ -82,14 +85,37 @@ def write_with_quarantine(parsed: DataFrame, path: str, typed: Sequence[str], ra
     with_status(parsed, typed, raw, problem).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
-def refuse_existing(spark: SparkSession, mode: str, *paths: str) -> None:
-    """Stop a job that may not replace an output before it writes any."""
+def refuse_existing(spark: SparkSession, mode: str, *paths: str | None) -> None:
+    """Stop a job that may not replace an output before it writes any.
+    Outputs that the job doesn't write are None."""
     for path in paths if mode == "errorifexists" else ():
+        if path is None:
+            continue
         target = spark._jvm.org.apache.hadoop.fs.Path(path)
         if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
             raise AnalysisException(f"{path} exists already; nothing was written")
 
 
-def write_quarantine(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rejected input rows (with their reason) as Parquet."""
-    rows.write.mode(mode).parquet(path)
+def usable_after_quarantine(parsed: DataFrame, quarantine_path: str | None, typed: Sequence[str], raw: Sequence[str],
+                            reasons: tuple[str, ...] = (), reason_col: str = "reason",
+                            mode: str = "errorifexists") -> DataFrame:
+    """The usable rows of a parse (columns ``typed``), once its rejected rows
+    (columns ``raw`` and the reason) are written to ``quarantine_path``.
+
+    Only rows rejected for one of ``reasons`` are written, if any are given;
+    others are skipped. Without a ``quarantine_path`` such a row stops the
+    job, when the usable rows are first read.
+
+    The text is parsed once. Both kinds of rows go to one table below the
+    shared folder, where usable rows keep no raw text, and are read from there.
+    """
+    if quarantine_path is None:
+        return usable(fail_on_problems(parsed, reasons=reasons)).select(*typed)
+    problem = F.col("problem")
+    rejected = problem.isin(*reasons) if reasons else problem.isNotNull()
+    wanted = keep_where(parsed, problem.isNull() | rejected)
+    once = materialize(wanted.select(
+        *typed, *[F.when(problem.isNotNull(), F.col(c)).alias(f"raw_{c}") for c in raw], "problem"), "parsed")
+    once.where(problem.isNotNull()).select(
+        *[F.col(f"raw_{c}").alias(c) for c in raw], problem.alias(reason_col)).write.mode(mode).parquet(quarantine_path)
+    return once.where(problem.isNull()).select(*typed)

@@ -94,33 +94,40 @@ class StoredTable:
         return v
 
 
-def batch_attempt_path(path: str, batch_id: int) -> str:
+def batch_attempt_path(path: str, batch_id: int, whole: bool = False) -> str:
     """A new folder for one attempt at writing micro-batch ``batch_id``.
 
     A replayed micro-batch writes a fresh attempt instead of replacing the
-    earlier one; the attempts of one batch hold the same rows.
+    earlier one; the attempts of one batch hold the same rows. ``whole`` marks
+    an attempt that holds the whole table as of this batch, so that readers
+    need no earlier one.
     """
-    return f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    return f"{path}/batch_id={batch_id}/attempt={'whole-' if whole else ''}{uuid.uuid4().hex}"
 
 
-def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+def committed_batches(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
     """For each ``batch_id=N`` below ``path`` with a finished attempt (Spark's
-    ``_SUCCESS`` marker present), the folder of one such attempt, by id."""
+    ``_SUCCESS`` marker present), the folder of one such attempt, by id.
+    Batches older than the newest that holds the whole table are left out, and
+    so are those from ``before`` on."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return {}
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    ids = [int(n[9:]) for n in names if n.startswith("batch_id=") and n[9:].isdigit()]
     out = {}
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not (name.startswith("batch_id=") and name[9:].isdigit()):
+    for batch_id in sorted(ids, reverse=True):
+        if before is not None and batch_id >= before:
             continue
-        attempts = sorted(a.getPath().getName() for a in fs.listStatus(st.getPath()))
-        for attempt in attempts:
-            folder = f"{path}/{name}/{attempt}"
-            if attempt.startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
-                out[int(name[9:])] = folder
+        batch = f"{path}/batch_id={batch_id}"
+        attempts = sorted(a.getPath().getName() for a in fs.listStatus(jvm.org.apache.hadoop.fs.Path(batch)))
+        done = [a for a in attempts if a.startswith("attempt=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{batch}/{a}/_SUCCESS"))]
+        if done:
+            out[batch_id] = f"{batch}/{done[0]}"
+            if done[0].startswith("attempt=whole-"):
                 break
     return dict(sorted(out.items()))
 

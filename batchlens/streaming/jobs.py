@@ -64,7 +64,7 @@ class StreamJob:
 def _running(agg: DataFrame, folder: str, keys: list[str], values: list[str], schema: str,
              available_now: bool) -> tuple[StreamingQuery, Callable[[], DataFrame]]:
     spark = agg.sparkSession
-    q = start_update_query(agg, f"{folder}/table", f"{folder}/checkpoint", available_now)
+    q = start_update_query(agg, f"{folder}/table", f"{folder}/checkpoint", keys, available_now)
     return q, lambda: current_rows(spark, f"{folder}/table", keys, values, schema)
 
 
@@ -111,10 +111,10 @@ def _folding_writer(folder: str, partial: Callable[[DataFrame], DataFrame],
             bad = batch.where(F.col("problem").isNotNull()).select(*raw_cols, F.col("problem").alias("reason"))
             bad.write.mode("errorifexists").parquet(batch_attempt_path(quarantine, batch_id))
             part = partial(usable(batch))
-            prior = [folder for b, folder in committed_batches(spark, table).items() if b < batch_id]
+            prior = list(committed_batches(spark, table, before=batch_id).values())
             if prior:
                 part = combine(spark.read.parquet(prior[-1]), part)
-            part.write.mode("errorifexists").parquet(batch_attempt_path(table, batch_id))
+            part.write.mode("errorifexists").parquet(batch_attempt_path(table, batch_id, whole=True))
         finally:
             batch.unpersist()
     return write
@@ -211,14 +211,14 @@ def _first_seen_writer(folder: str, key: str) -> Callable[[DataFrame, int], None
                 return
             now = times["t"]
             fresh = batch.where(F.col("_first") == F.col("_last")).select(key)
-            earlier = [(b, f) for b, f in committed_batches(spark, marks).items() if b < batch_id]
+            earlier = list(committed_batches(spark, marks, before=batch_id).items())
             if earlier and spark.read.parquet(earlier[-1][1]).first()["t"] == now:
                 before = committed_batches(spark, table).get(earlier[-1][0])
                 if before:
                     fresh = fresh.join(spark.read.parquet(before).select(key), key, "left_anti")
             fresh.write.mode("errorifexists").parquet(batch_attempt_path(table, batch_id))
             spark.createDataFrame([(now,)], "t timestamp").write.mode("errorifexists").parquet(
-                batch_attempt_path(marks, batch_id)
+                batch_attempt_path(marks, batch_id, whole=True)
             )
         finally:
             batch.unpersist()

@@ -126,12 +126,27 @@ def test_replayed_micro_batches_are_not_counted_twice(spark, scratch):
 
     counts = os.path.join(scratch, "counts")
     updates = spark.createDataFrame([("a", 2)], "word string, count bigint")
-    changed_rows_writer(counts)(updates, 0)
-    changed_rows_writer(counts)(updates, 0)
+    changed_rows_writer(counts, ["word"])(updates, 0)
+    changed_rows_writer(counts, ["word"])(updates, 0)
     assert [tuple(r) for r in current_rows(spark, counts, ["word"], ["count"], "word string, count bigint")
             .collect()] == [("a", 2)]
 
 
+def test_many_small_batches_leave_few_to_read(spark, scratch):
+    from batchlens.sources.stored import committed_batches
+    from batchlens.streaming.publish import changed_rows_writer, current_rows
+
+    write = changed_rows_writer(scratch, ["word"], batches_per_fold=4)
+    schema, want = "word string, count bigint", {}
+    for n in range(11):
+        changed = {"every": n, f"third-{n % 3}": 10 * n, None: -n}
+        want |= changed
+        for _ in range(2 if n in (4, 7) else 1):  # some batches are replayed
+            write(spark.createDataFrame(list(changed.items()), schema), n)
+        assert dict(map(tuple, current_rows(spark, scratch, ["word"], ["count"], schema).collect())) == want
+        assert len(committed_batches(spark, scratch)) <= 4
+
+
 def test_first_seen_keys_append_once_even_if_batches_share_a_time(spark, scratch):
     import datetime as dt
 

@@ -141,6 +141,31 @@ def test_top_payment_job(spark, scratch):
     assert [r["line"] for r in spark.read.parquet(bad).collect()] == ["3,a, 9,x"]
 
 
+FAIL_FAST = {
+    # job: a file of made-up lines that it takes, and one more that stops it
+    numbers.run_value_extremes: (["3", "", "-4"], "4x"),
+    numbers.run_sort_numbers: (["3", "", "-4"], "99999999999"),
+    payments.run_top_payments: (["1,a,50,x", "too,short"], "2,a, 9,x"),
+    grades.run_mean_score_by_student: (["ann\t70", "bo\t1\tmore"], "cy\tB+"),
+    comments.run_hourly_median_stddev: (["2020-03-05T09:00:00.000\t1"], "2020-03-05T09:00:00.000\tone"),
+    weather.run_max_temperature: (["0" * 15 + "1949" + "0" * 26 + "+01111"], "short"),
+}
+
+
+@pytest.mark.parametrize("job", FAIL_FAST, ids=lambda j: j.__name__)
+def test_a_bad_line_stops_the_job_if_there_is_no_quarantine(spark, scratch, job):
+    good, bad = FAIL_FAST[job]
+    src = os.path.join(scratch, "in")
+    write_files(src, {"a": good})
+    job(spark, src, os.path.join(scratch, "out"), None)
+    job(spark, src, os.path.join(scratch, "checked"), os.path.join(scratch, "bad"))
+    assert output_lines(os.path.join(scratch, "out")) == output_lines(os.path.join(scratch, "checked")) != []
+    write_files(src, {"b": [bad]})
+    with pytest.raises(Exception, match="input line rejected by the parser"):
+        job(spark, src, os.path.join(scratch, "out2"), None)
+    assert not os.path.exists(os.path.join(scratch, "out2", "_SUCCESS"))
+
+
 def test_bloom_train_from_key_files_then_screen_text_files(spark, scratch):
     from batchlens.operators.bloom import load_bloom
     from batchlens.plans import screening
