@@ -9,8 +9,10 @@ from batchlens.session import materialize
 
 
 def _pointed_at_hub(pairs: DataFrame) -> DataFrame:
-    """Give each row (node, other) the smallest node next to ``node``."""
-    hubs = pairs.groupBy("node").agg(F.min("other").alias("least"))
+    """Give each row (node, other) the smallest node next to ``node``. These
+    are a table of their own, since Spark splits a node that very many links
+    lead to only if neither side of the join is an aggregate."""
+    hubs = materialize(pairs.groupBy("node").agg(F.min("other").alias("least")), "hubs")
     return pairs.join(hubs, "node").select(
         "node", "other", F.least("node", "least").alias("hub"))
 
