@@ -119,10 +119,14 @@ def maybe_repeated(anchors: np.ndarray, bits: np.ndarray, cells: int) -> np.ndar
     return found
 
 
-def chunks_of(text: bytes, width: int, bits: np.ndarray, cells: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(start, length, windows) of each chunk of neighbouring windows
-    that may be repeated. Chunks of windows that stand earlier in the same
-    text have no list of windows, since they need no comparison."""
+def chunks_of(text: bytes, width: int, bits: np.ndarray,
+              cells: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(start, length, windows, marks) of each chunk of neighbouring windows
+    that may be repeated. Windows are 64-bit hashes. A mark is 32 bits of the
+    window's anchor, a hash of other words with other constants, so that two
+    windows taken for equal agree in 96 bits. Neighbours mostly share their
+    mark, which compresses well. Chunks of windows that stand earlier in the
+    same text have no lists, since they need no comparison."""
     hashes = word_hashes(text)
     if len(hashes) < width:
         return
@@ -131,6 +135,7 @@ def chunks_of(text: bytes, width: int, bits: np.ndarray, cells: int) -> Iterator
     if not len(places):
         return
     windows = run_hashes(hashes, width, 2)[places]
+    marks = (anchors[places] >> np.uint64(32)).astype(np.uint32).view(np.int32)
     first = np.zeros(len(places), bool)
     first[np.unique(windows, return_index=True)[1]] = True
     anchors = anchors[places]
@@ -138,7 +143,8 @@ def chunks_of(text: bytes, width: int, bits: np.ndarray, cells: int) -> Iterator
     new = np.flatnonzero((np.diff(places) > 1) | cut | (first[1:] != first[:-1])) + 1
     signed = windows.view(np.int64)
     for a, b in zip([0, *new], [*new, len(places)]):
-        yield int(places[a]), int(b - a), signed[a:b] if first[a] else signed[:0]
+        end = b if first[a] else a
+        yield int(places[a]), int(b - a), signed[a:end], marks[a:end]
 
 
 def _shared(rows: DataFrame, *key: str) -> DataFrame:
@@ -161,13 +167,14 @@ def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
             rows = [(n, *chunk) for n, text in enumerate(batch.column(1).to_pylist())
                     for chunk in chunks_of(text, width, bits, cells)]
             if rows:
-                owner, start, length, windows = zip(*rows)
+                owner, start, length, windows, marks = zip(*rows)
                 yield {"id": batch.column(0).take(pa.array(owner)), "start": pa.array(start, pa.int32()),
                        "length": pa.array(length, pa.int32()),
-                       "windows": pa.array(windows, pa.list_(pa.int64()))}
+                       "windows": pa.array(windows, pa.list_(pa.int64())),
+                       "marks": pa.array(marks, pa.list_(pa.int32()))}
 
     chunks = materialize(map_rows(texts, f"id {kind.simpleString()}, start int, length int, "
-                                  "windows array<bigint>", find), "chunks")
+                                  "windows array<bigint>, marks array<int>", find), "chunks")
     within = chunks.where(F.size("windows") == 0).select("id", "start", "length")
     across = chunks.where(F.size("windows") > 0).withColumns(
         {"h1": F.xxhash64("windows"), "h2": F.xxhash64(F.lit(1), "windows")})
@@ -176,14 +183,14 @@ def repeated_passages(texts: DataFrame, width: int) -> DataFrame:
     owners = materialize(_shared(across, "h1", "h2"), "chunk-owners")
     owned = materialize(across.drop("length").join(owners, ["h1", "h2"], "left").select(
         "id", "start", F.size("windows").alias("length"),
-        F.when(F.coalesce(F.col("id") == F.col("first"), F.lit(True)), F.col("windows")).alias("windows")),
-        "owned-chunks")
+        *[F.when(F.coalesce(F.col("id") == F.col("first"), F.lit(True)), F.col(c)).alias(c)
+          for c in ("windows", "marks")]), "owned-chunks")
     whole = owned.where("windows is null").select("id", "start", "length")
     single = owned.where("windows is not null").select(
-        "id", F.posexplode("windows").alias("place", "window"), "start").select(
-        "id", (F.col("start") + F.col("place")).alias("start"), "window")
-    earliest = materialize(_shared(single, "window"), "window-owners")
-    parted = single.join(earliest, "window").where("id > first").select(
+        "id", F.posexplode(F.arrays_zip("windows", "marks")).alias("place", "window"), "start").select(
+        "id", (F.col("start") + F.col("place")).alias("start"), "window.*")
+    earliest = materialize(_shared(single, "windows", "marks"), "window-owners")
+    parted = single.join(earliest, ["windows", "marks"]).where("id > first").select(
         "id", "start", F.lit(1).alias("length"))
     return within.union(whole).union(parted)
 
@@ -199,7 +206,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 20, id_col: str
     that share an id are copies of one document and get the same result. A
     row whose id is null keeps its words and doesn't count.
 
-    Runs are compared by 64-bit hashes.
+    Runs are compared by 96 bits of hashes.
     """
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     passages = repeated_passages(texts.where("id is not null"), window_words).groupBy("id").agg(
