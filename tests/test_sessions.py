@@ -6,7 +6,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from batchlens.operators.sessions import sessions
+from batchlens.operators.sessions import busiest_stretch, sessions, sessions_by_value
 
 BASE = dt.datetime(2026, 10, 1)
 
@@ -66,3 +66,29 @@ def test_utc_day_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row["a"], row["b"]) == (dt.date(2026, 10, 1), dt.date(2026, 9, 30))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(raw=EVENTS, gap=st.integers(1, 40))
+def test_values_and_bursts_match_direct_computation(spark, raw, gap):
+    events = [(k, BASE + dt.timedelta(seconds=s), n, "xyz"[s % 3]) for n, (k, s) in enumerate(raw)]
+    df = spark.createDataFrame(events + [(None, BASE, 0, "x"), ("a", None, 0, "x")],
+                               "client string, t timestamp, n long, page string")
+    visits = []
+    for key, t, _, page in sorted(events):
+        if visits and visits[-1][0] == key and t - visits[-1][1] <= dt.timedelta(seconds=gap):
+            visits[-1][1] = t
+            visits[-1][2].append(page)
+        else:
+            visits.append([key, t, [page]])
+    pages = [v[2] for v in visits]
+    want = [(p, sum(p in v for v in pages), sum(v[0] == p for v in pages),
+             sum(v[-1] == p for v in pages), sum(v == [p] for v in pages)) for p in sorted({e[3] for e in events})]
+    assert sorted(map(tuple, sessions_by_value(df, "client", "t", "n", "page", gap).collect())) == want
+
+    bursts = []
+    for key in sorted({e[0] for e in events}):
+        times = sorted(t for k, t, *_ in events if k == key)
+        inside = [sum(t <= u < t + dt.timedelta(seconds=gap) for u in times) for t in times]
+        bursts.append((key, len(times), max(inside), times[inside.index(max(inside))]))
+    assert sorted(map(tuple, busiest_stretch(df, "client", "t", gap).collect())) == bursts
