@@ -11,6 +11,7 @@ from batchlens.operators import aggregates
 from batchlens.operators.distinct import distinct_keys
 from batchlens.operators.ingest import explode_tokens
 from batchlens.operators.ordering import top_k_counts
+from batchlens.operators.topics import topic_mix
 from batchlens.plans import sql
 from batchlens.session import materialize, read_table
 from batchlens.sources.lines import read_lines
@@ -98,6 +99,12 @@ def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("first_word", "second_word", "count", (F.col("count") * F.log(likeness)).alias("score"))
 
 
+def corpus_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(source_file, topic, share, words): what the corpus is about, as ten
+    topics with their most likely words, and every file's mix of them."""
+    return topic_mix(read_table(spark, tables_dir, TABLE), "line", "source_file")
+
+
 def word_count_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts with each distinct line counted once."""
     return word_counts_of(dedup_lines(spark, tables_dir))
