@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,10 @@ from batchlens.session import materialize
 
 #: Words in over this share of all lines say nothing about a topic.
 COMMON_SHARE = 0.1
+#: The part of all lines that each pass learns from.
+PASS_SHARE = 0.1
+#: Words that a task looks at together.
+AT_ONCE = 1 << 13
 
 
 def topic_words(text: Column) -> Column:
@@ -29,6 +37,118 @@ def topic_vocabulary(words: DataFrame, size: int) -> list[str]:
     return [r.word for r in telling.orderBy(F.desc("lines"), "word").limit(size).collect()]
 
 
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of log gamma, by its series for large numbers."""
+    below = sum(1 / (x + n) for n in range(6))
+    x = x + 6
+    square = 1 / (x * x)
+    return np.log(x) - 0.5 / x - square * (1 / 12 - square * (1 / 120 - square / 252)) - below
+
+
+def trigamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of ``digamma``."""
+    below = sum(1 / (x + n) ** 2 for n in range(6))
+    x = x + 6
+    square = 1 / (x * x)
+    return 1 / x + square / 2 + square / x * (1 / 6 - square * (1 / 30 - square / 42)) + below
+
+
+def with_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Lines that hold a word of the vocabulary."""
+    return batch.filter(pc.greater(pc.list_value_length(batch["features"].field("indices")), 0))
+
+
+def word_counts(features: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(places of lines, their distinct words' numbers, how often each occurs)
+    of lines that hold equally many distinct words, at least one."""
+    words, times = features.field("indices"), features.field("values")
+    starts, lengths = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py(), words.value_lengths().to_numpy()
+    numbers, counts = words.flatten().to_numpy(), times.flatten().to_numpy()
+    order = np.argsort(lengths, kind="stable")
+    for alike in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
+        length = int(lengths[alike[0]])
+        at_once = max(1, AT_ONCE // length)
+        for n in range(0, len(alike), at_once):
+            lines = alike[n:n + at_once]
+            places = starts[lines][:, None] + np.arange(length)
+            yield lines, numbers[places], counts[places]
+
+
+def line_topics(likely: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The topics' weights in each line, and in each of its words.
+
+    ``likely`` (lines x words x topics) says how likely each topic has each
+    word. Weights of lines and of words follow from each other, in turn, until
+    a line's weights change by less than a thousandth on average.
+    """
+    def shares(weights: np.ndarray, likely: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each word gives to a topic is the product of both and ``likely``."""
+        topics = np.exp(digamma(weights))
+        return topics, counts / ((likely @ topics[:, :, None])[:, :, 0] + 1e-100)
+
+    weights = np.ones((len(counts), len(prior)))
+    unsettled, rest = np.arange(len(counts)), (likely, counts)
+    while len(unsettled):
+        before = weights[unsettled]
+        topics, words = shares(before, *rest)
+        now = prior + topics * (words[:, None, :] @ rest[0])[:, 0]
+        weights[unsettled] = now
+        changing = np.abs(now - before).mean(axis=1) > 1e-3
+        if 4 * changing.sum() <= 3 * len(changing):
+            unsettled, rest = unsettled[changing], (rest[0][changing], rest[1][changing])
+    topics, words = shares(weights, likely, counts)
+    return weights, topics[:, None, :] * words[:, :, None] * likely
+
+
+def learn_topics(features: DataFrame, n_words: int, topics: int, passes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """(weights of words x topics, prior weight of each topic) by online
+    variational Bayes for latent Dirichlet allocation (Hoffman et al., 2010).
+
+    Tasks find the topics of their lines' words. Spark adds them up for each
+    word, so the driver gets one row a word.
+    """
+    names = [f"topic{n}" for n in range(topics)]
+    # without a pass, Spark's model holds the random weights that it starts from
+    start = LDA(k=topics, maxIter=0, seed=seed, optimizer="online").fit(features)
+    weights, prior = start.topicsMatrix().toArray(), np.full(topics, 1 / topics)
+    for n in range(passes):
+        likely = np.exp(digamma(weights) - digamma(weights.sum(axis=0)))
+
+        def found(batches: Iterator[pa.RecordBatch], likely: np.ndarray = likely,
+                  prior: np.ndarray = prior) -> Iterator[pa.RecordBatch]:
+            # the last row adds up the logarithms of the lines' shares
+            sums, lines = np.zeros((n_words + 1, topics)), 0
+            for batch in map(with_words, batches):
+                for places, numbers, counts in word_counts(batch["features"]):
+                    of_lines, of_words = line_topics(likely[numbers], counts, prior)
+                    np.add.at(sums, numbers, of_words)
+                    sums[-1] += (digamma(of_lines) - digamma(of_lines.sum(axis=1, keepdims=True))).sum(axis=0)
+                    lines += len(places)
+            used = np.flatnonzero(sums.any(axis=1))
+            counted = np.where(used == n_words, lines, 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used, pa.int32()), pa.array(counted, pa.int64()), *map(pa.array, sums[used].T)],
+                ["word", "lines", *names])
+
+        parts = features.sample(True, PASS_SHARE, seed + n).mapInArrow(
+            found, ", ".join(["word int", "lines long", *[f"{name} double" for name in names]]))
+        table = parts.groupBy("word").agg(*[F.sum(name).alias(name) for name in ("lines", *names)]).toArrow()
+        lines = sum(table["lines"].to_pylist())
+        if not lines:
+            continue
+        sums = np.zeros((n_words + 1, topics))
+        sums[table["word"].to_numpy()] = np.column_stack([table[name].to_numpy() for name in names])
+        step = (1025 + n) ** -0.51
+        weights = (1 - step) * weights + step * (sums[:-1] / PASS_SHARE + 1 / topics)
+        # a Newton step towards the prior that makes the lines' shares likeliest
+        slope = digamma(prior.sum()) - digamma(prior) + sums[-1] / lines
+        bend = -trigamma(prior)
+        shift = (slope / bend).sum() / (1 / trigamma(prior.sum()) + (1 / bend).sum())
+        moved = prior - step * (slope - shift) / bend
+        prior = moved if (moved > 0).all() else prior
+    return weights, prior
+
+
 def topic_mix(lines: DataFrame, text: str, group: str, topics: int = 10, vocabulary: int = 1 << 15,
               typical: int = 10, passes: int = 20, seed: int = 1) -> DataFrame:
     """(group, topic: int, share: double, words: array<string>): how much of
@@ -37,7 +157,7 @@ def topic_mix(lines: DataFrame, text: str, group: str, topics: int = 10, vocabul
 
     Topics are learned by latent Dirichlet allocation with a line as the unit,
     so few large groups do as well as many small ones. Each of the ``passes``
-    learns from a tenth of the lines, drawn anew. The mix covers all lines that
+    learns from a tenth of the lines, drawn anew, many lines at once. The mix covers all lines that
     hold a word of the vocabulary, each weighted by its number of words. The
     driver and every task hold ``topics`` x ``vocabulary`` numbers, whatever
     the size of the corpus. A group without any word of the vocabulary has no
@@ -50,14 +170,23 @@ def topic_mix(lines: DataFrame, text: str, group: str, topics: int = 10, vocabul
     if not listed:
         return lines.sparkSession.createDataFrame([], f"`{group}` {kind}, topic int, share double, words array<string>")
     counter = CountVectorizerModel.from_vocabulary(listed, "words", "features")
-    counts = materialize(counter.transform(words).select("_group", "features", F.size("words").alias("_n")), "topic-counts")
-    model = LDA(k=topics, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=0.1,
-                topicDistributionCol="_mix").fit(counts)
-    typical_words = F.create_map(*[part for row in model.describeTopics(typical).collect() for part in (
-        F.lit(row.topic), F.array(*[F.lit(listed[n]) for n in row.termIndices]))])
-    # a line without any word of the vocabulary has a mix of zeros
-    mixes = model.transform(counts).select("_group", "_n", vector_to_array("_mix").alias("_mix")).where(
-        F.array_max("_mix") > 0)
+    counts = materialize(counter.transform(words).select("_group", F.size("words").alias("_n"), "features"), "topic-counts")
+    weights, prior = learn_topics(counts.select("features"), len(listed), topics, passes, seed)
+    typical_words = F.create_map(*[part for topic, row in enumerate(weights.T) for part in (
+        F.lit(topic), F.array(*[F.lit(listed[n]) for n in np.argsort(-row, kind="stable")[:typical]]))])
+    likely = np.exp(digamma(weights) - digamma(weights.sum(axis=0)))
+
+    def mixes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(with_words, batches):
+            shares = np.empty((len(batch), topics))
+            for places, numbers, counts in word_counts(batch["features"]):
+                of_lines, _ = line_topics(likely[numbers], counts, prior)
+                shares[places] = of_lines / of_lines.sum(axis=1, keepdims=True)
+            mix = pa.FixedSizeListArray.from_arrays(shares.ravel(), topics)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), mix.cast(pa.list_(pa.float64()))],
+                                             ["_group", "_n", "_mix"])
+
+    mixes = counts.select("_group", "_n", "features").mapInArrow(mixes_of, f"_group {kind}, _n int, _mix array<double>")
     mix = mixes.select("_group", "_n", F.posexplode("_mix").alias("topic", "_part")).groupBy("_group", "topic").agg(
         (F.sum(F.col("_n") * F.col("_part")) / F.sum("_n")).alias("share"))
     return mix.select(F.col("_group").alias(group), "topic", "share", typical_words[F.col("topic")].alias("words"))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from batchlens.operators.topics import topic_mix, topic_vocabulary, topic_words
+from batchlens.operators.topics import digamma, line_topics, topic_mix, topic_vocabulary, topic_words
 
 # themes of made-up words
 THEMES = {theme: [theme + a + b for a in "abcdef" for b in "abcdefghij"] for theme in ("sea", "sky")}
@@ -48,3 +51,19 @@ def test_text_without_words_has_no_topics(spark):
     for rows in ([], [("a", None), ("a", "1 2")]):
         found = topic_mix(spark.createDataFrame(rows, "file string, line string"), "line", "file")
         assert found.columns == ["file", "topic", "share", "words"] and not found.collect()
+
+
+def test_weights_of_many_lines_at_once_are_those_of_sparks_model(spark):
+    rng = random.Random(7)
+    lines = [Vectors.sparse(40, {w: float(rng.randint(1, 3)) for w in rng.sample(range(20 * (n % 2), 20 + 20 * (n % 2)), 5)})
+             for n in range(400)]
+    features = spark.createDataFrame([(line,) for line in lines], ["features"])
+    model = LDA(k=3, maxIter=5, seed=1, optimizer="online").fit(features)
+    expected = np.array([r.topicDistribution.toArray() for r in model.transform(features).collect()])
+    weights = model.topicsMatrix().toArray()
+    likely = np.exp(digamma(weights) - digamma(weights.sum(axis=0)))
+    words = np.array([line.indices for line in lines])
+    found, of_words = line_topics(likely[words], np.array([line.values for line in lines]),
+                                  model.estimatedDocConcentration().toArray())
+    assert found / found.sum(axis=1, keepdims=True) == pytest.approx(expected, abs=0.01)
+    assert of_words.sum(axis=(1, 2)) == pytest.approx([line.values.sum() for line in lines])
