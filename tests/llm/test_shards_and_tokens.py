@@ -16,7 +16,7 @@ import corpus_pipeline
 from batchlens.llm.packing import hilbert_key, pack_sequences
 from batchlens.llm.sharding import assign_shards, cuts, smallest_capacity
 from batchlens.llm.token_files import EliasFano, read_token_files, write_token_files
-from batchlens.llm.tokens import Encoder
+from batchlens.llm.tokens import LETTERS, Encoder
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
@@ -90,6 +90,30 @@ def test_random_texts_get_the_ids_of_the_plain_call(name):
         assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+class NoTexts:
+    """Stands in for a tokenizer that must not be given any text."""
+
+    def encode_batch(self, texts: list[str], **_) -> list:
+        assert texts == []
+        return []
+
+    encode_batch_fast = encode_batch
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_plain_words_go_straight_to_the_model(name):
+    rng = random.Random(13)
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(tokenizer_file(name))
+    letters = [c for c in LETTERS if ord(c) in encoder.spelling]
+    # made-up words, some with marks behind them, some at the start of a line
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 7)) + rng.choices("!#.,'$\"-_>/", k=rng.randint(0, 3)))
+             for _ in range(20_000)]
+    texts = ["\n".join([" ".join(words[n:n + 3]), words[n + 3]]) for n in range(0, len(words), 4)]
+    encoder.tokenizer = NoTexts()
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_the_curve_visits_each_place_by_single_steps():
     points = np.array(list(product(range(8), repeat=3)))
     keys = hilbert_key(points, bits=3)
