landing_pages: read where visits begin and end off the buckets

Symptom: landing_pages shuffled 267 MB for a log of 0.03 GB (1.0 million lines), about nine times what it read.
Evidence: Events were grouped by client, half hour and page (54 MB) before being grouped by client and half hour, and every visit was then put together again in one more shuffle (32 MB) only to find its first and last page.
Fix: Group the events by client and half hour at once, mark there which half hours open or close a visit, and take first and last pages from those rows; line ids no longer travel into the per-client window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 613 s, shuffle 2.85 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.65 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 269 -> 252 MB; at 6 GB of input CPU 2720 -> 2142 s, shuffle 17.14 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.96 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 711 -> 513 s, shuffle 2.85 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.65 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 269 -> 252 MB.

@@ -94,33 +94,34 @@ def sessions_by_value(df: DataFrame, key: str, time: str, order: str, value: str
     those that consist of one event, with this value.
 
     Sessions are those of ``sessions``; equal times stand in order of
-    ``order``. Rows with a null key or time are left out. Events are reduced
-    to one row per key, bucket and value before sessions are put together, so
-    no task sees all events of a key.
+    ``order``. Rows with a null key or time are left out. A session begins
+    and ends where a bucket opens or closes it, so one row per key and bucket
+    tells both, and no task sees all events of a key. The events themselves
+    only learn which session their bucket belongs to.
     """
     if gap_seconds <= 0:
         raise ValueError("gap_seconds must be positive")
     gap = gap_seconds * 1_000_000
     event = F.struct("_t", "_order", "_value")
-    seen = materialize(df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+    events = materialize(df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
         F.col(key).alias("_key"), F.unix_micros(F.col(time).cast("timestamp")).alias("_t"),
         F.col(order).alias("_order"), F.col(value).alias("_value"),
-    ).withColumn("_b", F.expr(f"(_t - pmod(_t, {gap}L)) div {gap}L")).groupBy("_key", "_b", "_value").agg(
-        F.min(event).alias("_enter"), F.max(event).alias("_leave"), F.count("*").alias("_hits")), "seen-values")
-    buckets = seen.groupBy("_key", "_b").agg(
-        F.min("_enter").alias("_enter"), F.max("_leave").alias("_leave"), F.sum("_hits").alias("_hits"))
-    numbered = materialize(_numbered(buckets.withColumns(
-        {"_first": F.col("_enter._t"), "_last": F.col("_leave._t")}), "_key", gap), "numbered-buckets")
-
-    whole = numbered.groupBy("_key", "session").agg(
-        F.min("_enter").alias("_enter"), F.max("_leave").alias("_leave"), F.sum("_hits").alias("_hits"))
+    ).withColumn("_b", F.expr(f"(_t - pmod(_t, {gap}L)) div {gap}L")), "events")
+    buckets = events.groupBy("_key", "_b").agg(
+        F.min(event).alias("_enter"), F.max(event).alias("_leave"), F.count("*").alias("_hits")).select(
+        "_key", "_b", F.col("_enter._t").alias("_first"), F.col("_leave._t").alias("_last"),
+        F.col("_enter._value").alias("_entry"), F.col("_leave._value").alias("_exit"),
+        (F.col("_hits") == 1).cast("int").alias("_single"))
+    closes = F.lead("_open", 1, 1).over(Window.partitionBy("_key").orderBy("_b"))
+    numbered = materialize(_numbered(buckets, "_key", gap).withColumn("_close", closes), "numbered-buckets")
+
     one, none = F.lit(1), F.lit(0)
-    ends = whole.select(F.inline(F.array(
-        F.struct(F.col("_enter._value").alias("_value"), none.alias("sessions"), one.alias("entries"),
-                 none.alias("exits"), (F.col("_hits") == 1).cast("int").alias("bounces")),
-        F.struct(F.col("_leave._value").alias("_value"), none.alias("sessions"), none.alias("entries"),
-                 one.alias("exits"), none.alias("bounces")))))
-    touched = seen.join(numbered.select("_key", "_b", "session"), ["_key", "_b"]).select(
+    ends = numbered.select(F.inline(F.array(
+        F.struct(F.col("_entry").alias("_value"), none.alias("sessions"), F.col("_open").alias("entries"),
+                 none.alias("exits"), (F.col("_open") * F.col("_close") * F.col("_single")).alias("bounces")),
+        F.struct(F.col("_exit").alias("_value"), none.alias("sessions"), none.alias("entries"),
+                 F.col("_close").alias("exits"), none.alias("bounces")))))
+    touched = events.join(numbered.select("_key", "_b", "session"), ["_key", "_b"]).select(
         "_key", "session", "_value").distinct().select(
         "_value", one.alias("sessions"), none.alias("entries"), none.alias("exits"), none.alias("bounces"))
     return touched.unionByName(ends).groupBy(F.col("_value").alias(value)).agg(

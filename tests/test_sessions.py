@@ -2,6 +2,7 @@
 event, including null keys and times, equal times and gaps of zero."""
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -92,3 +93,25 @@ def test_values_and_bursts_match_direct_computation(spark, raw, gap):
         inside = [sum(t <= u < t + dt.timedelta(seconds=gap) for u in times) for t in times]
         bursts.append((key, len(times), max(inside), times[inside.index(max(inside))]))
     assert sorted(map(tuple, busiest_stretch(df, "client", "t", gap).collect())) == bursts
+
+
+def test_sessions_by_value_of_odd_rows(spark):
+    at = [BASE + dt.timedelta(seconds=s) for s in (0, 25, 50, 90, 500)]
+    rows = [
+        ("a", at[0], 1, "x"), ("a", at[1], 2, None), ("a", at[2], 3, "x"),  # spans buckets, a value comes back
+        ("a", at[3], 5, "y"), ("a", at[3], 5, "x"),                         # equal time and order: by value
+        ("a", at[4], 6, "z"), ("a", at[4], 6, "z"),                         # a repeated row is a second event
+        ("b", at[0], None, None),
+        (None, at[0], 7, "x"), ("b", None, 8, "x"),
+    ]
+    df = spark.createDataFrame(rows, "client string, t timestamp, n long, page string")
+    got = {r["page"]: tuple(r)[1:] for r in sessions_by_value(df, "client", "t", "n", "page", 30).collect()}
+    assert got == {"x": (2, 2, 1, 0), None: (2, 1, 1, 1), "y": (1, 0, 1, 0), "z": (1, 1, 1, 0)}
+    assert sessions_by_value(df.limit(0), "client", "t", "n", "page", 30).collect() == []
+
+
+def test_session_ends_need_no_shuffle_of_their_own(spark):
+    df = spark.createDataFrame([("a", BASE, 1, "x")], "client string, t timestamp, n long, page string")
+    plan = sessions_by_value(df, "client", "t", "n", "page", 30)._jdf.queryExecution().executedPlan().toString()
+    by_session = re.findall(r"Exchange hashpartitioning\(_key#\d+, session#\d+L?, .*", plan)
+    assert len(by_session) == 1  # only to count each value once per session
