Spelling variants: compare words only with those that share a half

Symptom: op13_spelling_variants spent 130 of its 260 task seconds on 0.51 GB on finding near words, for half a million words.
Evidence: Each word was compared with every range of the sorted list that was still within one edit, which is most of the list for its first letters (82 s), and looked up its sections alone, though neighbours begin alike (48 s).
Fix: One edit leaves the first or the last half of a word as it is, so the list is also kept sorted from the last letter, and only words that share a half are compared further; sections are looked up once for all neighbours with the same beginning.
Effect: at 0.6 GB of input CPU 743 -> 610 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 88 -> 88 MB; at 6 GB of input CPU 4636 -> 3380 s, shuffle 1.59 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 6.26 GB, longest task 167 -> 74 s, peak JVM execution memory of a task 243 -> 285 MB; with hot keys, at 0.6 GB of input CPU 432 -> 300 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 88 -> 88 MB.

@@ -8,6 +8,10 @@ out once for the whole range of words that have it, and a range is left as
 soon as its prefix is more than one edit away. Of a row, only the three cells
 around the diagonal can be one or less.
 
+One edit leaves the first or the last half of a word as it is. So the words are
+also sorted from their last letter to their first, and in both lists only those
+that share a half with a word are compared with the rest of it.
+
 The list is cut into sections of bounded length. The same comparison with the
 prefixes that whole sections share tells which sections a word must visit.
 """
@@ -18,6 +22,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import product
 
 import numpy as np
@@ -36,8 +41,10 @@ COUNTED = 1 << 17
 SECTION_WORDS = 1 << 17
 #: Letters by which a section's words are taken apart: at most 64 ** 3 openings.
 OPENING = 3
+#: Letters of the prefixes by which sections are known, at most.
+SHARED = OPENING + 2
 #: Words that are compared with a section at once.
-AT_ONCE = 1 << 10
+AT_ONCE = 1 << 11
 
 #: The three cells of a row as one number, each 0, 1 or 2 (more than one).
 ROWS = list(product(range(3), repeat=3))
@@ -55,6 +62,7 @@ def _next_row(row: tuple[int, int, int], same: tuple[int, int, int]) -> int:
 
 NEXT_ROW = np.array([[_next_row(row, same) for same in product((0, 1), repeat=3)] for row in ROWS], np.uint8)
 CELLS = np.array(ROWS, np.uint8)
+FEWEST = CELLS.min(axis=1)
 
 
 def letters_of(words: list[str]) -> np.ndarray:
@@ -73,19 +81,39 @@ class SortedWords:
         shared = np.where(unlike.any(axis=1), unlike.argmax(axis=1), self.letters.shape[1])
         self.shared = np.concatenate([[-1], shared, [-1]]) if words else np.zeros(1, int)
 
+    @cached_property
+    def backwards(self) -> tuple[np.ndarray, SortedWords]:
+        """The sorted list of the words spelt backwards, after the place of each in this one."""
+        words = self.letters.view(f"S{self.letters.shape[1]}")[:, 0]
+        spelt = np.array([w[::-1] for w in words], words.dtype)
+        places = np.argsort(spelt)
+        return places, SortedWords([w.decode("latin-1") for w in spelt[places]])
+
     def near(self, words: list[str], prefixes: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """(place in ``words``, place in the list) of all pairs that are
         exactly one edit apart. With ``prefixes``, of all pairs where the
         listed one is at most one edit away from how the word begins."""
+        lengths = np.array([len(w) for w in words], np.int64)
+        if prefixes:
+            return self._near(words, lengths, np.zeros_like(lengths), prefixes)
+        half, (places, backwards) = lengths // 2, self.backwards
+        word, near = self._near(words, lengths, half)
+        also, turned = backwards._near([w[::-1] for w in words], lengths, lengths - half)
+        # some pairs share both halves
+        size = max(len(places), 1)
+        return np.divmod(np.union1d(word * size + near, also * size + places[turned]), size)
+
+    def _near(self, words: list[str], lengths: np.ndarray, alike: np.ndarray,
+              prefixes: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of ``near`` that have the first ``alike`` letters of each word in common."""
         others = np.pad(letters_of(words), ((0, 0), (1, self.letters.shape[1] + 3)))
-        lengths = np.array([len(w) for w in words])
         word, row = np.arange(len(words)), np.full(len(words), FIRST_ROW, np.uint8)
         starts, group = np.array([0, len(self.letters)]), np.zeros(len(words), np.int64)
         found = [(word[:0], word[:0])]
         for depth in range(self.letters.shape[1]):
             # each range is split by the letter that follows its prefix
-            parts = np.flatnonzero(self.shared <= depth)
-            first = np.searchsorted(parts, starts)
+            splits = self.shared <= depth
+            parts, first = np.flatnonzero(splits), np.cumsum(splits)[starts] - 1
             count = first[group + 1] - first[group]
             turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             group = np.repeat(first[group], count) + turn
@@ -99,7 +127,7 @@ class SortedWords:
                 found.append((ends[hit], at[hit]))
             same = [others[word, depth + n] == letter for n in range(3)]
             row = NEXT_ROW[row, same[0] * 4 + same[1] * 2 + same[2]]
-            stays = ~ended & (CELLS[row].min(axis=1) < 2)
+            stays = ~ended & (FEWEST[row] <= (depth >= alike[word]))
             word, row, group, starts = word[stays], row[stays], group[stays], parts
             if not len(word):
                 break
@@ -128,18 +156,19 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = 1) -
         F.sum("n").alias("n"))
 
 
-def _visits(words: DataFrame, listed: DataFrame) -> DataFrame:
-    """(section, word): the sections that may hold words near each word.
+def _visits(listed: DataFrame) -> DataFrame:
+    """(section, word): the sections that may hold words near each listed word.
 
     Sections are known by the prefixes that their words share. Words that
     differ in their first letters are taken apart, since a section in which
     they meet would share too little and be visited by every word. So there
-    are at most as many prefixes as sections and openings together.
+    are at most as many prefixes as sections and openings together. Which
+    ones are near is worked out once for neighbours that begin alike.
     """
     ends = listed.groupBy("section", F.left("word", F.lit(OPENING))).agg(
         F.min("word").alias("low"), F.max("word").alias("high")).collect()
-    shared = sorted((os.path.commonprefix([r["low"], r["high"]]), r["section"]) for r in ends)
-    numbers = np.array([section for _, section in shared], np.int64)
+    shared = sorted((os.path.commonprefix([r["low"], r["high"]])[:SHARED], r["section"]) for r in ends)
+    sections, column = np.unique(np.array([section for _, section in shared], np.int64), return_inverse=True)
     distinct, first = np.unique([prefix for prefix, _ in shared], return_index=True)
     size, prefixes = np.diff([*first, len(shared)]), SortedWords(distinct.tolist())
 
@@ -147,14 +176,17 @@ def _visits(words: DataFrame, listed: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, AT_ONCE):
                 part = batch.column(0).slice(at, AT_ONCE)
-                word, prefix = prefixes.near(part.to_pylist(), prefixes=True)
+                # a prefix and one edit reach no further than this
+                begins, like = np.unique([w[:SHARED + 1] for w in part.to_pylist()], return_inverse=True)
+                begin, prefix = prefixes.near(begins.tolist(), prefixes=True)
                 count = size[prefix]
                 turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                word, section = np.unique(
-                    [np.repeat(word, count), numbers[np.repeat(first[prefix], count) + turn]], axis=1)
-                yield {"section": section, "word": part.take(pa.array(word))}
+                visited = np.zeros((len(begins), len(sections)), bool)
+                visited[np.repeat(begin, count), column[np.repeat(first[prefix], count) + turn]] = True
+                word, section = visited[like].nonzero()
+                yield {"section": sections[section], "word": part.take(pa.array(word))}
 
-    return map_rows(words.select("word"), "section long, word string", visit)
+    return map_rows(listed.select("word"), "section long, word string", visit)
 
 
 def near_words(words: DataFrame, section_words: int = SECTION_WORDS) -> DataFrame:
@@ -162,7 +194,7 @@ def near_words(words: DataFrame, section_words: int = SECTION_WORDS) -> DataFram
     n) that has near ones: their number, and the most frequent of them, the
     first in code-point order among equals."""
     sections = 1 + words.count() // section_words
-    listed = materialize(words.repartitionByRange(sections, "word").select(
+    listed = materialize(words.repartitionByRange(sections, "word").sortWithinPartitions("word").select(
         F.spark_partition_id().cast("long").alias("section"), "word", "n"), "word-list")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -192,7 +224,7 @@ def near_words(words: DataFrame, section_words: int = SECTION_WORDS) -> DataFram
                     yield {"word": asked.take(pa.array(word)), "n_near": count,
                            "form": pa.array([known[i] for i in best], pa.string()), "form_n": frequent[best]}
 
-    visits = _visits(words, listed).select("section", "word", F.lit(None).cast("long").alias("n"))
+    visits = _visits(listed).select("section", "word", F.lit(None).cast("long").alias("n"))
     met = listed.union(visits).repartition("section").sortWithinPartitions("section", F.col("n").isNull(), "word")
     found = map_rows(met, "word string, n_near long, form string, form_n long", compare)
     best = F.min(F.struct((-F.col("form_n")).alias("n"), "form")).alias("best")

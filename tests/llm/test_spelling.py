@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpora import SCHEMA, odd_texts, table
 
@@ -52,6 +53,17 @@ def test_the_sorted_list_gives_all_pairs(seed):
         if any(a[:n] == b or one_edit_apart(a[:n], b) for n in range(len(a) + 1))]
 
 
+def test_an_edit_is_looked_for_beside_the_half_it_leaves():
+    listed = ["bridge", "bridges", "fridge", "midge"]
+    index = SortedWords(listed)
+    places, backwards = index.backwards
+    assert [listed[n] for n in places] == ["midge", "bridge", "fridge", "bridges"]
+    # by the first letters "bri" only the ending can differ, by the last ones only the beginning
+    ahead, back = (
+        part._near([word], np.array([6]), np.array([3]))[1] for part, word in ((index, "bridge"), (backwards, "egdirb")))
+    assert [listed[n] for n in ahead] == ["bridges"] and [listed[places[n]] for n in back] == ["fridge"]
+
+
 @pytest.mark.parametrize("section_words", [7, 1 << 17])
 def test_sections_lose_no_pair(spark, section_words):
     rng = random.Random(3)
