client_peak_rate: deal events out once to count bursts

Symptom: client_peak_rate shuffled 107 MB for a log of 0.03 GB (1.0 million lines), about four times what it read.
Evidence: Lines were first counted by client and time (21 MB) and then every row was sent twice, to its own minute and the one before (57 MB).
Fix: Cut time into ten minutes instead of one, so that only the lines of each first minute go to two places, and count equal times after lines are dealt out by client and bucket instead of in a shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 307 s, shuffle 1.14 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 1320 -> 1104 s, shuffle 6.92 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 373 -> 296 s, shuffle 1.14 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -133,22 +133,27 @@ def busiest_stretch(df: DataFrame, key: str, time: str, seconds: int = 60) -> Da
     most that lie within ``seconds`` from one of them (the end excluded), and
     the earliest time at which so many begin.
 
-    Rows with a null key or time are left out. Events of equal time are
-    counted first. A stretch that begins in one bucket ends in it or in the
-    next, so each row also goes to the bucket before its own, and the window
-    sees two buckets at most.
+    Rows with a null key or time are left out. Time is cut into buckets of
+    ten stretches. A stretch ends in the bucket in which it begins or soon
+    after, so the first events of a bucket also go to the one before it.
+    Events are dealt out and sorted once, by key and bucket, so a task sees
+    what a key sends within a bucket. Events of equal time are counted first
+    and go on as one row.
     """
     if seconds <= 0:
         raise ValueError("seconds must be positive")
     width = seconds * 1_000_000
-    times = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(
-        F.col(key).alias("_key"), F.unix_micros(F.col(time).cast("timestamp")).alias("_t")).agg(
-        F.count("*").alias("_n"))
-    own = F.expr(f"(_t - pmod(_t, {width}L)) div {width}L")
-    dealt = times.withColumn("_own", own).select(
-        "*", F.explode(F.array(F.col("_own"), F.col("_own") - 1)).alias("_b"))
+    span = 10 * width
+    own = F.expr(f"(_t - pmod(_t, {span}L)) div {span}L")
+    places = F.when(F.expr(f"pmod(_t, {span}L) < {width}L"), F.array(own, own - 1)).otherwise(F.array(own))
+    events = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("_key"), F.unix_micros(F.col(time).cast("timestamp")).alias("_t"))
+    dealt = events.select("*", F.explode(places).alias("_b")).repartition("_key", "_b")
+    equal = Window.partitionBy("_key", "_b", "_t").orderBy("_t")
+    times = dealt.select("*", F.count("*").over(equal).alias("_n"), F.row_number().over(equal).alias("_row")).where(
+        "_row = 1")
     stretch = Window.partitionBy("_key", "_b").orderBy("_t").rangeBetween(0, width - 1)
-    counted = dealt.withColumn("_peak", F.sum("_n").over(stretch)).where("_b = _own")
+    counted = times.withColumn("_peak", F.sum("_n").over(stretch)).where(F.col("_b") == own)
     best = F.min(F.struct((-F.col("_peak")).alias("less"), F.col("_t").alias("at")))
     return counted.groupBy("_key").agg(F.sum("_n").alias("hits"), best.alias("_best")).select(
         F.col("_key").alias(key), "hits", (-F.col("_best.less")).alias("peak"),

@@ -115,3 +115,22 @@ def test_session_ends_need_no_shuffle_of_their_own(spark):
     plan = sessions_by_value(df, "client", "t", "n", "page", 30)._jdf.queryExecution().executedPlan().toString()
     by_session = re.findall(r"Exchange hashpartitioning\(_key#\d+, session#\d+L?, .*", plan)
     assert len(by_session) == 1  # only to count each value once per session
+
+
+def test_busiest_stretch_of_odd_rows(spark):
+    # buckets of 300 seconds begin at 0 and 300; the busiest 30 seconds of "a" lie in both
+    seconds = [0, 29, 30, 271, 299, 299, 300, 300, 301, 599, 600]
+    rows = [("a", BASE + dt.timedelta(seconds=s)) for s in seconds]
+    start = dt.datetime(1969, 12, 31, 23, 59, 50)
+    rows += [("b", start + dt.timedelta(seconds=s)) for s in (0, 0, 29, 30)] + [(None, BASE), ("c", None)]
+    df = spark.createDataFrame(rows, "client string, t timestamp")
+    got = sorted(map(tuple, busiest_stretch(df, "client", "t", 30).collect()))
+    assert got == [("a", 11, 5, BASE + dt.timedelta(seconds=271)), ("b", 4, 3, start)]
+    assert busiest_stretch(df.limit(0), "client", "t", 30).collect() == []
+
+
+def test_busiest_stretch_deals_events_out_once(spark):
+    df = spark.createDataFrame([("a", BASE)], "client string, t timestamp")
+    plan = busiest_stretch(df, "client", "t")._jdf.queryExecution().executedPlan().toString()
+    by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert [re.sub(r"#\d+L?", "", columns) for columns in by] == ["_key", "_key, _b"]
